@@ -8,9 +8,11 @@ NULL rules) and returns a lazy DataFrame. Nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_CONFIG, LifecycleConfig
-from cohortlens.operators.activity import customer_month_activity
+from cohortlens.operators.activity import customer_month_activity, latest_order_month
+from cohortlens.plans import customers as customers_plans
 from cohortlens.plans.lifecycle import acquisition_metrics, reactivation_metrics, retention_metrics
 from cohortlens.sources.tables import read_table
 
@@ -59,3 +61,61 @@ def reactivation_by_segment_job(spark: SparkSession, data_dir: str, config: Life
     """Reactivation metrics for business, personal, others and all customers."""
     return reactivation_metrics(_orders(spark, data_dir), read_table(spark, data_dir, "customers", True),
                                 by_segment=True, config=config)
+
+
+def reactivation_flags_job(spark: SparkSession, data_dir: str, config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per customer and active month: gap since the previous active month and the reactivation flag."""
+    return customers_plans.reactivation_flags(_orders(spark, data_dir), config)
+
+
+def customer_lifecycle_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New / retained / reactivated / unmatched status of every active customer-month."""
+    return customers_plans.customer_lifecycle_status(_orders(spark, data_dir), read_table(spark, data_dir, "first_orders", True))
+
+
+def active_customer_decomposition_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active customers and orders per month and region split by lifecycle status."""
+    status = customers_plans.customer_lifecycle_status(
+        _orders(spark, data_dir), read_table(spark, data_dir, "first_orders", True)
+    )
+    return customers_plans.active_customer_decomposition(status, read_table(spark, data_dir, "customers", True))
+
+
+def cohort_retention_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort size and active members by cohort month, region and age."""
+    return customers_plans.cohort_retention_curve(_orders(spark, data_dir), read_table(spark, data_dir, "first_orders", True))
+
+
+def dormant_customer_roster_job(spark: SparkSession, data_dir: str, month=None,
+                                config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Customers dormant at the start of ``month`` (default: the latest order month)."""
+    orders = _orders(spark, data_dir)
+    m = month if month is not None else latest_order_month(orders)
+    return customers_plans.dormant_customer_roster(orders, read_table(spark, data_dir, "customers", True), m, config)
+
+
+def customer_segments_job(spark: SparkSession, data_dir: str, config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Customer dimension with segment label, region validity and region name."""
+    return customers_plans.customer_segments(
+        read_table(spark, data_dir, "customers", True), read_table(spark, data_dir, "geo_regions", True), config
+    )
+
+
+def approx_active_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct active customers per month and region."""
+    return customers_plans.approx_active_customers(_orders(spark, data_dir), read_table(spark, data_dir, "customers", True))
+
+
+def late_order_restatement_job(spark: SparkSession, data_dir: str, config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Month-region cells whose order counts grew after publication."""
+    return customers_plans.late_order_restatement(_orders(spark, data_dir), read_table(spark, data_dir, "customers", True), config)
+
+
+def reporting_calendar_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reporting month and read windows for every order date taken as a run date."""
+    return customers_plans.reporting_calendar(_orders(spark, data_dir).select(F.col("order_date").alias("run_date")))
+
+
+def next_load_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the order and lead loads resume."""
+    return customers_plans.next_load_dates(_orders(spark, data_dir), read_table(spark, data_dir, "leads", True))

@@ -9,6 +9,8 @@ at the shared storage the cluster is configured with.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "cohortlens.output.dir"
@@ -41,11 +43,30 @@ def output_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir`` / ``setCheckpointDir``)."""
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running streaming jobs")
-    return d.rstrip("/")
+def job_output(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Default output folder of a job: under ``output_root``, keyed by the input folder.
+
+    Keying by the input keeps outputs of different data folders apart, so a
+    resumable job never mistakes another input's partitions for finished work.
+    """
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{output_root(spark)}/cohortlens/{key}/{name}"
+
+
+def checkpoint_root(spark: SparkSession) -> str | None:
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir`` / ``setCheckpointDir``), if set."""
+    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    return d.rstrip("/") if d else None
+
+
+def stream_checkpoint(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Checkpoint folder of a streaming job, keyed like ``job_output``.
+
+    Lives under the cluster's checkpoint folder when one is configured, else
+    beside the job's output under ``output_root``.
+    """
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    root = checkpoint_root(spark)
+    if root:
+        return f"{root}/cohortlens-streams/{key}/{name}"
+    return job_output(spark, data_dir, f"_checkpoints/{name}")

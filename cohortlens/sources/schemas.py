@@ -10,50 +10,47 @@ from __future__ import annotations
 
 from pyspark.sql.types import StructType
 
-SCHEMAS: dict[str, StructType] = {
-    "spot_orders": StructType.fromDDL(
-        "order_id BIGINT, customer_id BIGINT, order_ts TIMESTAMP_NTZ, order_date DATE, "
+DDL: dict[str, str] = {
+    "spot_orders": ("order_id BIGINT, customer_id BIGINT, order_ts TIMESTAMP_NTZ, order_date DATE, "
         "month_start_date DATE, travel_fare DOUBLE, discount DOUBLE, driver_rating DOUBLE, "
         "payment_type STRING, vehicle_id INT, business_types_id INT, pickup_cluster_id INT, "
         "drop_cluster_id INT, days_gap_betw_orders INT, loaded_at TIMESTAMP_NTZ"
     ),
-    "customers": StructType.fromDDL(
-        "id BIGINT, geo_region_id INT, frequency INT, created_at TIMESTAMP_NTZ, "
+    "customers": ("id BIGINT, geo_region_id INT, frequency INT, created_at TIMESTAMP_NTZ, "
         "updated_at TIMESTAMP_NTZ"
     ),
-    "first_orders": StructType.fromDDL(
-        "customer_id BIGINT, geo_region_id INT, first_order_date DATE"
+    "first_orders": ("customer_id BIGINT, geo_region_id INT, first_order_date DATE"
     ),
-    "geo_regions": StructType.fromDDL("id INT, name STRING"),
-    "leads": StructType.fromDDL(
-        "id BIGINT, sf_created_at TIMESTAMP_NTZ, type STRING, object_type INT, status STRING, "
+    "geo_regions": ("id INT, name STRING"),
+    "leads": ("id BIGINT, sf_created_at TIMESTAMP_NTZ, type STRING, object_type INT, status STRING, "
         "max_customer_created_at TIMESTAMP_NTZ"
     ),
-    "lead_details": StructType.fromDDL(
-        "id BIGINT, lead_spot_id BIGINT, geo_region_curated STRING, lead_source STRING, "
+    "lead_details": ("id BIGINT, lead_spot_id BIGINT, geo_region_curated STRING, lead_source STRING, "
         "frequency STRING, converted BOOLEAN, first_form_source STRING, cluster_id INT"
     ),
-    "lead_phones": StructType.fromDDL("detail_id BIGINT, customer_id BIGINT, number STRING"),
-    "lead_attributions": StructType.fromDDL(
-        "lead_id BIGINT, attribution INT, platform STRING, source STRING"
+    "lead_phones": ("detail_id BIGINT, customer_id BIGINT, number STRING"),
+    "lead_attributions": ("lead_id BIGINT, attribution INT, platform STRING, source STRING"
     ),
-    "partner_months": StructType.fromDDL(
-        "driver_id DOUBLE, month_start DATE, geo_region_id INT, total_travel_fare DOUBLE, "
+    "partner_months": ("driver_id DOUBLE, month_start DATE, geo_region_id INT, total_travel_fare DOUBLE, "
         "total_commission DOUBLE, incentives DOUBLE, percent_rejection DOUBLE"
     ),
-    "ledger_entries": StructType.fromDDL(
-        "entry_id BIGINT, customer_id BIGINT, entry_date DATE, entry_type STRING, "
+    "ledger_entries": ("entry_id BIGINT, customer_id BIGINT, entry_date DATE, entry_type STRING, "
         "amount DECIMAL(18,2)"
     ),
-    "subscriptions": StructType.fromDDL(
-        "subscription_id BIGINT, customer_id BIGINT, plan STRING, start_date DATE, "
+    "subscriptions": ("subscription_id BIGINT, customer_id BIGINT, plan STRING, start_date DATE, "
         "end_date DATE, cancelled BOOLEAN"
     ),
-    "app_sessions": StructType.fromDDL(
-        "session_id BIGINT, customer_id BIGINT, started_at TIMESTAMP_NTZ, platform STRING"
+    "app_sessions": ("session_id BIGINT, customer_id BIGINT, started_at TIMESTAMP_NTZ, platform STRING"
     ),
 }
 
+
+
+def schema_of(name: str) -> StructType:
+    """The declared ``StructType`` of a table (parsed by the active Spark session)."""
+    return StructType.fromDDL(DDL[name])
+
+
 # Columns that are never NULL in a well-formed row.
 REQUIRED: dict[str, tuple[str, ...]] = {
     "spot_orders": ("order_id", "customer_id", "order_ts", "order_date", "month_start_date", "loaded_at"),

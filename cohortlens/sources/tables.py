@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.sources.schemas import REQUIRED, SCHEMAS
+from cohortlens.sources.schemas import REQUIRED, schema_of
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -27,7 +27,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, validate: bool = F
 
     With ``validate=True`` rows that break a NOT NULL rule are dropped.
     """
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    df = spark.read.schema(schema_of(name)).parquet(table_path(data_dir, name))
     if validate:
         df, _ = conform(df, name)
     return df
