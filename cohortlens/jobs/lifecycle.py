@@ -13,12 +13,17 @@ from pyspark.sql import functions as F
 from cohortlens.config import DEFAULT_CONFIG, LifecycleConfig
 from cohortlens.operators.activity import customer_month_activity, latest_order_month
 from cohortlens.plans import customers as customers_plans
-from cohortlens.plans.lifecycle import acquisition_metrics, reactivation_metrics, retention_metrics
-from cohortlens.sources.tables import read_table
+from cohortlens.plans.lifecycle import (
+    acquisition_metrics,
+    reactivation_metrics,
+    retention_metrics,
+    segment_reconciliation,
+)
+from cohortlens.sources.tables import ORDER_KEYS, read_table
 
 
 def _orders(spark, data_dir):
-    return read_table(spark, data_dir, "spot_orders", validate=True)
+    return read_table(spark, data_dir, "spot_orders", validate=True, required=ORDER_KEYS)
 
 
 def customer_month_activity_job(spark: SparkSession, data_dir: str, config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -119,3 +124,12 @@ def reporting_calendar_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_load_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the order and lead loads resume."""
     return customers_plans.next_load_dates(_orders(spark, data_dir), read_table(spark, data_dir, "leads", True))
+
+
+def segment_reconciliation_job(spark: SparkSession, data_dir: str, config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Cells where segment-level retention or reactivation counts do not add up to all customers."""
+    orders, customers = _orders(spark, data_dir), read_table(spark, data_dir, "customers", True)
+    return segment_reconciliation(
+        retention_metrics(orders, customers, by_segment=True, config=config),
+        reactivation_metrics(orders, customers, by_segment=True, config=config),
+    )

@@ -17,11 +17,11 @@ from cohortlens.plans import leads as lead_plans
 from cohortlens.plans import publishing as pub
 from cohortlens.plans.lifecycle import acquisition_metrics, reactivation_metrics, retention_metrics
 from cohortlens.session import job_output
-from cohortlens.sources.tables import read_table
+from cohortlens.sources.tables import ORDER_KEYS, read_table
 
 
 def _t(spark, data_dir, name):
-    return read_table(spark, data_dir, name, validate=True)
+    return read_table(spark, data_dir, name, validate=True, required=ORDER_KEYS if name == "spot_orders" else None)
 
 
 def _add_months(d: date, n: int) -> date:

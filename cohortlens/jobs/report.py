@@ -11,7 +11,7 @@ from cohortlens.plans import leads as lead_plans
 from cohortlens.plans import report as rp
 from cohortlens.plans.lifecycle import acquisition_metrics, reactivation_metrics, retention_metrics
 from cohortlens.session import job_output
-from cohortlens.sources.tables import read_table
+from cohortlens.sources.tables import ORDER_KEYS, read_table
 
 REPORT_SEGMENTS = ("all", "business", "personal")
 NATIONAL_RETENTION_MEASURES = [
@@ -21,7 +21,7 @@ NATIONAL_RETENTION_MEASURES = [
 
 
 def _orders(spark, data_dir):
-    return read_table(spark, data_dir, "spot_orders", validate=True)
+    return read_table(spark, data_dir, "spot_orders", validate=True, required=ORDER_KEYS)
 
 
 def _t(spark, data_dir, name):

@@ -299,3 +299,28 @@ def reactivation_metrics(orders: DataFrame, customers: DataFrame, by_segment: bo
     out = launch_gate(out, config)
     lead = ["segment"] if by_segment else []
     return out.select(*lead, *KEYS, *[F.col(c).cast("long") for c in REACTIVATION_COLUMNS])
+
+
+def segment_reconciliation(retention_by_segment: DataFrame, reactivation_by_segment: DataFrame) -> DataFrame:
+    """Month-region cells where business + personal + others differ from the all-customer count.
+
+    Checks the headline count of each family (``customers_retained`` for
+    retention, ``reactivated_customers`` for reactivation); a missing segment row
+    counts 0. Cells without an ``all`` row are not checked.
+    """
+    def one(df: DataFrame, family: str, col: str) -> DataFrame:
+        is_all = F.col("segment") == "all"
+        return (
+            df.groupBy(*KEYS)
+            .agg(
+                F.coalesce(F.sum(F.when(~is_all, F.col(col))), F.lit(0)).cast("long").alias("seg_sum"),
+                F.max(F.when(is_all, F.col(col))).cast("long").alias("all_value"),
+                F.count_if(is_all).alias("has_all"),
+            )
+            .where((F.col("has_all") > 0) & (F.col("seg_sum") != F.col("all_value")))
+            .select(F.lit(family).alias("family"), *KEYS, "seg_sum", "all_value")
+        )
+
+    return one(retention_by_segment, "retention", "customers_retained").unionByName(
+        one(reactivation_by_segment, "reactivation", "reactivated_customers")
+    )

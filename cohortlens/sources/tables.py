@@ -18,18 +18,25 @@ from pyspark.sql import functions as F
 from cohortlens.sources.schemas import REQUIRED, schema_of
 
 
+# The order columns every lifecycle metric reads; validating only these keeps the scan narrow.
+ORDER_KEYS = ("order_id", "customer_id", "order_date")
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, validate: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, validate: bool = False,
+               required: Iterable[str] | None = None) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with the table's declared schema.
 
     With ``validate=True`` rows that break a NOT NULL rule are dropped.
+    ``required`` narrows the rule to the columns a job actually uses, so the
+    check does not force the scan to read columns the job would prune.
     """
     df = spark.read.schema(schema_of(name)).parquet(table_path(data_dir, name))
     if validate:
-        df, _ = conform(df, name)
+        df, _ = conform(df, name, columns=required)
     return df
 
 
@@ -37,9 +44,11 @@ def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str], valida
     return {n: read_table(spark, data_dir, n, validate) for n in names}
 
 
-def failed_check(name: str, extra: dict[str, Column] | None = None) -> Column:
+def failed_check(name: str, extra: dict[str, Column] | None = None,
+                 columns: Iterable[str] | None = None) -> Column:
     """Name of the first check a row fails, or NULL when it passes all."""
-    checks: list[tuple[str, Column]] = [(f"{c} is null", F.col(c).isNull()) for c in REQUIRED[name]]
+    cols = [c for c in REQUIRED[name] if columns is None or c in set(columns)]
+    checks: list[tuple[str, Column]] = [(f"{c} is null", F.col(c).isNull()) for c in cols]
     checks += list((extra or {}).items())
     expr = F.lit(None).cast("string")
     for label, bad in reversed(checks):
@@ -47,14 +56,15 @@ def failed_check(name: str, extra: dict[str, Column] | None = None) -> Column:
     return expr
 
 
-def conform(df: DataFrame, name: str, extra: dict[str, Column] | None = None) -> tuple[DataFrame, DataFrame]:
+def conform(df: DataFrame, name: str, extra: dict[str, Column] | None = None,
+            columns: Iterable[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Split ``df`` into (good rows, rejected rows with a ``failed_check`` column).
 
     ``extra`` adds named checks: label -> boolean column that is true for a bad row.
     Both outputs are lazy filters of the same scan, so no data is read twice
     unless both are written.
     """
-    tagged = df.withColumn("failed_check", failed_check(name, extra))
+    tagged = df.withColumn("failed_check", failed_check(name, extra, columns))
     good = tagged.where(F.col("failed_check").isNull()).drop("failed_check")
     bad = tagged.where(F.col("failed_check").isNotNull())
     return good, bad
