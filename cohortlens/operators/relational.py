@@ -81,12 +81,15 @@ def national_rollup(df: DataFrame, keys: Sequence[str], region_col: str, measure
                     national_id: int = 0) -> DataFrame:
     """Add one row per ``keys`` with ``region_col = national_id`` summing every measure.
 
-    A national sum of only NULLs is 0; regional rows are unchanged.
+    A national sum of only NULLs is 0. The national id is reserved: a regional
+    row that carries it (a junk id in the source) is counted in the national
+    sum but not repeated as a row of its own, so (keys, region) stays a key.
     """
     nat = df.groupBy(*keys).agg(*[sum_or_zero(F.col(m)).cast("long").alias(m) for m in measures])
     nat = nat.withColumn(region_col, F.lit(national_id).cast("int"))
     cols = list(keys) + [region_col] + list(measures)
-    return df.select(*cols).unionByName(nat.select(*cols))
+    regional = df.where(~F.col(region_col).eqNullSafe(national_id))
+    return regional.select(*cols).unionByName(nat.select(*cols))
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cohortlens.jobs import features, leads, lifecycle, tiers
+from cohortlens.jobs import features, leads, lifecycle, report, tiers
 from cohortlens.plans.reference_sql import load
 from oracle import assert_matches
 
@@ -42,6 +42,14 @@ CASES = {
     "partner_tier_cutoffs": tiers.partner_tier_cutoffs_job,
     "partner_tiers": tiers.partner_tiers_job,
     "eligible_partner_deciles": tiers.eligible_partner_deciles_job,
+    "acquisition_funnel": report.acquisition_funnel_job,
+    "acquisition_kpis": report.acquisition_kpis_job,
+    "launch_trimmed_acquisition": report.launch_trimmed_acquisition_job,
+    "retention_kpis": report.retention_kpis_job,
+    "reactivation_kpis": report.reactivation_kpis_job,
+    "grand_totals": report.grand_totals_job,
+    "national_retention_totals": report.national_retention_totals_job,
+    "report_regions": report.report_regions_job,
 }
 
 
