@@ -16,6 +16,7 @@ from cohortlens.jobs.leads import lead_facts
 from cohortlens.plans import leads as lead_plans
 from cohortlens.plans import publishing as pub
 from cohortlens.plans.lifecycle import acquisition_metrics, reactivation_metrics, retention_metrics
+from cohortlens.jobs.shared import family_tables
 from cohortlens.session import job_output
 from cohortlens.sources.tables import ORDER_KEYS, read_table
 
@@ -37,12 +38,12 @@ def latest_month(orders: DataFrame) -> date:
 
 def segmented_families(spark: SparkSession, data_dir: str, config: LifecycleConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
     """The four metric families split by segment, over the whole history."""
-    orders, customers = _t(spark, data_dir, "spot_orders"), _t(spark, data_dir, "customers")
+    fam = family_tables(spark, data_dir, by_segment=True, config=config)
     regions = _t(spark, data_dir, "geo_regions")
     return {
-        "acquisition": acquisition_metrics(orders, _t(spark, data_dir, "first_orders"), customers, config=config),
-        "retention": retention_metrics(orders, customers, by_segment=True, config=config),
-        "reactivation": reactivation_metrics(orders, customers, by_segment=True, config=config),
+        "acquisition": fam.acquisition,
+        "retention": fam.retention,
+        "reactivation": fam.reactivation,
         "leads": lead_plans.leads_by_segment(lead_facts(spark, data_dir, config=config), regions),
     }
 

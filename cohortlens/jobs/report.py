@@ -10,6 +10,7 @@ from cohortlens.jobs.leads import lead_facts
 from cohortlens.plans import leads as lead_plans
 from cohortlens.plans import report as rp
 from cohortlens.plans.lifecycle import acquisition_metrics, reactivation_metrics, retention_metrics
+from cohortlens.jobs.shared import family_tables
 from cohortlens.session import job_output
 from cohortlens.sources.tables import ORDER_KEYS, read_table
 
@@ -65,11 +66,8 @@ def reactivation_kpis_job(spark: SparkSession, data_dir: str, config: LifecycleC
 
 def grand_totals_job(spark: SparkSession, data_dir: str, config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
     """Total customers and orders (acquired + retained + reactivated) per region and month."""
-    orders, customers = _orders(spark, data_dir), _t(spark, data_dir, "customers")
-    acq = acquisition_metrics(orders, _t(spark, data_dir, "first_orders"), config=config)
-    ret = retention_metrics(orders, customers, config=config)
-    react = reactivation_metrics(orders, customers, config=config)
-    return rp.grand_totals(acq, ret, react, (), config)
+    fam = family_tables(spark, data_dir, by_segment=False, config=config)
+    return rp.grand_totals(fam.acquisition, fam.retention, fam.reactivation, (), config)
 
 
 def report_regions_job(spark: SparkSession, data_dir: str, config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -89,13 +87,13 @@ def national_retention_totals_job(spark: SparkSession, data_dir: str,
 
 def demand_report_job(spark: SparkSession, data_dir: str, config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
     """The long-form demand report for all, business and personal customers."""
-    orders, customers = _orders(spark, data_dir), _t(spark, data_dir, "customers")
-    first_orders, regions = _t(spark, data_dir, "first_orders"), _t(spark, data_dir, "geo_regions")
+    regions = _t(spark, data_dir, "geo_regions")
     keys = ("segment",)
     seg = F.col("segment").isin(*REPORT_SEGMENTS)
-    acq = acquisition_metrics(orders, first_orders, customers, config=config)
-    ret = retention_metrics(orders, customers, by_segment=True, config=config).where(seg)
-    react = reactivation_metrics(orders, customers, by_segment=True, config=config).where(seg)
+    fam = family_tables(spark, data_dir, by_segment=True, config=config)
+    acq = fam.acquisition
+    ret = fam.retention.where(seg)
+    react = fam.reactivation.where(seg)
     leads = lead_plans.leads_by_segment(lead_facts(spark, data_dir, config=config), regions)
     totals = lead_plans.lead_totals(leads, config, keys)
     acq_k = rp.launch_trim(rp.acquisition_kpis(rp.acquisition_funnel(acq, totals, keys, config), keys, True), config)

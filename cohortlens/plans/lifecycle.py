@@ -28,14 +28,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_CONFIG, LifecycleConfig
-from cohortlens.functions.dates import lit_date, month_index
+from cohortlens.functions.dates import lit_date, month_index, month_start
 from cohortlens.functions.labels import dormancy_band, is_heavy, is_light
-from cohortlens.operators.activity import (
-    customer_dimension,
-    latest_order_month,
-    monthly_activity,
-    with_neighbours,
-)
+from cohortlens.operators.activity import customer_dimension, monthly_activity, with_neighbours
 from cohortlens.operators.relational import rollup_all_segment
 
 KEYS = ["month", "geo_region_id"]
@@ -101,8 +96,17 @@ def _finish_segments(counts: DataFrame, measures: list[str], by_segment: bool, k
 
 # --- acquisition ----------------------------------------------------------------------
 
-def acquisition_metrics(orders: DataFrame, first_orders: DataFrame, customers: DataFrame | None = None,
-                        config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
+def customer_activity(orders: DataFrame) -> DataFrame:
+    """Customer-month activity with neighbour months: the shared input of all three families.
+
+    Jobs that compute several families from the same orders build this once and
+    pass it as ``activity=`` (persisted), so orders are scanned and windowed once.
+    """
+    return with_neighbours(monthly_activity(orders))
+
+
+def acquisition_metrics(orders: DataFrame | None, first_orders: DataFrame, customers: DataFrame | None = None,
+                        config: LifecycleConfig = DEFAULT_CONFIG, activity: DataFrame | None = None) -> DataFrame:
     """Monthly new customers per region and how the two previous cohorts ordered in that month.
 
     Region and acquisition month come from ``first_orders``. With ``customers``
@@ -111,7 +115,7 @@ def acquisition_metrics(orders: DataFrame, first_orders: DataFrame, customers: D
     column; otherwise it is the all-customer table without that column.
     """
     by_segment = customers is not None
-    act = with_neighbours(monthly_activity(orders))
+    act = activity if activity is not None else customer_activity(orders)
     fo = first_orders.where(F.col("geo_region_id").isNotNull()).select(
         "customer_id", "geo_region_id", month_index("first_order_date").alias("cohort_mi")
     )
@@ -152,15 +156,18 @@ def acquisition_metrics(orders: DataFrame, first_orders: DataFrame, customers: D
 
 # --- retention ------------------------------------------------------------------------
 
-def retention_metrics(orders: DataFrame, customers: DataFrame, by_segment: bool = False,
-                      config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
+def retention_metrics(orders: DataFrame | None, customers: DataFrame, by_segment: bool = False,
+                      config: LifecycleConfig = DEFAULT_CONFIG, activity: DataFrame | None = None) -> DataFrame:
     """Monthly retained customers per region (region from the customer master).
 
     For month t and Ak = customers active in t-k: |A1|, six measures of A1∩A0,
     |A2|, six measures of A2∩A1∩A0 and |A3∩A2∩A1∩A0|. A row needs A1, A2 and A3
     non-empty and t no later than the latest order month.
     """
-    act = with_neighbours(monthly_activity(orders))
+    act = activity if activity is not None else customer_activity(orders)
+    # Latest order month: from the (small, shared) activity table when given, else one column of orders.
+    latest = (act if activity is not None else orders.select(month_start("order_date").alias("month"))).select(
+        F.max("month")).scalar()
     x = _segmented(act, customers, config, region_from_customers=True)
     if not by_segment:
         x = x.withColumn("segment", F.lit("all"))
@@ -201,7 +208,7 @@ def retention_metrics(orders: DataFrame, customers: DataFrame, by_segment: bool
         (F.col("customers_who_ordered_in_previous_month") > 0)
         & (F.col("m_1_customers_who_ordered_in_last_to_last_month") > 0)
         & (F.col("a3") > 0)
-        & (F.col("month") <= latest_order_month(orders))
+        & (F.col("month") <= latest)
     ).withColumns(
         {
             "total_orders": F.coalesce(F.col("total_orders"), F.lit(0)),
@@ -215,8 +222,8 @@ def retention_metrics(orders: DataFrame, customers: DataFrame, by_segment: bool
 
 # --- reactivation ---------------------------------------------------------------------
 
-def reactivation_metrics(orders: DataFrame, customers: DataFrame, by_segment: bool = False,
-                         config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
+def reactivation_metrics(orders: DataFrame | None, customers: DataFrame, by_segment: bool = False,
+                         config: LifecycleConfig = DEFAULT_CONFIG, activity: DataFrame | None = None) -> DataFrame:
     """Monthly dormant base and reactivated customers per region, over all order history.
 
     An active month with a calendar-month gap of 2 or more since the customer's
@@ -226,7 +233,7 @@ def reactivation_metrics(orders: DataFrame, customers: DataFrame, by_segment: bo
     reactivated one or two months earlier who kept ordering every month since,
     with the order counts of their reactivation month.
     """
-    act = with_neighbours(monthly_activity(orders))
+    act = activity if activity is not None else customer_activity(orders)
     x = _segmented(act, customers, config, region_from_customers=True)
     if not by_segment:
         x = x.withColumn("segment", F.lit("all"))
