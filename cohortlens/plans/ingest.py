@@ -31,9 +31,17 @@ def order_checks() -> dict[str, Column]:
 
 
 def split_orders(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean orders, one row per order_id; rejected rows with ``failed_check``)."""
+    """(clean orders, one row per order_id; rejected rows with ``failed_check``).
+
+    The clean rows are range-partitioned on (month, order_id): repeated rows of an
+    order land in the same task, so removing them needs no further shuffle, and
+    each task holds a contiguous slice of one month, so the partitioned write
+    produces few, evenly sized files per month - a busy month is simply split
+    over more tasks by the range boundaries.
+    """
     good, bad = conform(raw, "spot_orders", order_checks())
-    return good.dropDuplicates(["order_id"]), bad
+    clean = good.repartitionByRange("month_start_date", "order_id").dropDuplicates(["month_start_date", "order_id"])
+    return clean, bad
 
 
 def ingest_orders(raw: DataFrame, clean_path: str, quarantine_path: str) -> None:
@@ -43,5 +51,5 @@ def ingest_orders(raw: DataFrame, clean_path: str, quarantine_path: str) -> None
 
 
 def ingest_leads(facts: DataFrame, path: str) -> None:
-    """Write the eligible-lead fact table partitioned by lead month."""
-    facts.write.mode("overwrite").partitionBy("month").parquet(path)
+    """Write the eligible-lead fact table partitioned by lead month (range-partitioned, as for orders)."""
+    facts.repartitionByRange("month", "lead_id").write.mode("overwrite").partitionBy("month").parquet(path)

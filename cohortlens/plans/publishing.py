@@ -97,6 +97,17 @@ def stamped_append(df: DataFrame, path: str, stamp: datetime) -> DataFrame:
     return out
 
 
+def append_table(df: DataFrame, path: str) -> None:
+    """Plain append, no stamp: for sinks whose rows already carry their own keys."""
+    df.write.mode("append").parquet(path)
+
+
+def stamped_append_tables(tables: dict[str, DataFrame], root: str, stamp: datetime) -> None:
+    """Append several tables (name -> frame) under ``root``, all with the same load stamp."""
+    for name, df in tables.items():
+        stamped_append(df, f"{root}/{name}", stamp)
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write one CSV file with a header, ISO dates and NULL as an empty field.
 
