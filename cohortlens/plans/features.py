@@ -187,10 +187,13 @@ def activity_index(snap: DataFrame, first_orders: DataFrame, month,
 
 def amount_outstanding(snap: DataFrame, ledger: DataFrame, month) -> DataFrame:
     """Ledger balance before the snapshot month of each ordering customer that has entries."""
-    entries = ledger.where(F.col("entry_date") < _month_col(month)).join(
-        ordering_customers(snap), "customer_id", "left_semi"
+    # Aggregate first (map-side combined, so a customer with a huge ledger is one
+    # row per task), then keep the ordering customers.
+    bal = (
+        ledger.where(F.col("entry_date") < _month_col(month))
+        .groupBy("customer_id").agg(F.sum("amount").cast("decimal(28,2)").alias("amount_outstanding"))
+        .join(ordering_customers(snap), "customer_id", "left_semi")
     )
-    bal = entries.groupBy("customer_id").agg(F.sum("amount").cast("decimal(28,2)").alias("amount_outstanding"))
     return _stamp(bal, month)
 
 

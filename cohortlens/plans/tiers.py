@@ -88,14 +88,15 @@ def _quartile(value: Column, prefix: str) -> Column:
 def partner_tiers(earnings: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Earnings and revenue deciles and the revenue quartile of every partner-month.
 
-    The cutoff table has one row per (month, region, measure) - far smaller than
-    the partner rows - and is joined on the group keys; Spark broadcasts it when
-    its measured size allows, and shuffles otherwise.
+    The cutoff table has exactly one row per (month, region, measure), so its size
+    is bounded by months x regions x 2 whatever the number of partners; it is
+    broadcast, which also keeps a very large region-month from becoming a hot
+    join key.
     """
     def side(measure: str, prefix: str) -> DataFrame:
-        return cutoffs.where(F.col("measure") == measure).select(
+        return F.broadcast(cutoffs.where(F.col("measure") == measure).select(
             *GROUP, *[F.col(f"p{p}").alias(f"{prefix}p{p}") for p in PERCENTILES]
-        )
+        ))
 
     x = earnings.join(side("net_earnings", "e_"), GROUP, "left").join(side("revenue", "r_"), GROUP, "left")
     e_bucket = _decile(F.col("net_partner_earning"), "e_")
