@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.operators.percentiles import exact_median
 
 # --- projections -----------------------------------------------------------------
 
@@ -115,19 +116,23 @@ def lag_metrics(df: DataFrame, partition_cols: Sequence[str], order_col: str, co
 def group_impute(df: DataFrame, col: str, group_cols: Sequence[str], var_type: str, method: str) -> DataFrame:
     """Fill NULLs of ``col`` from its group: mean/median for continuous, mode for categorical.
 
-    The statistic is computed by a grouped aggregate (map-side combined) and joined
-    back, instead of a window that would put a whole group into one task buffer.
-    An all-NULL group stays NULL.
+    The statistic is computed by grouped aggregates (map-side combined; medians by
+    the bounded exact-percentile operator, modes from value counts) and joined
+    back, so no group is ever buffered whole in one task. An all-NULL group stays
+    NULL; the mode takes the smallest value on a tie.
     """
+    g = list(group_cols)
     if var_type == "continuous" and method == "mean":
-        stat = F.avg(col)
+        stats = df.groupBy(*g).agg(F.avg(col).alias("__fill"))
     elif var_type == "continuous" and method == "median":
-        stat = F.median(col)
+        stats = exact_median(df, g, col).withColumnRenamed("median", "__fill")
     elif var_type == "categorical" and method == "mode":
-        stat = F.mode(col, deterministic=True)
+        stats = (
+            df.where(F.col(col).isNotNull()).groupBy(*g, col).agg(F.count(F.lit(1)).alias("__n"))
+            .groupBy(*g).agg(F.max_by(col, F.struct(F.col("__n"), -F.col(col))).alias("__fill"))
+        )
     else:
         raise ValueError(f"unsupported imputation {var_type}/{method}")
-    stats = df.groupBy(*group_cols).agg(stat.alias("__fill"))
     return (
         df.join(stats, list(group_cols), "left")
         .withColumn(col, F.coalesce(F.col(col), F.col("__fill").cast(df.schema[col].dataType)))

@@ -10,7 +10,8 @@ Scale notes (a single account may hold a third of all orders):
 * plain aggregates (sums, counts) are combined map-side before the shuffle;
 * distinct counts and modes first count ``(customer, value)`` pairs - again
   map-side combined - so a hot customer contributes one row per distinct value;
-* medians use ``percentile`` with a frequency column over those value counts;
+* medians use :func:`cohortlens.operators.percentiles.exact_median`, which
+  ranks only a bounded slice of a group's distinct values per task;
 * "last five orders" ranks inside ``(customer, salt)`` buckets first, so no task
   sorts a whole hot customer; the result is exact (see ``top_n_per_group``);
 * month-level features work on the customer-month table, at most one row per
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from cohortlens.config import DEFAULT_CONFIG, LifecycleConfig
 from cohortlens.functions.dates import tenure_periods
 from cohortlens.operators.activity import distinct_orders, monthly_activity
+from cohortlens.operators.percentiles import exact_median
 from cohortlens.operators.relational import top_n_per_group
 
 
@@ -110,12 +112,7 @@ def vehicle_profile(snap: DataFrame, month) -> DataFrame:
 
 def ordering_cadence(snap: DataFrame, month) -> DataFrame:
     """Median of the stored day gaps (interpolated for an even count)."""
-    gaps = (
-        snap.where(F.col("days_gap_betw_orders").isNotNull())
-        .groupBy("customer_id", "days_gap_betw_orders").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("customer_id")
-        .agg(F.percentile(F.col("days_gap_betw_orders").cast("double"), 0.5, F.col("n")).alias("avg_ordering_days"))
-    )
+    gaps = exact_median(snap, ["customer_id"], "days_gap_betw_orders").withColumnRenamed("median", "avg_ordering_days")
     return _stamp(ordering_customers(snap).join(gaps, "customer_id", "left"), month)
 
 
@@ -251,13 +248,12 @@ def impute_orders(orders: DataFrame) -> DataFrame:
         ])).alias("kv"),
     ).select("customer_id", "kv.feature", "kv.value").where(F.col("value").isNotNull())
     counts = stacked.groupBy("customer_id", "feature", "value").agg(F.count(F.lit(1)).alias("n"))
-    stats = counts.groupBy("customer_id", "feature").agg(
-        F.percentile("value", 0.5, F.col("n")).alias("median"),
-        F.max_by("value", F.struct(F.col("n"), -F.col("value"))).alias("mode"),
-    ).select(
-        "customer_id", "feature",
-        F.when(F.col("feature").isin(*IMPUTE_MEDIAN), F.col("median")).otherwise(F.col("mode")).alias("fill"),
+    medians = exact_median(counts.where(F.col("feature").isin(*IMPUTE_MEDIAN)), ["customer_id", "feature"],
+                           "value", weight_col="n").withColumnRenamed("median", "fill")
+    modes = counts.where(F.col("feature").isin(*IMPUTE_MODE)).groupBy("customer_id", "feature").agg(
+        F.max_by("value", F.struct(F.col("n"), -F.col("value"))).alias("fill")
     )
+    stats = medians.unionByName(modes)
     fills = stats.groupBy("customer_id").pivot("feature", list(IMPUTE_MEDIAN + IMPUTE_MODE)).agg(F.first("fill"))
     fills = fills.select("customer_id", *[F.col(c).alias(f"fill_{c}") for c in IMPUTE_MEDIAN + IMPUTE_MODE])
     x = base.join(fills, "customer_id", "left")

@@ -1,7 +1,8 @@
 """Partner (driver) earnings tiers per month and region.
 
 Cutoffs are exact percentiles of each (month, region) group, linearly
-interpolated between closest ranks (position (n-1)*p). The tier of a value is
+interpolated between closest ranks (position (n-1)*p), computed without
+buffering a whole group in one task (``exact_percentiles``). The tier of a value is
 found by strict comparisons against those cutoffs, so equal values always share
 a tier (unlike ``ntile``, which splits ties). ``approx_tier_cutoffs`` swaps in
 ``percentile_approx`` for very large groups.
@@ -16,6 +17,7 @@ from cohortlens.config import DEFAULT_CONFIG, LifecycleConfig
 from cohortlens.functions.dates import lit_date
 from cohortlens.functions.labels import decile_number
 from cohortlens.functions.numbers import nan_to_null, normalize_id
+from cohortlens.operators.percentiles import exact_percentiles
 
 PERCENTILES = (10, 20, 25, 30, 40, 50, 60, 70, 75, 80, 90)
 GROUP = ["month_start", "geo_region_id"]
@@ -56,13 +58,11 @@ def partner_tier_cutoffs(earnings: DataFrame, approximate: bool = False, accurac
     ps = [p / 100.0 for p in PERCENTILES]
     stacked = _measures(earnings)
     if approximate:
-        cut = F.percentile_approx("value", ps, accuracy)
+        agg = stacked.groupBy(*GROUP, "measure").agg(
+            F.count(F.lit(1)).alias("n_values"), F.percentile_approx("value", ps, accuracy).alias("cuts"))
     else:
-        # Exact percentiles over value counts: groups ship (value, count) pairs, not raw rows.
-        stacked = stacked.groupBy(*GROUP, "measure", "value").agg(F.count(F.lit(1)).alias("n"))
-        cut = F.percentile("value", ps, F.col("n"))
-    n_values = F.count(F.lit(1)) if approximate else F.sum("n")
-    agg = stacked.groupBy(*GROUP, "measure").agg(n_values.cast("long").alias("n_values"), cut.alias("cuts"))
+        # Exact order statistics without holding a whole (month, region) group in one task.
+        agg = exact_percentiles(stacked, [*GROUP, "measure"], "value", ps)
     return agg.select(
         *GROUP, "measure", "n_values",
         *[F.col("cuts")[i].cast("double").alias(f"p{p}") for i, p in enumerate(PERCENTILES)],
