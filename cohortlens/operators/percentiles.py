@@ -6,7 +6,8 @@ of the data. This operator finds the exact order statistics in three bounded
 steps instead:
 
 1. ``(group, value) -> count`` - map-side combined; a group shrinks to its
-   distinct values.
+   distinct values. Groups with few distinct values (``direct_limit``) are
+   finished right here with ``percentile`` over those pairs.
 2. Approximate bucket boundaries per group (``percentile_approx`` over the
    distinct values - a mergeable sketch) split each group's distinct values into
    ``buckets`` ranges; counts per (group, bucket) and a running sum over the
@@ -30,11 +31,14 @@ from pyspark.sql import functions as F
 
 
 def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str | Column, ps: Sequence[float],
-                      weight_col: str | None = None, buckets: int = 64, accuracy: int = 10_000) -> DataFrame:
+                      weight_col: str | None = None, buckets: int = 64, accuracy: int = 10_000,
+                      direct_limit: int = 10_000) -> DataFrame:
     """``group_cols + [n_values, cuts]``: exact percentiles ``ps`` of the non-NULL values per group.
 
     ``weight_col`` gives a row multiplicity (e.g. rows already counted per value).
-    Groups without a non-NULL value produce no row.
+    Groups with at most ``direct_limit`` distinct values use ``percentile`` over
+    (value, count) pairs directly; larger groups take the bucketed path. Groups
+    without a non-NULL value produce no row.
     """
     g = list(group_cols)
     value = F.col(value_col) if isinstance(value_col, str) else value_col
@@ -44,14 +48,25 @@ def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str |
         .where(F.col("v").isNotNull())
         .groupBy(*g, "v").agg(F.sum("w").alias("n"))
     )
+    sizes = counts.groupBy(*g).agg(F.sum("n").alias("n_values"), F.count(F.lit(1)).alias("distinct_values"))
+    tagged = counts.join(sizes, g)
+
+    # Ordinary groups: one bounded buffer of at most ``direct_limit`` distinct values.
+    small = tagged.where(F.col("distinct_values") <= direct_limit).groupBy(*g).agg(
+        F.first("n_values").alias("n_values"),
+        F.percentile("v", [float(p) for p in ps], F.col("n")).alias("cuts"),
+    )
+
+    # Large groups: locate the wanted ranks through approximate buckets first.
+    big = tagged.where(F.col("distinct_values") > direct_limit).select(*g, "v", "n", "n_values")
     edges = [i / buckets for i in range(1, buckets)]
     if edges:
         bound_col = F.percentile_approx("v", edges, accuracy)
         bucket = F.size(F.filter(F.array_distinct("bounds"), lambda b: b < F.col("v")))
     else:
         bound_col, bucket = F.array().cast("array<double>"), F.lit(0)
-    bounds = counts.groupBy(*g).agg(F.sum("n").alias("n_values"), bound_col.alias("bounds"))
-    bucketed = counts.join(bounds, g).withColumn("bucket", bucket)
+    bounds = big.groupBy(*g).agg(bound_col.alias("bounds"))
+    bucketed = big.join(bounds, g).withColumn("bucket", bucket)
     per_bucket = bucketed.groupBy(*g, "bucket").agg(F.sum("n").alias("bn"), F.first("n_values").alias("n_values"))
     w_cum = Window.partitionBy(*g).orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     per_bucket = per_bucket.withColumn("cum", F.sum("bn").over(w_cum)).withColumn("before", F.col("cum") - F.col("bn"))
@@ -82,14 +97,15 @@ def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str |
     )
     pos = (F.col("n_values") - 1) * F.element_at(F.array(*[F.lit(float(p)) for p in ps]), F.col("pi") + 1)
     per_p = per_p.withColumn("x", F.col("lo_v") + (pos - F.floor(pos)) * (F.col("hi_v") - F.col("lo_v")))
-    return per_p.groupBy(*g).agg(
+    large = per_p.groupBy(*g).agg(
         F.first("n_values").alias("n_values"),
         F.transform(F.array_sort(F.collect_list(F.struct("pi", "x"))), lambda s: s["x"]).alias("cuts"),
     )
+    return small.unionByName(large)
 
 
 def exact_median(df: DataFrame, group_cols: Sequence[str], value_col: str, weight_col: str | None = None,
-                 buckets: int = 64) -> DataFrame:
+                 buckets: int = 64, direct_limit: int = 10_000) -> DataFrame:
     """``group_cols + [median]``: the exact interpolated median per group."""
-    out = exact_percentiles(df, group_cols, value_col, [0.5], weight_col, buckets)
+    out = exact_percentiles(df, group_cols, value_col, [0.5], weight_col, buckets, direct_limit=direct_limit)
     return out.select(*group_cols, F.col("cuts")[0].alias("median"))

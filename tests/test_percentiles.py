@@ -10,15 +10,15 @@ from cohortlens.operators.percentiles import exact_median, exact_percentiles
 PS = [0.1, 0.25, 0.5, 0.75, 0.9]
 
 
-@pytest.mark.parametrize("buckets", [1, 4, 64])
-def test_matches_percentile_with_a_hot_group_ties_and_nulls(spark, buckets):
+@pytest.mark.parametrize("buckets,direct_limit", [(1, 0), (4, 0), (64, 0), (64, 5), (64, 10_000)])
+def test_matches_percentile_with_a_hot_group_ties_and_nulls(spark, buckets, direct_limit):
     rnd = random.Random(7)
     rows = [(0, float(rnd.randint(0, 300))) for _ in range(5000)]           # hot group with many ties
     rows += [(g, rnd.choice([None, rnd.random() * 100])) for g in range(1, 60) for _ in range(rnd.randint(1, 9))]
     rows += [(99, None)]                                                     # only NULLs: no row
     df = spark.createDataFrame(rows, "g int, v double")
     got = {r.g: (r.n_values, [round(x, 9) for x in r.cuts])
-           for r in exact_percentiles(df, ["g"], "v", PS, buckets=buckets).collect()}
+           for r in exact_percentiles(df, ["g"], "v", PS, buckets=buckets, direct_limit=direct_limit).collect()}
     want = {r.g: (r.n, [round(x, 9) for x in r.p])
             for r in df.where("v IS NOT NULL").groupBy("g").agg(F.count("v").alias("n"), F.percentile("v", PS).alias("p")).collect()}
     assert got == want
@@ -26,5 +26,6 @@ def test_matches_percentile_with_a_hot_group_ties_and_nulls(spark, buckets):
 
 def test_weighted_median(spark):
     df = spark.createDataFrame([(1, 1.0, 2), (1, 2.0, 1), (1, 10.0, 1), (2, 5.0, 3)], "g int, v double, w long")
-    got = {r.g: r.median for r in exact_median(df, ["g"], "v", weight_col="w").collect()}
-    assert got == {1: 1.5, 2: 5.0}
+    for limit in (0, 100):
+        got = {r.g: r.median for r in exact_median(df, ["g"], "v", weight_col="w", direct_limit=limit).collect()}
+        assert got == {1: 1.5, 2: 5.0}
