@@ -52,17 +52,23 @@ def ordering_customers(snap: DataFrame) -> DataFrame:
 
 # --- order-level aggregates ---------------------------------------------------------------
 
+def order_aggregates(snap: DataFrame, month, config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One pass over the orders: fare value and wallet share per customer."""
+    wallet = F.coalesce(F.col("payment_type") == config.wallet_payment_type, F.lit(False))
+    return _stamp(snap.groupBy("customer_id").agg(
+        F.coalesce(F.sum("travel_fare"), F.lit(0.0)).alias("ltv"),
+        (F.count_if(wallet) / F.count(F.lit(1))).alias("wallet_orders_prop"),
+    ), month)
+
+
 def customer_ltv(snap: DataFrame, month) -> DataFrame:
     """Sum of fares; 0 when every fare is NULL."""
-    return _stamp(snap.groupBy("customer_id").agg(
-        F.coalesce(F.sum("travel_fare"), F.lit(0.0)).alias("ltv")), month)
+    return order_aggregates(snap, month).select("customer_id", "month_start_date", "ltv")
 
 
 def wallet_share(snap: DataFrame, month, config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
     """Share of orders paid exactly with the wallet payment type."""
-    wallet = F.coalesce(F.col("payment_type") == config.wallet_payment_type, F.lit(False))
-    return _stamp(snap.groupBy("customer_id").agg(
-        (F.count_if(wallet) / F.count(F.lit(1))).alias("wallet_orders_prop")), month)
+    return order_aggregates(snap, month, config).select("customer_id", "month_start_date", "wallet_orders_prop")
 
 
 def value_profile(snap: DataFrame, month, columns: dict[str, tuple[str, str]]) -> DataFrame:
@@ -128,15 +134,21 @@ def recent_orders(snap: DataFrame, config: LifecycleConfig = DEFAULT_CONFIG) ->
     )
 
 
-def bad_rated_orders(snap: DataFrame, month, config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
+def recent_aggregates(snap: DataFrame, month, config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Poorly rated orders and mean discount over each customer's last orders."""
     bad = F.col("driver_rating").between(config.bad_rating_min, config.bad_rating_max)
     return _stamp(recent_orders(snap, config).groupBy("customer_id").agg(
-        F.count_if(F.coalesce(bad, F.lit(False))).alias("bad_rated_orders")), month)
+        F.count_if(F.coalesce(bad, F.lit(False))).alias("bad_rated_orders"),
+        F.avg("discount").alias("avg_discount_amount"),
+    ), month)
+
+
+def bad_rated_orders(snap: DataFrame, month, config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
+    return recent_aggregates(snap, month, config).select("customer_id", "month_start_date", "bad_rated_orders")
 
 
 def recent_discount(snap: DataFrame, month, config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
-    return _stamp(recent_orders(snap, config).groupBy("customer_id").agg(
-        F.avg("discount").alias("avg_discount_amount")), month)
+    return recent_aggregates(snap, month, config).select("customer_id", "month_start_date", "avg_discount_amount")
 
 
 # --- month-level aggregates -----------------------------------------------------------------
@@ -145,39 +157,50 @@ def _months(snap: DataFrame) -> DataFrame:
     return monthly_activity(snap)
 
 
+def month_aggregates(snap: DataFrame, first_orders: DataFrame | None, month,
+                     config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One pass over the customer-month table: density, heavy share, recency score, activity index.
+
+    The recency rank comes from a window per customer over at most one row per
+    month, and all four features come out of the same grouped aggregate.
+    """
+    w = Window.partitionBy("customer_id").orderBy(F.col("month").desc())
+    weight = F.lit(0)
+    for i, wt in reversed(list(enumerate(config.order_score_weights, start=1))):
+        weight = F.when(F.col("rk") == i, F.lit(wt)).otherwise(weight)
+    heavy = F.col("orders") >= config.heavy_min_orders
+    agg = _months(snap).withColumn("rk", F.row_number().over(w)).groupBy("customer_id").agg(
+        (F.sum("orders") / F.count(F.lit(1))).alias("order_density"),
+        (F.count_if(heavy) / F.count(F.lit(1))).alias("quality_months_prop"),
+        F.sum(F.col("orders") * weight).cast("long").alias("order_score"),
+        F.count(F.lit(1)).alias("active_months"),
+    )
+    if first_orders is not None:
+        tenure = tenure_periods(_month_col(month), F.col("first_order_date"), config.tenure_period_days)
+        agg = agg.join(first_orders.select("customer_id", "first_order_date"), "customer_id", "left").withColumn(
+            "activity_index", F.try_divide(F.col("active_months").cast("double"), tenure.cast("double"))
+        ).drop("first_order_date")
+    return _stamp(agg.drop("active_months"), month)
+
+
 def order_density(snap: DataFrame, month) -> DataFrame:
-    return _stamp(_months(snap).groupBy("customer_id").agg(
-        (F.sum("orders") / F.count(F.lit(1))).alias("order_density")), month)
+    return month_aggregates(snap, None, month).select("customer_id", "month_start_date", "order_density")
 
 
 def quality_months(snap: DataFrame, month, config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
-    heavy = F.col("orders") >= config.heavy_min_orders
-    return _stamp(_months(snap).groupBy("customer_id").agg(
-        (F.count_if(heavy) / F.count(F.lit(1))).alias("quality_months_prop")), month)
+    return month_aggregates(snap, None, month, config).select("customer_id", "month_start_date", "quality_months_prop")
 
 
 def order_score(snap: DataFrame, month, config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
     """Weighted order counts of the latest active months (weights from newest)."""
-    w = Window.partitionBy("customer_id").orderBy(F.col("month").desc())
-    weights = config.order_score_weights
-    weight = F.lit(0)
-    for i, wt in reversed(list(enumerate(weights, start=1))):
-        weight = F.when(F.col("rk") == i, F.lit(wt)).otherwise(weight)
-    ranked = _months(snap).withColumn("rk", F.row_number().over(w)).where(F.col("rk") <= len(weights))
-    return _stamp(ranked.groupBy("customer_id").agg(
-        F.sum(F.col("orders") * weight).cast("long").alias("order_score")), month)
+    return month_aggregates(snap, None, month, config).select("customer_id", "month_start_date", "order_score")
 
 
 def activity_index(snap: DataFrame, first_orders: DataFrame, month,
                    config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
     """Active months per 30-day period of tenure since the recorded first order."""
-    months = _months(snap).groupBy("customer_id").agg(F.count(F.lit(1)).alias("active_months"))
-    fo = first_orders.select("customer_id", "first_order_date")
-    tenure = tenure_periods(_month_col(month), F.col("first_order_date"), config.tenure_period_days)
-    x = months.join(fo, "customer_id", "left").select(
-        "customer_id", F.try_divide(F.col("active_months").cast("double"), tenure.cast("double")).alias("activity_index")
-    )
-    return _stamp(x, month)
+    return month_aggregates(snap, first_orders, month, config).select(
+        "customer_id", "month_start_date", "activity_index")
 
 
 # --- lookups for the ordering customers -----------------------------------------------------
@@ -285,18 +308,13 @@ def customer_features(orders: DataFrame, first_orders: DataFrame, ledger: DataFr
     """
     snap = snapshot_orders(orders, month)
     parts = [
-        customer_ltv(snap, month),
+        order_aggregates(snap, month, config),
         value_profile(snap, month, {**CLUSTER_COLUMNS, **VEHICLE_COLUMNS}),
         ordering_cadence(snap, month),
         amount_outstanding(snap, ledger, month),
-        bad_rated_orders(snap, month, config),
-        recent_discount(snap, month, config),
+        recent_aggregates(snap, month, config),
         subscription_status(snap, subscriptions, month, config),
-        wallet_share(snap, month, config),
-        activity_index(snap, first_orders, month, config),
-        order_density(snap, month),
-        quality_months(snap, month, config),
-        order_score(snap, month, config),
+        month_aggregates(snap, first_orders, month, config),
         last_month_sessions(snap, sessions, month, config),
     ]
     out = parts[0]
