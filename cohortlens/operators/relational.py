@@ -43,6 +43,35 @@ def constant_column(df: DataFrame, name: str, value) -> DataFrame:
     return df.withColumn(name, F.lit(value))
 
 
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename several columns at once; names not in the frame are ignored."""
+    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
+
+
+def keep_months(df: DataFrame, months: Sequence, month_col: str = "month") -> DataFrame:
+    """Keep the listed months only (pushed down to the scan when the column is a partition or stored)."""
+    return df.where(F.col(month_col).isin(*[F.lit(m).cast("date") for m in months]))
+
+
+def composite_key(*cols: str, sep: str = "##") -> Column:
+    """Text key joining several columns, e.g. ``month##region`` for partition labels."""
+    return F.concat_ws(sep, *[F.col(c).cast("string") for c in cols])
+
+
+def union_all_by_name(frames: Sequence[DataFrame]) -> DataFrame:
+    """Stack frames by column name, keeping duplicates; a column missing in one frame is NULL there."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def region_slices(df: DataFrame, cols: Sequence[str], region_col: str = "geo_region_id") -> DataFrame:
+    """Project ``cols`` and co-locate each region's rows in one partition (the region stays a column)."""
+    keep = [region_col] + [c for c in cols if c != region_col]
+    return df.select(*keep).repartition(region_col)
+
+
 # --- joins ----------------------------------------------------------------------
 
 def semi_join_keys(df: DataFrame, keys_df: DataFrame, key: str) -> DataFrame:

@@ -98,3 +98,14 @@ def test_group_impute_keeps_all_null_groups(spark):
     mode = sorted((r.k, r.v) for r in group_impute(df, "v", ["k"], "categorical", "mode").collect())
     assert mode.count((3, 5.0)) == 3
     assert not math.isnan(sum(v for _, v in mode if v is not None))
+
+
+def test_small_relational_helpers(spark):
+    from cohortlens.operators.relational import composite_key, keep_months, region_slices, rename_columns, union_all_by_name
+    df = spark.createDataFrame([(date(2022, 1, 1), 1, 5), (date(2022, 2, 1), 2, 6)], "month date, geo_region_id int, x long")
+    assert rename_columns(df, {"x": "Customer", "nope": "y"}).columns == ["month", "geo_region_id", "Customer"]
+    assert keep_months(df, [date(2022, 2, 1)]).count() == 1
+    assert df.select(composite_key("month", "geo_region_id")).first()[0] == "2022-01-01##1"
+    u = union_all_by_name([df, df.select("month", "x")])
+    assert u.count() == 4 and u.where("geo_region_id IS NULL").count() == 2
+    assert region_slices(df, ["x"]).columns == ["geo_region_id", "x"]
