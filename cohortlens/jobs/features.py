@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -194,6 +195,6 @@ def _written_months(spark: SparkSession, path: str) -> set[date]:
     """Snapshot months already committed under ``path`` (read from partition values only)."""
     try:
         df = spark.read.parquet(path)
-    except Exception:
+    except AnalysisException:  # nothing written yet
         return set()
     return {r[0] for r in df.select("month_start_date").distinct().collect()}

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,7 +99,7 @@ def metric_backfill_job(spark: SparkSession, data_dir: str, first_month: date |
     done_path = f"{path}/_done"
     try:
         done = {r[0] for r in spark.read.parquet(done_path).select("month").distinct().collect()}
-    except Exception:
+    except AnalysisException:  # nothing written yet
         done = set()
     months = []
     m = first_month
