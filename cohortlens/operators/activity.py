@@ -79,7 +79,8 @@ def with_neighbours(activity: DataFrame) -> DataFrame:
     """Add ``mi`` (month index) and the neighbouring active months of the same customer.
 
     ``prev1_mi``..``prev3_mi`` are the indexes of the previous three active months,
-    ``next1_mi``/``next2_mi`` of the next two, ``prev_month`` the previous active
+    ``next1_mi``/``next2_mi`` of the next two (``next1_orders``/``next2_orders``
+    their order counts), ``prev_month`` the previous active
     month as a date. All come from one window specification, so Spark computes
     them in a single Window operator.
     """
@@ -93,6 +94,8 @@ def with_neighbours(activity: DataFrame) -> DataFrame:
             "prev3_mi": F.lag("mi", 3).over(w),
             "next1_mi": F.lead("mi", 1).over(w),
             "next2_mi": F.lead("mi", 2).over(w),
+            "next1_orders": F.lead("orders", 1).over(w),
+            "next2_orders": F.lead("orders", 2).over(w),
         }
     )
 

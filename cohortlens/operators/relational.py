@@ -136,10 +136,19 @@ def next_load_date(df: DataFrame, column: str, unit: str = "day") -> DataFrame:
 # --- windows -----------------------------------------------------------------------
 
 def lag_metrics(df: DataFrame, partition_cols: Sequence[str], order_col: str, cols: Sequence[str],
-                suffix: str = "_lag") -> DataFrame:
-    """Add ``<c>_lag``: the value in the previous existing row of the partition (not the previous month)."""
-    w = Window.partitionBy(*partition_cols).orderBy(order_col)
-    return df.withColumns({f"{c}{suffix}": F.lag(c).over(w) for c in cols})
+                suffix: str = "_lag", calendar: bool = False) -> DataFrame:
+    """Add ``<c>_lag`` per partition ordered by ``order_col`` (a month).
+
+    By default the lag is the previous existing row, so a region that skipped a
+    month compares with its last reported month. With ``calendar=True`` it is the
+    value of exactly the previous calendar month, NULL when that month has no row.
+    """
+    if not calendar:
+        w = Window.partitionBy(*partition_cols).orderBy(order_col)
+        return df.withColumns({f"{c}{suffix}": F.lag(c).over(w) for c in cols})
+    idx = F.year(order_col) * 12 + F.month(order_col)
+    w = Window.partitionBy(*partition_cols).orderBy(idx).rangeBetween(-1, -1)
+    return df.withColumns({f"{c}{suffix}": F.max(c).over(w) for c in cols})
 
 
 def group_impute(df: DataFrame, col: str, group_cols: Sequence[str], var_type: str, method: str) -> DataFrame:

@@ -62,11 +62,18 @@ def resolve_region_names(df: DataFrame, regions: DataFrame, name_col: str = "reg
     return df.join(names, name_col, "left")
 
 
-def lead_attribution(facts: DataFrame, regions: DataFrame) -> DataFrame:
-    """Monthly eligible-lead rows per region name and channel, with the region id resolved."""
-    counts = facts.groupBy("month", "region_name", "attribution").agg(
-        F.sum("joined_rows").cast("long").alias("leads")
-    )
+def lead_attribution(facts: DataFrame, regions: DataFrame, distinct_leads: bool = False) -> DataFrame:
+    """Monthly eligible-lead rows per region name and channel, with the region id resolved.
+
+    By default a lead counts once per joined phone x attribution row, as the
+    published funnel always has; ``distinct_leads=True`` counts each lead once per
+    (month, region name, channel) instead.
+    """
+    keys = ["month", "region_name", "attribution"]
+    if distinct_leads:
+        counts = facts.select(*keys, "lead_id").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("leads"))
+    else:
+        counts = facts.groupBy(*keys).agg(F.sum("joined_rows").cast("long").alias("leads"))
     return resolve_region_names(counts, regions).select(
         "month", "region_name", "geo_region_id", "attribution", "leads"
     )

@@ -223,7 +223,8 @@ def retention_metrics(orders: DataFrame | None, customers: DataFrame, by_segment
 # --- reactivation ---------------------------------------------------------------------
 
 def reactivation_metrics(orders: DataFrame | None, customers: DataFrame, by_segment: bool = False,
-                         config: LifecycleConfig = DEFAULT_CONFIG, activity: DataFrame | None = None) -> DataFrame:
+                         config: LifecycleConfig = DEFAULT_CONFIG, activity: DataFrame | None = None,
+                         followup_orders: str = "reactivation_month") -> DataFrame:
     """Monthly dormant base and reactivated customers per region, over all order history.
 
     An active month with a calendar-month gap of 2 or more since the customer's
@@ -231,8 +232,12 @@ def reactivation_metrics(orders: DataFrame | None, customers: DataFrame, by_segm
     customers whose last active month before t is 2 or more months back, banded
     by that distance. The follow-up blocks ``_m1``/``_m2`` count customers
     reactivated one or two months earlier who kept ordering every month since,
-    with the order counts of their reactivation month.
+    with the order counts of their reactivation month. ``followup_orders=
+    "followup_month"`` buckets and sums the follow-up blocks by the orders of the
+    month they are reported in instead.
     """
+    if followup_orders not in ("reactivation_month", "followup_month"):
+        raise ValueError("followup_orders must be 'reactivation_month' or 'followup_month'")
     act = activity if activity is not None else customer_activity(orders)
     x = _segmented(act, customers, config, region_from_customers=True)
     if not by_segment:
@@ -267,11 +272,14 @@ def reactivation_metrics(orders: DataFrame | None, customers: DataFrame, by_segm
     x = x.where(cur | m1 | m2 | acc2 | acc3 | acc4 | g120_in | g120_out).withColumn(
         "month", F.add_months("month", k)
     )
-    n = F.col("orders")
-    light, heavy = is_light(n, config), is_heavy(n, config)
     b2, b3, b4, b5 = config.dormancy_bands
+    later = followup_orders == "followup_month"
+    counts_of = {"": F.col("orders"), "_m1": F.col("next1_orders") if later else F.col("orders"),
+                 "_m2": F.col("next2_orders") if later else F.col("orders")}
 
     def block(c: Column, sfx: str) -> list[Column]:
+        n = counts_of[sfx]
+        light, heavy = is_light(n, config), is_heavy(n, config)
         return [
             F.count_if(c).alias(f"reactivated_customers{sfx}"),
             F.count_if(c & light).alias(f"reactivated_l2{sfx}"),

@@ -63,3 +63,14 @@ def test_matches_reference_sql(spark, sf001, name):
 def test_odd_tables(spark, odd_dir, name):
     """Nulls, repeated rows and repeated keys give the same answer as the reference statement."""
     assert_matches(CASES[name](spark, odd_dir), odd_dir, load(name))
+
+
+def test_distinct_lead_option(spark, sf001):
+    from cohortlens.jobs.leads import lead_facts
+    from cohortlens.plans.leads import lead_attribution
+    from cohortlens.sources.tables import read_table
+    got = lead_attribution(lead_facts(spark, sf001), read_table(spark, sf001, "geo_regions"), distinct_leads=True)
+    sql = load("lead_attribution").replace("count(*)::BIGINT AS leads", "count(DISTINCT j.lead_id)::BIGINT AS leads")
+    sql = sql.replace("SELECT date_trunc('month', l.sf_created_at)::DATE AS month,",
+                      "SELECT l.id AS lead_id, date_trunc('month', l.sf_created_at)::DATE AS month,")
+    assert_matches(got, sf001, sql)

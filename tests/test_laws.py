@@ -80,3 +80,25 @@ def test_lifecycle_plans_have_no_python_and_no_nested_loops(spark, sf001):
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_followup_month_orders_option(spark, sf001):
+    from cohortlens.plans.lifecycle import reactivation_metrics
+    from cohortlens.sources.tables import read_table
+    orders, customers = read_table(spark, sf001, "spot_orders"), read_table(spark, sf001, "customers")
+    base = reactivation_metrics(orders, customers)
+    alt = reactivation_metrics(orders, customers, followup_orders="followup_month")
+    same = ["month", "geo_region_id", "acc_customers", "reactivated_customers", "orders", "reactivated_customers_m1",
+            "reactivated_customers_m2", "reactivated_g120_m1"]
+    assert base.select(*same).exceptAll(alt.select(*same)).count() == 0
+    # Independent expectation: reactivated in m, active in m+1; sum the orders of m+1.
+    flags = lifecycle.reactivation_flags_job(spark, sf001)
+    cust = customers.select(F.col("id").alias("customer_id"), "geo_region_id").where("geo_region_id BETWEEN 0 AND 30")
+    nxt = flags.select("customer_id", F.add_months("month", -1).alias("month"), F.col("orders").alias("next_orders"))
+    want = (flags.where("reactivated").join(nxt, ["customer_id", "month"]).join(cust, "customer_id")
+            .groupBy(F.add_months("month", 1).alias("month"), "geo_region_id")
+            .agg(F.sum("next_orders").alias("orders_m1")))
+    got = alt.where("orders_m1 IS NOT NULL").select("month", "geo_region_id", "orders_m1")
+    want = want.where("NOT (geo_region_id = 8 AND month < DATE'2020-09-01')")
+    assert got.join(want, ["month", "geo_region_id"], "left_anti").count() == 0
+    assert got.exceptAll(want.join(got.select("month", "geo_region_id"), ["month", "geo_region_id"], "left_semi")).count() == 0

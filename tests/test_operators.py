@@ -109,3 +109,13 @@ def test_small_relational_helpers(spark):
     u = union_all_by_name([df, df.select("month", "x")])
     assert u.count() == 4 and u.where("geo_region_id IS NULL").count() == 2
     assert region_slices(df, ["x"]).columns == ["geo_region_id", "x"]
+
+
+def test_calendar_lag_skips_missing_months(spark):
+    from cohortlens.operators.relational import lag_metrics
+    df = spark.createDataFrame([(date(2022, 1, 1), 1, 10), (date(2022, 2, 1), 1, 20), (date(2022, 5, 1), 1, 50)],
+                               "month date, geo_region_id int, c long")
+    rows = lag_metrics(df, ["geo_region_id"], "month", ["c"]).orderBy("month").collect()
+    assert [r.c_lag for r in rows] == [None, 10, 20]
+    rows = lag_metrics(df, ["geo_region_id"], "month", ["c"], calendar=True).orderBy("month").collect()
+    assert [r.c_lag for r in rows] == [None, 10, None]
