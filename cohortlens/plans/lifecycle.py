@@ -17,9 +17,9 @@ customer is ever paired with a range of months, and the only window over the
 small aggregated table is a cumulative sum for the open-ended dormancy band.
 
 Row-existence and NULL rules (empty follow-up blocks are NULL, empty retention
-buckets are NULL, empty acquisition buckets are 0) are applied after an ``all``
-segment has been added as the sum of the segments, so every segment - and the
-all-customer level - follows the same rules.
+buckets are NULL, empty acquisition buckets are 0) are applied to the aggregated
+counts of every segment, the ``all`` level included (each activity row is also
+counted under ``all``), so all levels follow the same rules.
 """
 
 from __future__ import annotations
@@ -31,7 +31,6 @@ from cohortlens.config import DEFAULT_CONFIG, LifecycleConfig
 from cohortlens.functions.dates import lit_date, month_index, month_start
 from cohortlens.functions.labels import dormancy_band, is_heavy, is_light
 from cohortlens.operators.activity import customer_dimension, monthly_activity, with_neighbours
-from cohortlens.operators.relational import rollup_all_segment
 
 KEYS = ["month", "geo_region_id"]
 
@@ -76,22 +75,28 @@ def launch_gate(df: DataFrame, config: LifecycleConfig = DEFAULT_CONFIG,
 
 
 def _segmented(activity: DataFrame, customers: DataFrame | None, config: LifecycleConfig,
-               region_from_customers: bool) -> DataFrame:
-    """Attach segment (and, if asked, region) from the customer master; 'all' when no master is given."""
+               region_from_customers: bool, by_segment: bool) -> DataFrame:
+    """Attach segment (and, if asked, region) from the customer master.
+
+    Split by segment, each row is counted twice - in its own segment and in
+    ``all`` - by a two-element ``explode`` that the partial aggregation collapses
+    in the same task; that is one pass over the activity rows instead of a second
+    copy of the plan for the roll-up. Without a split every row is ``all``.
+    """
     if customers is None:
         return activity.withColumn("segment", F.lit("all"))
     dim = customer_dimension(customers, config)
     if not region_from_customers:
         dim = dim.drop("geo_region_id")
-    return activity.join(dim, "customer_id", "left").withColumn(
-        "segment", F.coalesce(F.col("segment"), F.lit("others"))
-    )
+    x = activity.join(dim, "customer_id", "left")
+    if not by_segment:
+        return x.withColumn("segment", F.lit("all"))
+    own = F.coalesce(F.col("segment"), F.lit("others"))
+    return x.withColumn("segment", F.explode(F.array(own, F.lit("all"))))
 
 
-def _finish_segments(counts: DataFrame, measures: list[str], by_segment: bool, keep: tuple[str, ...]) -> DataFrame:
-    if not by_segment:
-        return counts
-    return rollup_all_segment(counts, KEYS, measures).where(F.col("segment").isin(*keep))
+def _finish_segments(counts: DataFrame, by_segment: bool, keep: tuple[str, ...]) -> DataFrame:
+    return counts.where(F.col("segment").isin(*keep)) if by_segment else counts
 
 
 # --- acquisition ----------------------------------------------------------------------
@@ -120,7 +125,7 @@ def acquisition_metrics(orders: DataFrame | None, first_orders: DataFrame, custo
         "customer_id", "geo_region_id", month_index("first_order_date").alias("cohort_mi")
     )
     x = act.join(fo, "customer_id")
-    x = _segmented(x, customers, config, region_from_customers=False)
+    x = _segmented(x, customers, config, region_from_customers=False, by_segment=by_segment)
     age = F.col("mi") - F.col("cohort_mi")
     n = F.col("orders")
     light, heavy = is_light(n, config), is_heavy(n, config)
@@ -143,7 +148,7 @@ def acquisition_metrics(orders: DataFrame | None, first_orders: DataFrame, custo
         .groupBy("segment", *KEYS)
         .agg(*block(a0, ""), *block(a1, "_m_1"), F.count_if(a2).alias("customers_m_2"))
     )
-    counts = _finish_segments(counts, ACQUISITION_COLUMNS, by_segment, ("business", "personal", "all"))
+    counts = _finish_segments(counts, by_segment, ("business", "personal", "all"))
     has_m1 = F.col("customers_m_1") > 0
     out = counts.where(F.col("customers") > 0).withColumns(
         {c: F.when(has_m1, F.col(c)) for c in ACQUISITION_COLUMNS[6:12]}
@@ -168,9 +173,7 @@ def retention_metrics(orders: DataFrame | None, customers: DataFrame, by_segment
     # Latest order month: from the (small, shared) activity table when given, else one column of orders.
     latest = (act if activity is not None else orders.select(month_start("order_date").alias("month"))).select(
         F.max("month")).scalar()
-    x = _segmented(act, customers, config, region_from_customers=True)
-    if not by_segment:
-        x = x.withColumn("segment", F.lit("all"))
+    x = _segmented(act, customers, config, region_from_customers=True, by_segment=by_segment)
     x = x.where(F.col("geo_region_id").isNotNull())
     mi = F.col("mi")
     r1 = _flag(F.col("prev1_mi") == mi - 1)
@@ -202,8 +205,7 @@ def retention_metrics(orders: DataFrame | None, customers: DataFrame, by_segment
         *block((k == 0) & F.col("r2"), "m1_"),
         F.count_if((k == 0) & F.col("r3")).alias("m1_retention_history"),
     )
-    measures = RETENTION_COLUMNS + ["a3", "chain"]
-    counts = _finish_segments(counts, measures, by_segment, ("business", "personal", "others", "all"))
+    counts = _finish_segments(counts, by_segment, ("business", "personal", "others", "all"))
     out = counts.where(
         (F.col("customers_who_ordered_in_previous_month") > 0)
         & (F.col("m_1_customers_who_ordered_in_last_to_last_month") > 0)
@@ -239,9 +241,7 @@ def reactivation_metrics(orders: DataFrame | None, customers: DataFrame, by_segm
     if followup_orders not in ("reactivation_month", "followup_month"):
         raise ValueError("followup_orders must be 'reactivation_month' or 'followup_month'")
     act = activity if activity is not None else customer_activity(orders)
-    x = _segmented(act, customers, config, region_from_customers=True)
-    if not by_segment:
-        x = x.withColumn("segment", F.lit("all"))
+    x = _segmented(act, customers, config, region_from_customers=True, by_segment=by_segment)
     x = x.where(F.col("geo_region_id").between(config.valid_region_min, config.valid_region_max))
     mi = F.col("mi")
     gap = mi - F.col("prev1_mi")
@@ -297,10 +297,7 @@ def reactivation_metrics(orders: DataFrame | None, customers: DataFrame, by_segm
         F.sum(F.when(g120_in, 1).when(g120_out, -1).otherwise(0)).alias("g120_delta"),
         *block(cur, ""), *block(m1, "_m1"), *block(m2, "_m2"),
     )
-    measures = [f"acc_{b2}", f"acc_{b3}", f"acc_{b4}", "g120_delta"] + [
-        c for c in REACTIVATION_COLUMNS if not c.startswith("acc_")
-    ]
-    counts = _finish_segments(counts, measures, by_segment, ("business", "personal", "others", "all"))
+    counts = _finish_segments(counts, by_segment, ("business", "personal", "others", "all"))
     w = Window.partitionBy("segment", "geo_region_id").orderBy("month").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
