@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from cohortlens.config import DEFAULT_CONFIG, LifecycleConfig
 from cohortlens.functions.dates import month_index, month_start
 from cohortlens.functions.labels import segment_label
+from cohortlens.operators.relational import one_row_per_key
 
 
 def distinct_orders(orders: DataFrame) -> DataFrame:
     """One row per order_id (rows sharing an order_id are exact copies)."""
-    return orders.dropDuplicates(["order_id"])
+    return one_row_per_key(orders, ["order_id"])
 
 
 def order_months(orders: DataFrame) -> DataFrame:

@@ -126,6 +126,16 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def one_row_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row per key, for tables whose rows sharing a key are exact copies.
+
+    Written as a grouped ``any_value`` (partial aggregation collapses copies
+    before the shuffle); columns keep their order.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    return df.groupBy(*keys).agg(*[F.any_value(c).alias(c) for c in rest]).select(*df.columns)
+
+
 def next_load_date(df: DataFrame, column: str, unit: str = "day") -> DataFrame:
     """One row: the column's maximum plus one day, or the first day of the next month."""
     mx = F.max(F.to_date(F.col(column)))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.operators.relational import one_row_per_key
 from cohortlens.sources.tables import conform
 
 
@@ -40,7 +41,7 @@ def split_orders(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     over more tasks by the range boundaries.
     """
     good, bad = conform(raw, "spot_orders", order_checks())
-    clean = good.repartitionByRange("month_start_date", "order_id").dropDuplicates(["month_start_date", "order_id"])
+    clean = one_row_per_key(good.repartitionByRange("month_start_date", "order_id"), ["month_start_date", "order_id"])
     return clean, bad
 
 
