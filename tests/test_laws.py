@@ -102,3 +102,14 @@ def test_followup_month_orders_option(spark, sf001):
     want = want.where("NOT (geo_region_id = 8 AND month < DATE'2020-09-01')")
     assert got.join(want, ["month", "geo_region_id"], "left_anti").count() == 0
     assert got.exceptAll(want.join(got.select("month", "geo_region_id"), ["month", "geo_region_id"], "left_semi")).count() == 0
+
+
+def test_reconciliation_mismatches_come_from_missing_segment_rows(spark, sf001):
+    rec = lifecycle.segment_reconciliation_job(spark, sf001)
+    assert rec.count() > 0
+    for family, job in (("retention", lifecycle.retention_by_segment_job),
+                        ("reactivation", lifecycle.reactivation_by_segment_job)):
+        present = (job(spark, sf001).where("segment != 'all'").groupBy("month", "geo_region_id")
+                   .agg(F.countDistinct("segment").alias("n_segments")))
+        mism = rec.where(F.col("family") == family).join(present, ["month", "geo_region_id"], "left")
+        assert mism.where("n_segments = 3").count() == 0
