@@ -16,7 +16,7 @@ from cohortlens.config import DEFAULT_CONFIG, LifecycleConfig
 from cohortlens.jobs.leads import lead_facts
 from cohortlens.plans import leads as lead_plans
 from cohortlens.plans import publishing as pub
-from cohortlens.plans.lifecycle import acquisition_metrics, reactivation_metrics, retention_metrics
+from cohortlens.plans.lifecycle import acquisition_metrics, retention_metrics
 from cohortlens.jobs.shared import family_tables
 from cohortlens.session import job_output
 from cohortlens.sources.tables import ORDER_KEYS, read_table
