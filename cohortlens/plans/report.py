@@ -110,8 +110,8 @@ def layout_table(spark: SparkSession) -> DataFrame:
     )
 
 
-def _lagged(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    return lag_metrics(df, [*keys, "geo_region_id"], "month", cols)
+def _lagged(df: DataFrame, keys: Sequence[str], cols: Sequence[str], calendar: bool = False) -> DataFrame:
+    return lag_metrics(df, [*keys, "geo_region_id"], "month", cols, calendar=calendar)
 
 
 # --- family frames with national rows and KPIs ---------------------------------------------
@@ -127,8 +127,10 @@ def acquisition_funnel(acquisition: DataFrame, leads_total: DataFrame, keys: Seq
     )
 
 
-def acquisition_kpis(funnel: DataFrame, keys: Sequence[str] = (), keep_measures: bool = False) -> DataFrame:
-    x = _lagged(funnel, keys, ["customers"])
+def acquisition_kpis(funnel: DataFrame, keys: Sequence[str] = (), keep_measures: bool = False,
+                     calendar_lag: bool = False) -> DataFrame:
+    """Acquisition ratios; ``calendar_lag`` compares with the previous calendar month, not the previous row."""
+    x = _lagged(funnel, keys, ["customers"], calendar_lag)
     lag = F.col("customers_lag")
     kpis = {
         "conversion_pct": rounded_ratio(F.col("customers"), F.col("leads"), 100.0),
@@ -150,8 +152,8 @@ def with_national(df: DataFrame, measures: Sequence[str], keys: Sequence[str] =
 
 
 def retention_kpis(retention: DataFrame, keys: Sequence[str] = (), keep_measures: bool = False,
-                   config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
-    x = _lagged(with_national(retention, RETENTION_COLUMNS, keys, config), keys, ["customers_retained"])
+                   config: LifecycleConfig = DEFAULT_CONFIG, calendar_lag: bool = False) -> DataFrame:
+    x = _lagged(with_national(retention, RETENTION_COLUMNS, keys, config), keys, ["customers_retained"], calendar_lag)
     lag = F.col("customers_retained_lag")
     x = x.withColumns({
         "order_per_customer": rounded_ratio(F.col("total_orders"), F.col("customers_retained")),
@@ -164,8 +166,9 @@ def retention_kpis(retention: DataFrame, keys: Sequence[str] = (), keep_measures
 
 
 def reactivation_kpis(reactivation: DataFrame, keys: Sequence[str] = (), keep_measures: bool = False,
-                      config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
-    x = _lagged(with_national(reactivation, REACTIVATION_COLUMNS, keys, config), keys, ["reactivated_customers"])
+                      config: LifecycleConfig = DEFAULT_CONFIG, calendar_lag: bool = False) -> DataFrame:
+    x = _lagged(with_national(reactivation, REACTIVATION_COLUMNS, keys, config), keys, ["reactivated_customers"],
+                calendar_lag)
     lag = F.col("reactivated_customers_lag")
     x = x.withColumns({
         "orders_per_customer": rounded_ratio(F.col("orders"), F.col("reactivated_customers")),
