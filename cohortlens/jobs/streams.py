@@ -2,7 +2,9 @@
 
 Both jobs use ``trigger(availableNow=True)``: they process everything that has
 arrived since the last committed offset and stop, which is how a scheduled
-incremental job runs. Run continuously instead by starting the query from
+incremental job runs. The upsert log and the stream checkpoint live side by
+side under one folder, so the batch ids in the log always belong to the
+checkpoint that produced them. Run continuously instead by starting the query from
 :mod:`cohortlens.streaming` with a processing-time trigger.
 """
 
@@ -11,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.config import DEFAULT_CONFIG, LifecycleConfig
-from cohortlens.session import job_output, stream_checkpoint
+from cohortlens.session import job_output
 from cohortlens.sources.tables import read_table, table_path
 from cohortlens.streaming.activity_stream import current_activity, run_activity_stream
 from cohortlens.streaming.lead_stream import current_lead_counts, run_lead_stream
@@ -23,8 +25,8 @@ def streaming_customer_activity_job(spark: SparkSession, data_dir: str, orders_p
                                     config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
     """Customer-month activity kept current from the order stream."""
     src = orders_path or table_path(data_dir, "spot_orders")
-    log = log_path or job_output(spark, src, "activity_log")
-    ckpt = checkpoint_path or stream_checkpoint(spark, src, "activity")
+    base = job_output(spark, src, "activity_stream")
+    log, ckpt = log_path or f"{base}/log", checkpoint_path or f"{base}/_checkpoint"
     run_activity_stream(spark, src, log, ckpt, max_files_per_trigger).awaitTermination()
     return current_activity(spark, log, read_table(spark, data_dir, "customers", True), config)
 
@@ -35,8 +37,8 @@ def streaming_lead_counts_job(spark: SparkSession, data_dir: str, leads_path: st
                               config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
     """Monthly eligible-lead counts per region name and channel kept current from the lead stream."""
     src = leads_path or table_path(data_dir, "leads")
-    log = log_path or job_output(spark, src, "lead_count_log")
-    ckpt = checkpoint_path or stream_checkpoint(spark, src, "lead_counts")
+    base = job_output(spark, src, "lead_count_stream")
+    log, ckpt = log_path or f"{base}/log", checkpoint_path or f"{base}/_checkpoint"
     t = {n: read_table(spark, data_dir, n, True) for n in ("lead_details", "lead_phones", "lead_attributions")}
     run_lead_stream(spark, src, t["lead_details"], t["lead_phones"], t["lead_attributions"], log, ckpt,
                     max_files_per_trigger, config).awaitTermination()

@@ -57,16 +57,3 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir`` / ``setCheckpointDir``), if set."""
     d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     return d.rstrip("/") if d else None
-
-
-def stream_checkpoint(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Checkpoint folder of a streaming job, keyed like ``job_output``.
-
-    Lives under the cluster's checkpoint folder when one is configured, else
-    beside the job's output under ``output_root``.
-    """
-    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    root = checkpoint_root(spark)
-    if root:
-        return f"{root}/cohortlens-streams/{key}/{name}"
-    return job_output(spark, data_dir, f"_checkpoints/{name}")
