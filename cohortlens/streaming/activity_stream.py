@@ -61,7 +61,8 @@ def run_activity_stream(spark: SparkSession, orders_path: str, log_path: str, ch
 def current_activity(spark: SparkSession, log_path: str, customers: DataFrame,
                      config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
     """The activity table as of the last committed batch, with region and segment attached."""
-    act = latest_values(spark, log_path, ACTIVITY_KEYS, ACTIVITY_VALUES)
+    act = latest_values(spark, log_path, ACTIVITY_KEYS, ACTIVITY_VALUES,
+                        "customer_id BIGINT, month DATE, orders BIGINT, first_order_date DATE, last_order_date DATE")
     return attach_customer(act, customers, config).select(
         "customer_id", "month", F.col("orders").cast("long").alias("orders"), "first_order_date",
         "last_order_date", "geo_region_id", "segment",

@@ -46,7 +46,8 @@ def run_lead_stream(spark: SparkSession, leads_path: str, details: DataFrame, ph
 
 
 def current_lead_counts(spark: SparkSession, log_path: str, regions: DataFrame) -> DataFrame:
-    counts = latest_values(spark, log_path, LEAD_KEYS, ["leads"])
+    counts = latest_values(spark, log_path, LEAD_KEYS, ["leads"],
+                           "month DATE, region_name STRING, attribution STRING, leads BIGINT")
     return resolve_region_names(counts, regions).select(
         "month", "region_name", "geo_region_id", "attribution", F.col("leads").cast("long").alias("leads")
     )

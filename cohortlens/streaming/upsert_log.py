@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +32,19 @@ def batch_writer(path: str):
     return write
 
 
-def latest_values(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Current table: per key, the values written by the latest batch."""
-    log = spark.read.parquet(path)
+def latest_values(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str],
+                  empty_schema: str | None = None) -> DataFrame:
+    """Current table: per key, the values written by the latest batch.
+
+    Before the first batch has committed there is no log yet; with
+    ``empty_schema`` (DDL of keys and values) an empty table is returned then.
+    """
+    try:
+        log = spark.read.parquet(path)
+    except AnalysisException:
+        if empty_schema is None:
+            raise
+        return spark.createDataFrame([], empty_schema)
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch_id")).alias("v")
     )

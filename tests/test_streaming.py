@@ -67,3 +67,13 @@ def test_repeated_rows_split_across_files_count_once(spark, sf001, scratch_dir):
                                                   checkpoint_path=os.path.join(scratch_dir, "ckpt"),
                                                   max_files_per_trigger=1)
     _same(got, lifecycle.customer_month_activity_job(spark, sf001))
+
+
+def test_empty_landing_folder_gives_empty_tables(spark, sf001, scratch_dir):
+    landing = os.path.join(scratch_dir, "empty")
+    os.makedirs(landing)
+    got = streams.streaming_customer_activity_job(spark, sf001, orders_path=landing,
+                                                  log_path=os.path.join(scratch_dir, "log"),
+                                                  checkpoint_path=os.path.join(scratch_dir, "ckpt"))
+    assert got.count() == 0
+    assert got.columns == lifecycle.customer_month_activity_job(spark, sf001).columns
