@@ -1,0 +1 @@
+"""Column helpers: calendar arithmetic, labels and safe numeric expressions."""

@@ -1,0 +1 @@
+"""Declared schemas and reads of the input tables (Parquet, JDBC, parameterised SQL)."""

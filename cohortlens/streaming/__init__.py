@@ -1,0 +1 @@
+"""Structured Streaming versions of the activity table and the lead counts."""
