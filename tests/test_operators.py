@@ -119,3 +119,23 @@ def test_calendar_lag_skips_missing_months(spark):
     assert [r.c_lag for r in rows] == [None, 10, 20]
     rows = lag_metrics(df, ["geo_region_id"], "month", ["c"], calendar=True).orderBy("month").collect()
     assert [r.c_lag for r in rows] == [None, 10, None]
+
+
+def test_date_helpers_and_small_operators(spark):
+    from cohortlens.functions.dates import format_date, month_key, parse_dates, shift_month_start, tenure_periods
+    from cohortlens.functions.labels import frequency_bucket
+    from cohortlens.operators.relational import head_rows, next_load_date, semi_join_keys, sort_panel
+    df = spark.createDataFrame([("2022-01-31", 1), ("2021-12-15", 3), (None, 2)], "d string, n int")
+    df = parse_dates(df, ["d"])
+    out = df.select(month_key("d"), format_date(shift_month_start("d", -1)), frequency_bucket(F.col("n")),
+                    tenure_periods(F.lit(date(2022, 3, 2)), F.col("d"))).collect()
+    assert [tuple(r) for r in out] == [("202201", "2021-12-01", "light", 1), ("202112", "2021-11-01", "heavy", 2),
+                                       (None, None, "light", None)]
+    nxt = next_load_date(df, "d").first()[0]
+    assert nxt == date(2022, 2, 1)
+    assert next_load_date(df, "d", unit="month").first()[0] == date(2022, 2, 1)
+    assert [r.n for r in sort_panel(df, ["d"]).collect()] == [3, 1, 2]
+    assert [r.n for r in head_rows(df, ["n"], 2).collect()] == [1, 2]
+    assert [r.n for r in head_rows(df, ["n"], 1, tail=True).collect()] == [3]
+    keys = spark.createDataFrame([(1,), (1,), (3,)], "n int")
+    assert sorted(r.n for r in semi_join_keys(df, keys, "n").collect()) == [1, 3]
