@@ -91,6 +91,12 @@ def cohort_retention_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers_plans.cohort_retention_curve(_orders(spark, data_dir), read_table(spark, data_dir, "first_orders", True))
 
 
+def cohort_ltv_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare value of each acquisition cohort by age in months, with a running total per member."""
+    orders = read_table(spark, data_dir, "spot_orders", validate=True, required=ORDER_KEYS)
+    return customers_plans.cohort_ltv_curve(orders, read_table(spark, data_dir, "first_orders", True))
+
+
 def dormant_customer_roster_job(spark: SparkSession, data_dir: str, month=None,
                                 config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
     """Customers dormant at the start of ``month`` (default: the latest order month)."""

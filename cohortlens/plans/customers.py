@@ -4,6 +4,7 @@
 * ``customer_lifecycle_status`` - new / retained / reactivated / unmatched per active month.
 * ``active_customer_decomposition`` - the statuses rolled up per month and region.
 * ``cohort_retention_curve`` - cohort activity by age in months.
+* ``cohort_ltv_curve`` - cohort fare value by age in months, with a running total.
 * ``dormant_customer_roster`` - customers dormant at the start of a month.
 * ``customer_segments`` - the customer dimension as segmented metrics read it.
 * ``approx_active_customers`` - HyperLogLog distinct active customers per month and region.
@@ -15,14 +16,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_CONFIG, LifecycleConfig
 from cohortlens.functions.dates import month_gap, month_start
 from cohortlens.functions.labels import dormancy_band, segment_label
 from cohortlens.operators.activity import monthly_activity, with_neighbours
-from cohortlens.operators.relational import small_dimension
+from cohortlens.operators.relational import one_row_per_key, small_dimension
 
 
 def reactivation_flags(orders: DataFrame, config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -189,3 +190,31 @@ def next_load_dates(orders: DataFrame, leads: DataFrame) -> DataFrame:
     return one(orders, "spot_orders", F.col("order_date")).unionByName(
         one(leads, "leads", F.to_date(F.col("sf_created_at")))
     )
+
+
+def cohort_ltv_curve(orders: DataFrame, first_orders: DataFrame) -> DataFrame:
+    """Fare value of each acquisition cohort by age in months, and its running total.
+
+    Cohorts as in ``cohort_retention_curve``. ``fare`` sums the fares (NULL fares
+    skipped, 0 if all NULL) of the cohort's distinct orders placed at that age;
+    ``cumulative_fare`` adds up the ages so far, and ``cumulative_fare_per_member``
+    divides it by the cohort size. The running total is a window over one
+    cohort's ages, bounded by the months of history.
+    """
+    fo = first_orders.where(F.col("geo_region_id").isNotNull()).select(
+        "customer_id", "geo_region_id", month_start("first_order_date").alias("cohort_month")
+    )
+    sizes = fo.groupBy("cohort_month", "geo_region_id").agg(F.count(F.lit(1)).alias("cohort_size"))
+    o = one_row_per_key(orders.select("order_id", "customer_id", "order_date", "travel_fare"), ["order_id"])
+    x = o.join(fo, "customer_id").withColumn("age", month_gap(F.col("order_date"), F.col("cohort_month")).cast("int"))
+    per_age = x.where(F.col("age") >= 0).groupBy("cohort_month", "geo_region_id", "age").agg(
+        F.coalesce(F.sum("travel_fare"), F.lit(0.0)).alias("fare")
+    )
+    w = Window.partitionBy("cohort_month", "geo_region_id").orderBy("age").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (
+        per_age.withColumn("cumulative_fare", F.sum("fare").over(w))
+        .join(sizes, ["cohort_month", "geo_region_id"])
+        .select("cohort_month", "geo_region_id", "age", "cohort_size", "fare", "cumulative_fare",
+                (F.col("cumulative_fare") / F.col("cohort_size")).alias("cumulative_fare_per_member"))
+    )

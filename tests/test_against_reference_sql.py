@@ -15,6 +15,7 @@ CASES = {
     "customer_lifecycle_status": lifecycle.customer_lifecycle_status_job,
     "active_customer_decomposition": lifecycle.active_customer_decomposition_job,
     "cohort_retention_curve": lifecycle.cohort_retention_curve_job,
+    "cohort_ltv_curve": lifecycle.cohort_ltv_curve_job,
     "dormant_customer_roster": lifecycle.dormant_customer_roster_job,
     "customer_segments": lifecycle.customer_segments_job,
     "reporting_calendar": lifecycle.reporting_calendar_job,
