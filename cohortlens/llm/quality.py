@@ -37,11 +37,10 @@ def words_of(text: Column) -> Column:
 def _window_hashes(words: Column) -> Column:
     """A hash for each run of eight words, built from those of two and four."""
 
-    def doubled(hashes: Column, width: int) -> Column:
-        return _let(hashes, lambda h: F.zip_with(h, F.slice(h, width + 1, F.size(h)), lambda a, b: F.xxhash64(a, b)))
+    def doubled(parts: Column, width: int) -> Column:
+        return _let(parts, lambda p: F.zip_with(p, F.slice(p, width + 1, F.size(p)), lambda a, b: F.xxhash64(a, b)))
 
-    single = F.transform(words, lambda w: F.xxhash64(w))
-    return F.slice(doubled(doubled(doubled(single, 1), 2), 4), 1, F.size(words) - (WINDOW - 1))
+    return F.slice(doubled(doubled(doubled(words, 1), 2), 4), 1, F.size(words) - (WINDOW - 1))
 
 
 def _words_in_repeats(hashes: Column) -> Column:
@@ -98,7 +97,7 @@ def prose_rules(text: Column, measures: Column) -> list[Rule]:
         Rule("repeated lines", 2 * measures["n_dup_lines"] > measures["n_lines"]),
         Rule("word length", (measures["word_chars"] < 3 * words) | (measures["word_chars"] > 12 * words)),
         Rule("capitals", 100 * F.regexp_count(text, F.lit(r"\p{Lu}")) > 40 * measures["word_chars"]),
-        Rule("no letters", 100 * F.regexp_count(text, F.lit(r"\p{L}[^ \t-\r]*")) < 60 * words),
+        Rule("digits", 100 * F.regexp_count(text, F.lit("[0-9]")) > 50 * measures["word_chars"]),
     ]
 
 
