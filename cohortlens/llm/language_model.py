@@ -67,14 +67,17 @@ class Vocabulary(NamedTuple):
 
 
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
-    """Pick the words of highest counts, ``KNOWN_WORDS`` at most; words of equal count go in together or not at all."""
+    """Pick the words of highest counts, ``KNOWN_WORDS`` at most, words of equal count together.
+
+    Words counted once stay out: they show the model where unseen words turn up.
+    """
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     ladder = counts.groupBy("n").agg(F.count("*").alias("words"))
     ladder = ladder.withColumn("upto", F.sum("words").over(Window.orderBy(F.desc("n"))))
     least = ladder.where(F.col("upto") <= KNOWN_WORDS).agg(F.min("n")).first()[0]
-    rows = counts.where(F.col("n") >= F.lit(least)).toPandas()
+    rows = counts.where(F.col("n") >= max(2, least or tokens + 1)).toPandas()
     words, n = rows["word"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)
-    ends = int(n[words == END_WORD].sum())
+    ends = counts.where(F.col("word") == int(np.uint64(END_WORD).astype(np.int64))).agg(F.sum("n")).first()[0] or 0
     order = np.lexsort((words, -n))
     order = order[words[order] != np.uint64(END_WORD)]
     words = np.concatenate([np.asarray([END_WORD], np.uint64), words[order]])

@@ -15,7 +15,7 @@ CLASSES, WORDS = 16, 32
 RARE = 5
 END = 0
 CODES = CLASSES * WORDS + RARE
-STEPS, LANES = 16, 512
+STEPS, LANES = 16, 256
 RATE = 0.01
 SHAPES = {
     "inputs": (CODES, 3 * HIDDEN), "state": (HIDDEN, 3 * HIDDEN),
