@@ -68,14 +68,16 @@ def timetable(parts: DataFrame) -> DataFrame:
 
 
 def mix_sources(df: DataFrame, source: str = "source", weights: dict[str, int] | None = None,
-                smoothing: float = 0.7, resolution: int = 1000, block_rows: int = 1) -> DataFrame:
+                smoothing: float = 0.7, resolution: int = 1000, block_rows: int = 1,
+                length: str | None = None) -> DataFrame:
     """Interleave the rows of all sources so that each source has its target share.
 
     Rows are taken in blocks of ``block_rows``. The mix is as long as it must be
     for every row to occur: sources that are scarce against their weight come round
     again, and ``epoch`` counts their passes from 0. ``position`` is the place in
     the mix, without gaps. At any block of the mix, each source is less than one
-    block away from its share.
+    block away from its share. With ``length``, a column of that name holds the
+    number of places in the mix.
 
     Null is a source of its own. Repeated rows are separate rows. An empty table
     gives an empty mix. Columns named ``position`` or ``epoch`` are replaced.
@@ -111,7 +113,8 @@ def mix_sources(df: DataFrame, source: str = "source", weights: dict[str, int] |
             "position": (block_position(block) * block_rows + F.col("_place") % block_rows).cast("long"),
             "epoch": F.floor(F.col("_place") / F.col("_n")).cast("int"),
         })
-        .select(*[c for c in rows.columns if c != "row_id"], "position", "epoch")
+        .select(*[c for c in rows.columns if c != "row_id"], "position", "epoch",
+                *([((F.col("_end") + 1) * block_rows).alias(length)] if length else []))
     )
 
 
@@ -123,4 +126,7 @@ def source_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pipeline stage: the documents in mixed order, repeated where their source needs it."""
-    return mix_sources(docs).repartitionByRange("position").sortWithinPartitions("position").select(*docs.columns)
+    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    file = F.floor(F.col("position") * files / F.col("_length")).cast("int")
+    mixed = mix_sources(docs, length="_length").repartitionById(files, file)
+    return mixed.sortWithinPartitions("position").select(*docs.columns)

@@ -42,7 +42,8 @@ def with_rank(rows: DataFrame, group: Column, rank: str) -> DataFrame:
     large it is.
     """
     run = F.shiftright(F.col(ROW_ID), 33)
-    rows = rows.withColumns({"_group": group, "_run": run})
+    # In a struct, null is a key like any other, and the join finds the rows where the window has left them.
+    rows = rows.withColumns({"_group": F.struct(group.alias("key")), "_run": run})
     runs = rows.groupBy("_group", "_run").agg(F.count("*").alias("_n"))
     before = Window.partitionBy("_group").orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.select(F.col("_group").alias("_g"), F.col("_run").alias("_r"),
@@ -50,7 +51,7 @@ def with_rank(rows: DataFrame, group: Column, rank: str) -> DataFrame:
     own = Window.partitionBy("_group", "_run").orderBy(ROW_ID)
     return (
         rows.withColumn(rank, F.row_number().over(own) - 1)
-        .join(runs, F.col("_group").eqNullSafe(F.col("_g")) & (F.col("_run") == F.col("_r")))
+        .join(runs, (F.col("_group") == F.col("_g")) & (F.col("_run") == F.col("_r")))
         .withColumn(rank, F.col(rank) + F.col("_start"))
         .drop("_group", "_run", "_g", "_r", "_start")
     )
