@@ -33,10 +33,16 @@ class LifecycleConfig:
         default_factory=lambda: {8: date(2020, 9, 1)}
     )
 
-    # Regions trimmed from the report's acquisition section before launch: region id -> first month.
+    # Regions trimmed from the report before launch: region id -> first month.
     report_launch_months: dict[int, date] = field(
         default_factory=lambda: {7: date(2021, 6, 1), 11: date(2021, 6, 1)}
     )
+    # Further regions that the business and personal reports trim.
+    segment_launch_months: dict[int, date] = field(
+        default_factory=lambda: {
+            12: date(2021, 8, 1), 13: date(2021, 9, 1), 14: date(2021, 10, 1), 15: date(2021, 12, 1),
+        }
+    )
 
     # Lead eligibility: CRM lead type, object type and the lead source that is excluded.
     spot_lead_type: str = "Sf::Lead::Spot"

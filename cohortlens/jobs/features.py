@@ -6,9 +6,9 @@ the whole order history. Pass a date to take an earlier snapshot.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +17,9 @@ from cohortlens.plans import features as fp
 from cohortlens.session import job_output
 from cohortlens.sources.tables import read_table
 
+#: Months of a snapshot series that are computed at the same time.
+SNAPSHOTS_AT_ONCE = 6
+
 
 def _orders(spark, data_dir):
     return read_table(spark, data_dir, "spot_orders", validate=True)
@@ -159,42 +162,35 @@ def feature_snapshot_series_job(spark: SparkSession, data_dir: str, first_month:
                                 config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
     """Backfill one feature snapshot per month of a range, each written as its own partition.
 
-    The default range is the three latest snapshot months, ending with the month
-    after the latest order; each snapshot reads the whole history before it.
-    Months already present in the output are not recomputed, so a stopped
-    backfill resumes where it ended.
+    The default range runs from the month after the first order to the month after
+    the latest. Every snapshot is computed anew, so late orders reach it; a stopped
+    backfill is completed by running it for the remaining months. Some snapshots
+    run at a time, over one shared copy of the orders.
     """
-    orders = _orders(spark, data_dir)
-    if last_month is None:
-        last_month = default_snapshot_month(orders)
+    orders = _orders(spark, data_dir).persist()
+    last_month = last_month or default_snapshot_month(orders)
     if first_month is None:
-        first_month = _add_months(last_month, -2)
-    months = []
-    m = first_month
-    while m <= last_month:
-        months.append(m)
-        m = _add_months(m, 1)
+        first = orders.agg(F.min("order_date")).first()[0]
+        first_month = _add_months(first, 1) if first else last_month
+    months = [first_month]
+    while months[-1] < last_month:
+        months.append(_add_months(months[-1], 1))
     path = output_path or job_output(spark, data_dir, "feature_snapshots")
-    done = _written_months(spark, path)
     fo, ledger, subs, sessions = _lookups(spark, data_dir)
-    for m in months:
-        if m in done:
-            continue
+
+    def write(m: date) -> None:
         fp.customer_features(orders, fo, ledger, subs, sessions, m, config).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("month_start_date").parquet(path)
-    lo_c, hi_c = F.lit(str(months[0])).cast("date"), F.lit(str(months[-1])).cast("date")
-    return spark.read.parquet(path).where(F.col("month_start_date").between(lo_c, hi_c))
+
+    try:
+        with ThreadPoolExecutor(SNAPSHOTS_AT_ONCE) as pool:
+            list(pool.map(write, months))
+    finally:
+        orders.unpersist()
+    lo, hi = (F.lit(str(m)).cast("date") for m in (months[0], months[-1]))
+    return spark.read.parquet(path).where(F.col("month_start_date").between(lo, hi))
 
 
 def _add_months(d: date, n: int) -> date:
     y, mo = divmod(d.year * 12 + d.month - 1 + n, 12)
     return date(y, mo + 1, 1)
-
-
-def _written_months(spark: SparkSession, path: str) -> set[date]:
-    """Snapshot months already committed under ``path`` (read from partition values only)."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:  # nothing written yet
-        return set()
-    return {r[0] for r in df.select("month_start_date").distinct().collect()}

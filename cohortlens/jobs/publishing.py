@@ -7,6 +7,7 @@ reads), so the rows of a month never depend on which run produced them.
 from __future__ import annotations
 
 from datetime import date, datetime, timezone
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -73,7 +74,7 @@ def monthly_metric_run_job(spark: SparkSession, data_dir: str, run_date: date |
     long = _long(segmented_families(spark, data_dir, config))
     pub.publish_month(long, root, month)
     m = F.lit(month).cast("date")
-    frames = [spark.read.parquet(f"{root}/{fam}").where(F.col("month") == m) for fam in long]
+    frames = [pub.published_rows(spark, f"{root}/{fam}").where(F.col("month") == m) for fam in long]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -87,8 +88,9 @@ def metric_backfill_job(spark: SparkSession, data_dir: str, first_month: date |
 
     Months are committed in chunks of ``months_per_commit``, each chunk one
     partitioned overwrite of ``segment/family/month`` partitions followed by an
-    entry in a ``_done`` table; a rerun skips months already recorded there, so a
-    stopped backfill resumes without redoing finished months.
+    entry in the table ``_runs``. A run that was stopped is resumed by the next
+    one for the same range, without redoing finished months. After a complete run,
+    the next one publishes every month anew, from the orders as they are then.
     """
     orders = _t(spark, data_dir, "spot_orders")
     if first_month is None or last_month is None:
@@ -96,41 +98,50 @@ def metric_backfill_job(spark: SparkSession, data_dir: str, first_month: date |
         first_month = first_month or date(b.lo.year, b.lo.month, 1)
         last_month = last_month or date(b.hi.year, b.hi.month, 1)
     path = output_path or job_output(spark, data_dir, "backfill")
-    done_path = f"{path}/_done"
-    try:
-        done = {r[0] for r in spark.read.parquet(done_path).select("month").distinct().collect()}
-    except AnalysisException:  # nothing written yet
-        done = set()
+    run, done = _open_run(spark, f"{path}/_runs", first_month, last_month)
     months = []
     m = first_month
     while m <= last_month:
         if m not in done:
             months.append(m)
         m = _add_months(m, 1)
-    if months:
-        long = _long(segmented_families(spark, data_dir, config))
-        union = long["acquisition"]
-        for fam in ("retention", "reactivation", "leads"):
-            union = union.unionByName(long[fam])
-        for i in range(0, len(months), months_per_commit):
-            chunk = months[i:i + months_per_commit]
-            part = union.where(F.col("month").isin(*[F.lit(c).cast("date") for c in chunk]))
-            pub.publish_partitions(part, path, ["segment", "family", "month"])
-            spark.createDataFrame([(c,) for c in chunk], "month date").write.mode("append").parquet(done_path)
+    long = _long(segmented_families(spark, data_dir, config)) if months else {}
+    for i in range(0, len(months), months_per_commit):
+        chunk = months[i:i + months_per_commit]
+        wanted = F.col("month").isin(*[F.lit(c).cast("date") for c in chunk])
+        part = reduce(DataFrame.unionByName, [df.where(wanted) for df in long.values()])
+        pub.publish_partitions(pub.with_empty_partitions(part, list(long), chunk), path, ["segment", "family", "month"])
+        spark.createDataFrame([(run, first_month, last_month, c) for c in chunk], RUN_COLUMNS).write.mode(
+            "append").parquet(f"{path}/_runs")
     lo, hi = F.lit(first_month).cast("date"), F.lit(last_month).cast("date")
-    return spark.read.parquet(path).where(F.col("month").between(lo, hi)).select(*pub.LONG_COLUMNS)
+    return pub.published_rows(spark, path).where(F.col("month").between(lo, hi))
+
+
+RUN_COLUMNS = "run long, first_month date, last_month date, month date"
+
+
+def _open_run(spark: SparkSession, path: str, first_month: date, last_month: date) -> tuple[int, set[date]]:
+    """The number of the run to go on with, and the months it has finished; a new run has none."""
+    try:
+        rows = spark.read.schema(RUN_COLUMNS).parquet(path).collect()
+    except AnalysisException:  # nothing written yet
+        return 1, set()
+    latest = max(r.run for r in rows)
+    own = {r.month for r in rows if (r.run, r.first_month, r.last_month) == (latest, first_month, last_month)}
+    return (latest, own) if own and last_month not in own else (latest + 1, set())
 
 
 def metrics_csv_export_job(spark: SparkSession, data_dir: str, month: date | None = None,
                            output_path: str | None = None, config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Write one month of retention metrics as a single CSV file with a header; return those rows."""
+    """Write one month of retention metrics as a single CSV file with a header; return its rows."""
     orders = _t(spark, data_dir, "spot_orders")
     month = month or latest_month(orders)
     rows = retention_metrics(orders, _t(spark, data_dir, "customers"), config=config).where(
         F.col("month") == F.lit(month).cast("date")
     )
-    pub.export_csv(rows, output_path or job_output(spark, data_dir, f"retention_csv/{month.isoformat()}"))
-    return rows
+    path = output_path or job_output(spark, data_dir, f"retention_csv/{month.isoformat()}")
+    pub.export_csv(rows, path)
+    return spark.read.schema(rows.schema).option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
 
 
 def stamped_metric_append_job(spark: SparkSession, data_dir: str, month: date | None = None,
@@ -145,4 +156,5 @@ def stamped_metric_append_job(spark: SparkSession, data_dir: str, month: date |
     ).select("month", "geo_region_id", "customers", "orders", "customers_m_1", "customers_m_2")
     path = output_path or job_output(spark, data_dir, "acquisition_history")
     pub.stamped_append(rows, path, stamp)
-    return spark.read.parquet(path).where(F.col("created_at") == F.lit(stamp).cast("timestamp"))
+    return spark.read.parquet(path).where(
+        (F.col("created_at") == F.lit(stamp).cast("timestamp")) & (F.col("month") == F.lit(month).cast("date")))

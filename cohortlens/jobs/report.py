@@ -97,9 +97,9 @@ def demand_report_job(spark: SparkSession, data_dir: str, config: LifecycleConfi
     leads = lead_plans.leads_by_segment(lead_facts(spark, data_dir, config=config), regions)
     totals = lead_plans.lead_totals(leads, config, keys)
     acq_k = rp.launch_trim(rp.acquisition_kpis(rp.acquisition_funnel(acq, totals, keys, config), keys, True), config)
-    ret_k = rp.retention_kpis(ret, keys, True, config)
-    react_k = rp.reactivation_kpis(react, keys, True, config)
-    grand = rp.grand_totals(acq, ret, react, keys, config)
+    ret_k = rp.launch_trim(rp.retention_kpis(ret, keys, True, config), config)
+    react_k = rp.launch_trim(rp.reactivation_kpis(react, keys, True, config), config)
+    grand = rp.launch_trim(rp.grand_totals(acq, ret, react, keys, config), config)
     regions_list = rp.report_regions(react.where(F.col("segment") == "all"), regions, config)
     return rp.demand_report(spark, acq_k, ret_k, react_k, grand, regions_list, keys)
 

@@ -7,7 +7,7 @@ steps instead:
 
 1. ``(group, value) -> count`` - map-side combined; a group shrinks to its
    distinct values. Groups with few distinct values (``direct_limit``) are
-   finished right here with ``percentile`` over those pairs.
+   ranked right here.
 2. Approximate bucket boundaries per group (``percentile_approx`` over the
    distinct values - a mergeable sketch) split each group's distinct values into
    ``buckets`` ranges; counts per (group, bucket) and a running sum over the
@@ -30,14 +30,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Percentiles are taken in steps of this part of the whole.
+PARTS = 10_000
+
+
 def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str | Column, ps: Sequence[float],
                       weight_col: str | None = None, buckets: int = 64, accuracy: int = 10_000,
                       direct_limit: int = 10_000) -> DataFrame:
     """``group_cols + [n_values, cuts]``: exact percentiles ``ps`` of the non-NULL values per group.
 
     ``weight_col`` gives a row multiplicity (e.g. rows already counted per value).
-    Groups with at most ``direct_limit`` distinct values use ``percentile`` over
-    (value, count) pairs directly; larger groups take the bucketed path. Groups
+    Groups with at most ``direct_limit`` distinct values are ranked in one window;
+    larger groups take the bucketed path, with the same ranks and interpolation. Groups
     without a non-NULL value produce no row.
     """
     g = list(group_cols)
@@ -51,10 +55,22 @@ def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str |
     sizes = counts.groupBy(*g).agg(F.sum("n").alias("n_values"), F.count(F.lit(1)).alias("distinct_values"))
     tagged = counts.join(sizes, g)
 
-    # Ordinary groups: one bounded buffer of at most ``direct_limit`` distinct values.
-    small = tagged.where(F.col("distinct_values") <= direct_limit).groupBy(*g).agg(
-        F.first("n_values").alias("n_values"),
-        F.percentile("v", [float(p) for p in ps], F.col("n")).alias("cuts"),
+    # Ordinary groups: a window over at most ``direct_limit`` distinct values.
+    # Wanted 0-based ranks: for each percentile, the floor and ceiling of its position,
+    # from whole numbers, as 90 * 0.7 is less than 63.
+    parts = [round(p * PARTS) for p in ps]
+    targets = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("pi"), F.lit(side).alias("side"),
+                 F.expr(f"((n_values - 1) * {part} + {0 if side == 'lo' else PARTS - 1}) div {PARTS}").alias("rank"))
+        for i, part in enumerate(parts) for side in ("lo", "hi")
+    ]))
+    w_own = Window.partitionBy(*g).orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    small = (
+        tagged.where(F.col("distinct_values") <= direct_limit)
+        .withColumn("run", F.sum("n").over(w_own))
+        .select(*g, "n_values", "v", "n", "run", targets.alias("t"))
+        .where((F.col("t.rank") >= F.col("run") - F.col("n")) & (F.col("t.rank") < F.col("run")))
+        .select(*g, "n_values", F.col("t.pi").alias("pi"), F.col("t.side").alias("side"), "v")
     )
 
     # Large groups: locate the wanted ranks through approximate buckets first.
@@ -71,12 +87,6 @@ def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str |
     w_cum = Window.partitionBy(*g).orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     per_bucket = per_bucket.withColumn("cum", F.sum("bn").over(w_cum)).withColumn("before", F.col("cum") - F.col("bn"))
 
-    # Wanted 0-based ranks: for each percentile, the floor and ceiling of its position.
-    targets = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("pi"), F.lit(side).alias("side"),
-                 (F.floor if side == "lo" else F.ceil)((F.col("n_values") - 1) * F.lit(float(p))).cast("long").alias("rank"))
-        for i, p in enumerate(ps) for side in ("lo", "hi")
-    ]))
     wanted = (
         per_bucket.select(*g, "bucket", "before", "cum", "n_values", targets.alias("t"))
         .where((F.col("t.rank") >= F.col("before")) & (F.col("t.rank") < F.col("cum")))
@@ -90,18 +100,18 @@ def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str |
         .where((F.col("offset") >= F.col("run") - F.col("n")) & (F.col("offset") < F.col("run")))
         .select(*g, "n_values", "pi", "side", "v")
     )
-    per_p = hit.groupBy(*g, "pi").agg(
+    per_p = small.unionByName(hit).groupBy(*g, "pi").agg(
         F.first("n_values").alias("n_values"),
         F.max(F.when(F.col("side") == "lo", F.col("v"))).alias("lo_v"),
         F.max(F.when(F.col("side") == "hi", F.col("v"))).alias("hi_v"),
     )
-    pos = (F.col("n_values") - 1) * F.element_at(F.array(*[F.lit(float(p)) for p in ps]), F.col("pi") + 1)
-    per_p = per_p.withColumn("x", F.col("lo_v") + (pos - F.floor(pos)) * (F.col("hi_v") - F.col("lo_v")))
-    large = per_p.groupBy(*g).agg(
+    part = F.element_at(F.array(*[F.lit(x) for x in parts]), F.col("pi") + 1)
+    fraction = ((F.col("n_values") - 1) * part % PARTS) / F.lit(float(PARTS))
+    per_p = per_p.withColumn("x", F.col("lo_v") + fraction * (F.col("hi_v") - F.col("lo_v")))
+    return per_p.groupBy(*g).agg(
         F.first("n_values").alias("n_values"),
         F.transform(F.array_sort(F.collect_list(F.struct("pi", "x"))), lambda s: s["x"]).alias("cuts"),
     )
-    return small.unionByName(large)
 
 
 def exact_median(df: DataFrame, group_cols: Sequence[str], value_col: str, weight_col: str | None = None,

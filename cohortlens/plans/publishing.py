@@ -23,6 +23,7 @@ FAMILY_MEASURES = {
     "reactivation": REACTIVATION_COLUMNS,
 }
 
+SEGMENTS = ("all", "business", "personal", "others")
 LONG_COLUMNS = ["segment", "family", "month", "geo_region_id", "measure", "value"]
 
 
@@ -68,11 +69,34 @@ def publish_partitions(df: DataFrame, path: str, partition_cols: Sequence[str])
     )
 
 
+def with_empty_partitions(df: DataFrame, families: Sequence[str], months: Sequence[date]) -> DataFrame:
+    """Add a row without measure for each segment, family and month that has no rows.
+
+    Publishing then replaces every partition of these months, also those whose
+    rows have all gone; ``published_rows`` leaves the added rows out.
+    """
+    spark = df.sparkSession
+    every = spark.range(1).select(
+        F.explode(F.array(*map(F.lit, SEGMENTS))).alias("segment"),
+        F.array(*map(F.lit, families)).alias("family"),
+        F.array(*[F.lit(m).cast("date") for m in months]).alias("month"),
+    ).withColumn("family", F.explode("family")).withColumn("month", F.explode("month"))
+    keys = ["segment", "family", "month"]
+    missing = every.join(df.select(*keys).distinct(), keys, "left_anti")
+    return df.unionByName(missing, allowMissingColumns=True)
+
+
+def published_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Published metrics in long form."""
+    return spark.read.parquet(path).where(F.col("measure").isNotNull()).select(*LONG_COLUMNS)
+
+
 def publish_month(families: dict[str, DataFrame], history_root: str, month: date) -> None:
     """Write month ``month`` of each family to ``<history_root>/<family>`` partitioned by segment and month."""
     m = F.lit(month).cast("date")
     for family, df in families.items():
-        publish_partitions(df.where(F.col("month") == m), f"{history_root}/{family}", ["segment", "month"])
+        rows = with_empty_partitions(df.where(F.col("month") == m), [family], [month])
+        publish_partitions(rows, f"{history_root}/{family}", ["segment", "month"])
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
@@ -111,11 +135,11 @@ def stamped_append_tables(tables: dict[str, DataFrame], root: str, stamp: dateti
 def export_csv(df: DataFrame, path: str) -> None:
     """Write one CSV file with a header, ISO dates and NULL as an empty field.
 
-    Meant for a report-sized frame (one month of metrics): it is coalesced to a
+    Meant for a report-sized frame (one month of metrics): it is moved to a
     single task so that one file comes out.
     """
     (
-        df.coalesce(1)
+        df.repartition(1)
         .write.mode("overwrite")
         .option("header", True)
         .option("dateFormat", "yyyy-MM-dd")

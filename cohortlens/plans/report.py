@@ -183,11 +183,19 @@ def reactivation_kpis(reactivation: DataFrame, keys: Sequence[str] = (), keep_me
 
 
 def launch_trim(df: DataFrame, config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Drop rows of late-launch regions dated before their launch month (after lags are computed)."""
-    cond = F.lit(True)
+    """Drop rows of late-launch regions dated before their launch month (after lags are computed).
+
+    Rows of the business and personal segments are also trimmed for the regions
+    that only those reports trim.
+    """
+    early = F.lit(False)
     for region, first in config.report_launch_months.items():
-        cond = cond & ~((F.col("geo_region_id") == region) & (F.col("month") < lit_date(first)))
-    return df.where(cond)
+        early = early | ((F.col("geo_region_id") == region) & (F.col("month") < lit_date(first)))
+    if "segment" in df.columns:
+        own = F.col("segment").isin("business", "personal")
+        for region, first in config.segment_launch_months.items():
+            early = early | (own & (F.col("geo_region_id") == region) & (F.col("month") < lit_date(first)))
+    return df.where(~F.coalesce(early, F.lit(False)))
 
 
 def grand_totals(acquisition: DataFrame, retention: DataFrame, reactivation: DataFrame,

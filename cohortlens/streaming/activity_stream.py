@@ -30,12 +30,15 @@ def order_stream(spark: SparkSession, orders_path: str, max_files_per_trigger: i
     return table_stream(spark, "spot_orders", orders_path, max_files_per_trigger)
 
 
-def activity_updates(orders: DataFrame, dedup_delay: str = "1 hour") -> DataFrame:
-    """Streaming (customer, month) aggregate over de-duplicated orders."""
+def activity_updates(orders: DataFrame) -> DataFrame:
+    """Streaming (customer, month) aggregate over de-duplicated orders.
+
+    There is no watermark: an order counts whenever it arrives. The state holds an
+    entry for each order id and customer-month, so run long streams with Spark's
+    RocksDB state store, which keeps it on disk.
+    """
     return (
-        orders.withColumn("load_time", F.col("loaded_at").cast("timestamp"))
-        .withWatermark("load_time", dedup_delay)
-        .dropDuplicatesWithinWatermark(["order_id"])
+        orders.dropDuplicates(["order_id"])
         .groupBy("customer_id", month_start("order_date").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("orders"),

@@ -29,3 +29,10 @@ def test_weighted_median(spark):
     for limit in (0, 100):
         got = {r.g: r.median for r in exact_median(df, ["g"], "v", weight_col="w", direct_limit=limit).collect()}
         assert got == {1: 1.5, 2: 5.0}
+
+
+def test_ranks_are_whole_numbers(spark):
+    """Rank 63 of 91 values is exact, though 90 * 0.7 is less than 63 in binary fractions."""
+    df = spark.createDataFrame([(1, 0.59 + i) for i in range(91)], "g int, v double")
+    for limit in (0, 10_000):
+        assert exact_percentiles(df, ["g"], "v", [0.7], direct_limit=limit).first().cuts == [63.59]

@@ -8,6 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from cohortlens.jobs import ingest, lifecycle, publishing
+from cohortlens.plans import publishing as pub
 from cohortlens.plans.publishing import history_dedup_read
 
 
@@ -35,12 +36,34 @@ def test_backfill_equals_single_months_and_resumes(spark, sf001, scratch_dir):
     single = publishing.monthly_metric_run_job(spark, sf001, run_date=date(2022, 7, 1),
                                                history_root=os.path.join(scratch_dir, "h"))
     _same(full.where(F.col("month") == F.lit("2022-06-01").cast("date")), single)
-    # A rerun finds every month done and rewrites nothing.
-    before = sorted(glob.glob(os.path.join(path, "segment=*", "family=*", "month=*", "*.parquet")))
+    # A run that stopped after two of the three months is completed without redoing them.
+    runs = os.path.join(path, "_runs")
+    stopped = spark.createDataFrame([(9, date(2022, 5, 1), date(2022, 7, 1), date(2022, m, 1)) for m in (5, 6)],
+                                    publishing.RUN_COLUMNS)
+    stopped.write.mode("append").parquet(runs)
+
+    def files(month):
+        return sorted(glob.glob(os.path.join(path, "segment=*", "family=*", f"month=2022-{month}-01", "*.parquet")))
+
+    before = {m: files(m) for m in ("05", "06", "07")}
     again = publishing.metric_backfill_job(spark, sf001, date(2022, 5, 1), date(2022, 7, 1), output_path=path)
-    after = sorted(glob.glob(os.path.join(path, "segment=*", "family=*", "month=*", "*.parquet")))
-    assert before == after
-    _same(full, again)
+    assert [files(m) == before[m] for m in before] == [True, True, False]
+    _same(single, again.where(F.col("month") == F.lit("2022-06-01").cast("date")))
+
+
+def test_months_are_replaced_even_where_no_rows_are_left(spark, scratch_dir):
+    path, may = os.path.join(scratch_dir, "h"), date(2022, 5, 1)
+    row = "segment string, family string, month date, geo_region_id int, measure string, value long"
+
+    def publish(rows):
+        df = pub.with_empty_partitions(spark.createDataFrame(rows, row), ["leads"], [may])
+        pub.publish_partitions(df, path, ["segment", "family", "month"])
+        return sorted(tuple(r) for r in pub.published_rows(spark, path).collect())
+
+    business, personal = ("business", "leads", may, 1, "paid", 3), ("personal", "leads", may, 1, "paid", 2)
+    assert publish([business, personal]) == [business, personal]
+    assert publish([personal]) == [personal]
+    assert publish([]) == []
 
 
 def test_stamped_append_keeps_earlier_loads(spark, sf001, scratch_dir):
@@ -49,6 +72,8 @@ def test_stamped_append_keeps_earlier_loads(spark, sf001, scratch_dir):
     b = publishing.stamped_metric_append_job(spark, sf001, date(2022, 7, 1), datetime(2022, 9, 5, 1), path)
     assert a.select("created_at").distinct().count() == 1
     assert spark.read.parquet(path).count() == a.count() + b.count()
+    june = publishing.stamped_metric_append_job(spark, sf001, date(2022, 6, 1), datetime(2022, 9, 5, 1), path)
+    assert [r[0] for r in june.select("month").distinct().collect()] == [date(2022, 6, 1)]
 
 
 def test_csv_export_has_header_and_empty_nulls(spark, sf001, scratch_dir):
