@@ -86,7 +86,7 @@ def _hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if len(rows):
             unit, usable = unit_vectors(rows["embedding"])
             found = rows[usable]
-            yield pd.DataFrame({"row_id": found["row_id"], "label": found["label"],
+            yield pd.DataFrame({"row_id": found["row_id"], "label": found["label"], "copies": found["copies"],
                                 "buckets": [np.unique(b) for b in buckets(unit[usable])] if len(found) else []})
 
 
@@ -97,7 +97,7 @@ def _first_shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _linker(cosine: float):
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """For each row of a part, its links counted here and the smallest row they reach."""
+        """For each row of a part, its links counted here, copies included, and the smallest row they reach."""
         for rows in whole_parts(batches):
             unit, _ = unit_vectors(rows["embedding"])
             lists = rows["buckets"].to_numpy()
@@ -105,7 +105,7 @@ def _linker(cosine: float):
             for i, own in enumerate(lists):
                 wide[i, :len(own)] = own
             wide[wide < 0] = -1 - np.nonzero(wide < 0)[0]  # filled places match no other row
-            here = rows["bucket"].to_numpy()
+            here, copies = rows["bucket"].to_numpy(), rows["copies"].to_numpy()
             root, count = np.arange(len(rows)), np.zeros(len(rows), np.int64)
             for i, j in pairs_in_parts(rows["part"].to_numpy(), rows["side"].to_numpy()):
                 near = np.einsum("ij,ij->i", unit[i], unit[j]) >= cosine
@@ -115,7 +115,9 @@ def _linker(cosine: float):
                 for at in range(0, len(i), 20_000):
                     a, b = i[at:at + 20_000], j[at:at + 20_000]
                     first = wide[a, _first_shared(wide[a], wide[b])] == here[a]
-                    count += np.bincount(a[first], minlength=len(rows)) + np.bincount(b[first], minlength=len(rows))
+                    a, b = a[first], b[first]
+                    np.add.at(count, a, copies[b])
+                    np.add.at(count, b, copies[a])
             linked = (count > 0) | (root != np.arange(len(rows)))
             ids = rows["row_id"].to_numpy()
             yield pd.DataFrame({"a": ids[linked], "b": ids[root[linked]], "n": count[linked]})
@@ -132,26 +134,37 @@ def near_vectors(df: DataFrame, cosine: float = COSINE) -> DataFrame:
     ``df``. Candidates share a bucket in one of the tables; every link is checked
     in double precision. Rows without a label, and vectors that are null, zero or
     not finite, link with nothing. Rows that repeat a vec_id are separate vectors.
+    Equal vectors of a label are searched once, whatever their number.
     """
-    rows = numbered(df.select("vec_id", "embedding", "label"), "vectors")
-    hashed = written(rows.where("label is not null and embedding is not null").select(
-        "row_id", "label", "embedding").mapInPandas(
-        _hashed, f"row_id long, label {df.schema['label'].dataType.simpleString()}, buckets array<long>"), "hashed")
+    key = F.struct(F.xxhash64("label", "embedding").alias("a"), F.xxhash64(F.lit(1), "label", "embedding").alias("b"))
+    rows = df.select("vec_id", "embedding", "label").withColumn(
+        "key", F.when(F.col("label").isNotNull() & F.col("embedding").isNotNull(), key))
+    classes = numbered(rows.where("key is not null").groupBy("key", "label", "embedding").agg(
+        F.min("vec_id").alias("first_id"), F.count("*").alias("copies")), "vectors")
+    hashed = written(classes.select("row_id", "label", "copies", "embedding").mapInPandas(
+        _hashed, f"row_id long, label {df.schema['label'].dataType.simpleString()}, copies long, buckets array<long>"),
+        "hashed")
     entries = hashed.select("row_id", "label", F.explode("buckets").alias("bucket")).withColumn(
         "place", F.xxhash64("label", "bucket"))
     placed = in_blocks(entries, "place", "row_id").select("row_id", "bucket", "part", "side")
-    full = placed.join(hashed.select("row_id", "buckets").join(rows.select("row_id", "embedding"), "row_id"), "row_id")
+    full = placed.join(
+        hashed.select("row_id", "copies", "buckets").join(classes.select("row_id", "embedding"), "row_id"), "row_id")
     found = written(by_part(full).mapInPandas(_linker(cosine), "a long, b long, n long"), "links")
 
-    counts = found.groupBy("a").agg(F.sum("n").alias("n_links"))
+    counts = found.groupBy("a").agg(F.sum("n").alias("n"))
     parts = connected_components(found.select("a", "b"), "vector-groups")
-    named = parts.join(rows.select("row_id", "vec_id"), F.col("node") == F.col("row_id"))
-    smallest = named.groupBy("component").agg(F.min("vec_id").alias("smallest"))
+    named = parts.join(classes.select("row_id", "first_id"), F.col("node") == F.col("row_id"))
+    smallest = named.groupBy("component").agg(F.min("first_id").alias("smallest"))
     labels = parts.join(smallest, "component").select("node", "smallest")
-    return (
-        rows.select("row_id", "vec_id")
+    results = (
+        hashed.select("row_id", "copies").join(classes.select("row_id", "key", "first_id"), "row_id")
         .join(counts, F.col("row_id") == F.col("a"), "left")
         .join(labels, F.col("row_id") == F.col("node"), "left")
+        .select("key", (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"),
+                F.coalesce("smallest", "first_id").alias("smallest"))
+    )
+    return (
+        rows.select("vec_id", "key").join(results, "key", "left")
         .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                 F.coalesce("smallest", "vec_id").alias("component_id"))
         .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

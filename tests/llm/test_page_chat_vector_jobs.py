@@ -105,3 +105,10 @@ def test_vectors_link_as_in_brute_force(spark):
     assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == sorted(
         (row[0], n, rows[r][0]) for row, n, r in zip(rows, links, root))
     assert near_vectors(spark.createDataFrame([], kinds)).count() == 0
+
+
+def test_copies_of_a_vector_count_as_links(spark):
+    rows = [(i, [0.0 if i % 2 else -0.0, 1.0], 1) for i in range(3000)] + [(-5, [0.1, 1.0], 1), (9000, [1.0, 0.0], 1)]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {(r.n_links, r.component_id) for r in got if r.vec_id != 9000} == {(3000, -5)} and len(got) == 3002
+    assert [(r.n_links, r.kept) for r in got if r.vec_id == 9000] == [(0, True)]
