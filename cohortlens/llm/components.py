@@ -13,7 +13,8 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
     both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) if large else edges
     lowest = both.groupBy("a").agg(F.min("b").alias("low")).select(
         F.col("a").alias("at"), F.least("at", "low").alias("low") if large else F.col("low"))
-    linked = both.join(lowest, F.col("a") == F.col("at"))
+    # Joined as structs, the links aren't tied to the partitions of the aggregate, so Spark can split a hot node.
+    linked = both.join(lowest, F.struct("a") == F.struct(F.col("at").alias("a")))
     moved = linked.where(F.col("b") > F.col("a")) if large else linked
     out = moved.select(F.col("b").alias("a"), F.col("low").alias("b"))
     if not large:
