@@ -50,7 +50,8 @@ def segmented_families(spark: SparkSession, data_dir: str, config: LifecycleConf
     }
 
 
-def _long(families: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def long_families(families: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The four families in the long form that history stores."""
     return {
         "acquisition": pub.family_long(families["acquisition"], "acquisition"),
         "retention": pub.family_long(families["retention"], "retention"),
@@ -71,7 +72,7 @@ def monthly_metric_run_job(spark: SparkSession, data_dir: str, run_date: date |
     orders = _t(spark, data_dir, "spot_orders")
     month = _add_months(run_date.replace(day=1), -1) if run_date else latest_month(orders)
     root = history_root or job_output(spark, data_dir, "history")
-    long = _long(segmented_families(spark, data_dir, config))
+    long = long_families(segmented_families(spark, data_dir, config))
     pub.publish_month(long, root, month)
     m = F.lit(month).cast("date")
     frames = [pub.published_rows(spark, f"{root}/{fam}").where(F.col("month") == m) for fam in long]
@@ -105,7 +106,7 @@ def metric_backfill_job(spark: SparkSession, data_dir: str, first_month: date |
         if m not in done:
             months.append(m)
         m = _add_months(m, 1)
-    long = _long(segmented_families(spark, data_dir, config)) if months else {}
+    long = long_families(segmented_families(spark, data_dir, config)) if months else {}
     for i in range(0, len(months), months_per_commit):
         chunk = months[i:i + months_per_commit]
         wanted = F.col("month").isin(*[F.lit(c).cast("date") for c in chunk])

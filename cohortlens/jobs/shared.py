@@ -46,10 +46,14 @@ class Families:
     reactivation: DataFrame
 
 
-def family_tables(spark: SparkSession, data_dir: str, by_segment: bool,
-                  config: LifecycleConfig = DEFAULT_CONFIG) -> Families:
-    """The three lifecycle families from one shared, persisted activity table."""
-    orders = read_table(spark, data_dir, "spot_orders", validate=True, required=ORDER_KEYS)
+def family_tables(spark: SparkSession, data_dir: str, by_segment: bool, config: LifecycleConfig = DEFAULT_CONFIG,
+                  orders: DataFrame | None = None) -> Families:
+    """The three lifecycle families from one shared, persisted activity table.
+
+    ``orders`` replaces the folder's orders, e.g. by those loaded before some time.
+    """
+    if orders is None:
+        orders = read_table(spark, data_dir, "spot_orders", validate=True, required=ORDER_KEYS)
     customers = read_table(spark, data_dir, "customers", validate=True)
     first_orders = read_table(spark, data_dir, "first_orders", validate=True)
     act = shared_table(customer_activity(orders))

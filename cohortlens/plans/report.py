@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_CONFIG, LifecycleConfig
@@ -110,6 +110,11 @@ def layout_table(spark: SparkSession) -> DataFrame:
     )
 
 
+def layout_metrics(family: str) -> list[str]:
+    """The metrics that the report shows of a family."""
+    return sorted({m for no, _, ms in REPORT_LAYOUT if SECTION_FAMILY[no] == family for m, _ in ms})
+
+
 def _lagged(df: DataFrame, keys: Sequence[str], cols: Sequence[str], calendar: bool = False) -> DataFrame:
     return lag_metrics(df, [*keys, "geo_region_id"], "month", cols, calendar=calendar)
 
@@ -198,6 +203,12 @@ def launch_trim(df: DataFrame, config: LifecycleConfig = DEFAULT_CONFIG) -> Data
     return df.where(~F.coalesce(early, F.lit(False)))
 
 
+def late_launch(config: LifecycleConfig = DEFAULT_CONFIG) -> Column:
+    """Whether a row's segment trims its region before launch."""
+    own = F.col("segment").isin("business", "personal") & F.col("geo_region_id").isin(*config.segment_launch_months)
+    return F.coalesce(F.col("geo_region_id").isin(*config.report_launch_months) | own, F.lit(False))
+
+
 def grand_totals(acquisition: DataFrame, retention: DataFrame, reactivation: DataFrame,
                  keys: Sequence[str] = (), config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
     """Customers and orders as acquired + retained + reactivated per month and region (national included)."""
@@ -238,7 +249,7 @@ def report_regions(reactivation: DataFrame, regions: DataFrame, config: Lifecycl
 
 # --- long form ------------------------------------------------------------------------------------
 
-def _long(df: DataFrame, family: str, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+def metrics_long(df: DataFrame, family: str, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     return df.select(
         *keys, "month", "geo_region_id", *[F.col(m).cast("double").alias(m) for m in metrics]
     ).unpivot([*keys, "month", "geo_region_id"], list(metrics), "metric", "value").withColumn(
@@ -254,14 +265,12 @@ def demand_report(spark: SparkSession, acq_kpis: DataFrame, ret_kpis: DataFrame,
     regions of ``regions_list`` are reported, labelled from it.
     """
     layout = layout_table(spark)
-    wanted = {fam: sorted({m for no, _, ms in REPORT_LAYOUT if SECTION_FAMILY[no] == fam for m, _ in ms})
-              for fam in ("acquisition", "retention", "reactivation")}
     totals = totals.withColumnRenamed("total_orders", "total_orders_all")
     long = (
-        _long(acq_kpis, "acquisition", keys, wanted["acquisition"])
-        .unionByName(_long(ret_kpis, "retention", keys, wanted["retention"]))
-        .unionByName(_long(react_kpis, "reactivation", keys, wanted["reactivation"]))
-        .unionByName(_long(totals, "totals", keys, ["total_customers", "total_orders_all"]))
+        metrics_long(acq_kpis, "acquisition", keys, layout_metrics("acquisition"))
+        .unionByName(metrics_long(ret_kpis, "retention", keys, layout_metrics("retention")))
+        .unionByName(metrics_long(react_kpis, "reactivation", keys, layout_metrics("reactivation")))
+        .unionByName(metrics_long(totals, "totals", keys, ["total_customers", "total_orders_all"]))
     )
     rl = F.broadcast(regions_list.select("geo_region_id", F.col("label").alias("region_label")))
     return (
