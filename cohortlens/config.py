@@ -72,10 +72,6 @@ class LifecycleConfig:
     session_lookback_months: int = 1
     tenure_period_days: int = 30
 
-    # Salt buckets that split one customer's orders before a per-customer top-n: a
-    # customer holding a large share of all orders is ranked by this many tasks.
-    topn_salt_buckets: int = 1024
-
     # A month's metrics are published at 00:00 on this day of the following month.
     publish_day_of_next_month: int = 5
 

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_CONFIG, LifecycleConfig
+from cohortlens.jobs.shared import shared_table
+from cohortlens.operators.activity import distinct_orders
 from cohortlens.plans import features as fp
 from cohortlens.session import job_output
 from cohortlens.sources.tables import read_table
@@ -149,7 +151,8 @@ def customer_features_job(spark: SparkSession, data_dir: str, month=None, output
     orders = _orders(spark, data_dir)
     m = month if month is not None else default_snapshot_month(orders)
     fo, ledger, subs, sessions = _lookups(spark, data_dir)
-    feats = fp.customer_features(orders, fo, ledger, subs, sessions, m, config)
+    snap = shared_table(fp.snapshot_orders(orders.select(*fp.SNAPSHOT_COLUMNS), m))
+    feats = fp.customer_features(snap, fo, ledger, subs, sessions, m, config)
     path = output_path or job_output(spark, data_dir, "customer_features")
     feats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "month_start_date").parquet(path)
@@ -167,7 +170,7 @@ def feature_snapshot_series_job(spark: SparkSession, data_dir: str, first_month:
     backfill is completed by running it for the remaining months. Some snapshots
     run at a time, over one shared copy of the orders.
     """
-    orders = _orders(spark, data_dir).persist()
+    orders = shared_table(distinct_orders(_orders(spark, data_dir).select(*fp.SNAPSHOT_COLUMNS)))
     last_month = last_month or default_snapshot_month(orders)
     if first_month is None:
         first = orders.agg(F.min("order_date")).first()[0]
@@ -179,7 +182,8 @@ def feature_snapshot_series_job(spark: SparkSession, data_dir: str, first_month:
     fo, ledger, subs, sessions = _lookups(spark, data_dir)
 
     def write(m: date) -> None:
-        fp.customer_features(orders, fo, ledger, subs, sessions, m, config).write.mode("overwrite").option(
+        snap = orders.where(F.col("order_date") < F.lit(str(m)).cast("date"))
+        fp.customer_features(snap, fo, ledger, subs, sessions, m, config).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("month_start_date").parquet(path)
 
     try:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.config import DEFAULT_CONFIG, LifecycleConfig
 from cohortlens.jobs.leads import lead_facts
 from cohortlens.plans import ingest
+from cohortlens.plans.customers import refreshed_first_orders
 from cohortlens.session import job_output
-from cohortlens.sources.tables import read_table
+from cohortlens.sources.tables import ORDER_KEYS, read_table
 
 
 def order_ingest_job(spark: SparkSession, data_dir: str, clean_path: str | None = None,
@@ -28,3 +29,17 @@ def lead_ingest_job(spark: SparkSession, data_dir: str, path: str | None = None,
     out = path or job_output(spark, data_dir, "lead_facts")
     ingest.ingest_leads(lead_facts(spark, data_dir, with_regions=True, config=config), out)
     return spark.read.parquet(out)
+
+
+def first_orders_refresh_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the first-order table with missing customers added and late dates corrected; return it.
+
+    The default output is a new table: the stored one is only read.
+    """
+    out = path or job_output(spark, data_dir, "refreshed/first_orders.parquet")
+    refreshed_first_orders(
+        read_table(spark, data_dir, "spot_orders", validate=True, required=ORDER_KEYS),
+        read_table(spark, data_dir, "first_orders", validate=True),
+        read_table(spark, data_dir, "customers", validate=True),
+    ).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

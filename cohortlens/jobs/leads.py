@@ -34,3 +34,9 @@ def leads_by_segment_job(spark: SparkSession, data_dir: str, config: LifecycleCo
 def lead_totals_job(spark: SparkSession, data_dir: str, config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
     """New leads per month and region id with unknown regions pooled and a national row."""
     return lead_plans.lead_totals(lead_attribution_job(spark, data_dir, config), config)
+
+
+def lead_conversion_by_cohort_job(spark: SparkSession, data_dir: str, config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Share of a month's leads whose linked customer places a first order within 30, 60 and 90 days."""
+    names = ("leads", "lead_details", "lead_phones", "customer_phones", "first_orders", "geo_regions")
+    return lead_plans.lead_conversion_by_cohort(*[read_table(spark, data_dir, n, validate=True) for n in names], config)

@@ -37,3 +37,8 @@ def partner_tiers_job(spark: SparkSession, data_dir: str, config: LifecycleConfi
 def eligible_partner_deciles_job(spark: SparkSession, data_dir: str, config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
     """Partners per earnings decile and eligibility, per month and region."""
     return tp.eligible_partner_deciles(partner_tiers_job(spark, data_dir, config))
+
+
+def partner_tier_migration_job(spark: SparkSession, data_dir: str, config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Moves of partners between earnings deciles from one month to the next, per region."""
+    return tp.partner_tier_migration(partner_tiers_job(spark, data_dir, config))

@@ -15,9 +15,6 @@ from cohortlens.operators.percentiles import exact_median
 
 # --- projections -----------------------------------------------------------------
 
-def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols)
-
 
 def move_columns(df: DataFrame, cols_to_move: Sequence[str], ref_col: str, place: str = "After") -> DataFrame:
     """Move ``cols_to_move`` just before or after ``ref_col``; the rest keep their order."""
@@ -39,15 +36,6 @@ def suffix_duplicate_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def constant_column(df: DataFrame, name: str, value) -> DataFrame:
-    return df.withColumn(name, F.lit(value))
-
-
-def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Rename several columns at once; names not in the frame are ignored."""
-    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
-
-
 def keep_months(df: DataFrame, months: Sequence, month_col: str = "month") -> DataFrame:
     """Keep the listed months only (pushed down to the scan when the column is a partition or stored)."""
     return df.where(F.col(month_col).isin(*[F.lit(m).cast("date") for m in months]))
@@ -122,10 +110,6 @@ def national_rollup(df: DataFrame, keys: Sequence[str], region_col: str, measure
     return regional.select(*cols).unionByName(nat.select(*cols))
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    return df.distinct()
-
-
 def one_row_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one row per key, for tables whose rows sharing a key are exact copies.
 
@@ -186,33 +170,3 @@ def group_impute(df: DataFrame, col: str, group_cols: Sequence[str], var_type: s
         .withColumn(col, F.coalesce(F.col(col), F.col("__fill").cast(df.schema[col].dataType)))
         .drop("__fill")
     )
-
-
-def top_n_per_group(df: DataFrame, group_col: str, order_cols: Sequence[Column], n: int,
-                    salt_col: str, buckets: int) -> DataFrame:
-    """Exact top-``n`` rows per group by ``order_cols`` (descending), safe for hot groups.
-
-    Stage 1 ranks within ``(group, salt)`` so one huge group is spread over
-    ``buckets`` tasks and only ``n`` candidates per bucket survive; stage 2 ranks at
-    most ``n * buckets`` candidates per group. The union of per-bucket top-n
-    contains the global top-n, so the result is exact. Adds ``recency_rank`` (1 =
-    greatest).
-    """
-    salted = df.withColumn("__salt", F.pmod(F.xxhash64(F.col(salt_col)), F.lit(buckets)))
-    w1 = Window.partitionBy(group_col, "__salt").orderBy(*order_cols)
-    cand = salted.withColumn("__r", F.row_number().over(w1)).where(F.col("__r") <= n)
-    w2 = Window.partitionBy(group_col).orderBy(*order_cols)
-    return (
-        cand.withColumn("recency_rank", F.row_number().over(w2))
-        .where(F.col("recency_rank") <= n)
-        .drop("__salt", "__r")
-    )
-
-
-def sort_panel(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.orderBy(*[F.col(c).asc_nulls_last() for c in cols])
-
-
-def head_rows(df: DataFrame, keys: Sequence[str], n: int, tail: bool = False) -> DataFrame:
-    order = [F.col(k).desc_nulls_first() if tail else F.col(k).asc_nulls_last() for k in keys]
-    return df.orderBy(*order).limit(n)

@@ -218,3 +218,25 @@ def cohort_ltv_curve(orders: DataFrame, first_orders: DataFrame) -> DataFrame:
         .select("cohort_month", "geo_region_id", "age", "cohort_size", "fare", "cumulative_fare",
                 (F.col("cumulative_fare") / F.col("cohort_size")).alias("cumulative_fare_per_member"))
     )
+
+
+def refreshed_first_orders(orders: DataFrame, first_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The first-order table brought in line with the orders, with what changed per customer.
+
+    A customer without a stored row is added, with the region of the customer master;
+    a stored date later than the earliest order is corrected. Earlier stored dates
+    stay, since orders need not reach back to a customer's start.
+    """
+    stored = first_orders.select("customer_id", F.col("geo_region_id").alias("stored_region"),
+                                 F.col("first_order_date").alias("stored_date"))
+    seen = orders.groupBy("customer_id").agg(F.min("order_date").alias("seen_date"))
+    region = customers.select(F.col("id").alias("customer_id"), "geo_region_id")
+    new = F.col("stored_date").isNull()
+    first = F.least("stored_date", "seen_date")
+    return seen.join(stored, "customer_id", "full").join(region, "customer_id", "left").select(
+        "customer_id",
+        F.when(new, F.col("geo_region_id")).otherwise(F.col("stored_region")).alias("geo_region_id"),
+        first.alias("first_order_date"),
+        "stored_date",
+        F.when(new, "new").when(first < F.col("stored_date"), "earlier").otherwise("same").alias("change"),
+    )

@@ -12,8 +12,8 @@ Scale notes (a single account may hold a third of all orders):
   map-side combined - so a hot customer contributes one row per distinct value;
 * medians use :func:`cohortlens.operators.percentiles.exact_median`, which
   ranks only a bounded slice of a group's distinct values per task;
-* "last five orders" ranks inside ``(customer, salt)`` buckets first, so no task
-  sorts a whole hot customer; the result is exact (see ``top_n_per_group``);
+* "last five orders" is one window whose rank limit also applies before the
+  shuffle, so no task receives a whole hot customer;
 * month-level features work on the customer-month table, at most one row per
   customer and month.
 """
@@ -29,7 +29,6 @@ from cohortlens.config import DEFAULT_CONFIG, LifecycleConfig
 from cohortlens.functions.dates import tenure_periods
 from cohortlens.operators.activity import distinct_orders, monthly_activity
 from cohortlens.operators.percentiles import exact_median
-from cohortlens.operators.relational import top_n_per_group
 
 
 def _month_col(month: date | str | Column) -> Column:
@@ -123,15 +122,14 @@ def ordering_cadence(snap: DataFrame, month) -> DataFrame:
 
 
 def recent_orders(snap: DataFrame, config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Each customer's last ``recent_orders`` orders by (order_date, order_id)."""
-    return top_n_per_group(
-        snap.select("customer_id", "order_id", "order_date", "driver_rating", "discount"),
-        "customer_id",
-        [F.col("order_date").desc(), F.col("order_id").desc()],
-        config.recent_orders,
-        salt_col="order_id",
-        buckets=config.topn_salt_buckets,
-    )
+    """Each customer's last ``recent_orders`` orders by (order_date, order_id).
+
+    Spark applies the rank limit before the shuffle as well, so a map task sends
+    at most that many rows of a customer, whatever the customer's size.
+    """
+    w = Window.partitionBy("customer_id").orderBy(F.col("order_date").desc(), F.col("order_id").desc())
+    return snap.select("customer_id", "order_id", "order_date", "driver_rating", "discount").withColumn(
+        "recency_rank", F.row_number().over(w)).where(F.col("recency_rank") <= config.recent_orders)
 
 
 def recent_aggregates(snap: DataFrame, month, config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -299,14 +297,19 @@ FEATURE_ORDER = [
 ]
 
 
-def customer_features(orders: DataFrame, first_orders: DataFrame, ledger: DataFrame, subscriptions: DataFrame,
+SNAPSHOT_COLUMNS = [
+    "order_id", "customer_id", "order_date", "travel_fare", "discount", "driver_rating", "payment_type",
+    "days_gap_betw_orders", *CLUSTER_COLUMNS, *VEHICLE_COLUMNS,
+]
+
+
+def customer_features(snap: DataFrame, first_orders: DataFrame, ledger: DataFrame, subscriptions: DataFrame,
                       sessions: DataFrame, month, config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
     """All feature groups for one snapshot month, one row per ordering customer.
 
-    Every part is keyed by customer_id and hash-partitioned on it by its own
-    aggregate, so the joins line up without further shuffles of order data.
+    ``snap`` holds the distinct orders before the month with ``SNAPSHOT_COLUMNS``. Eight
+    groups read it, so pass a stored table: repeated orders are then removed once.
     """
-    snap = snapshot_orders(orders, month)
     parts = [
         order_aggregates(snap, month, config),
         value_profile(snap, month, {**CLUSTER_COLUMNS, **VEHICLE_COLUMNS}),
@@ -321,13 +324,3 @@ def customer_features(orders: DataFrame, first_orders: DataFrame, ledger: DataFr
     for p in parts[1:]:
         out = out.join(p.drop("month_start_date"), "customer_id", "left")
     return out.select("customer_id", "month_start_date", *FEATURE_ORDER)
-
-
-def feature_snapshot_series(orders: DataFrame, first_orders: DataFrame, ledger: DataFrame, subscriptions: DataFrame,
-                            sessions: DataFrame, months: list[date], config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The feature table for several snapshot months, unioned (one snapshot per month)."""
-    frames = [customer_features(orders, first_orders, ledger, subscriptions, sessions, m, config) for m in months]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out

@@ -11,7 +11,7 @@ single pre-aggregated row instead of a hot join key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_CONFIG, LifecycleConfig
@@ -105,3 +105,70 @@ def lead_totals(attribution_counts: DataFrame, config: LifecycleConfig = DEFAULT
     )
     cols = [*keys, "month", "geo_region_id", "leads"]
     return per_region.select(*cols).unionByName(national.select(*cols))
+
+
+CONVERSION_DAYS = (30, 60, 90)
+
+
+def days_to_first_order(lead_links: DataFrame, order_links: DataFrame) -> DataFrame:
+    """Per lead with a link to a customer: days to the next first order of a linked customer, or NULL.
+
+    ``lead_links`` has (lead_id, lead_date, link), ``order_links`` (link, first_order_date),
+    where a link is a customer id or a phone number. A number may stand on very
+    many leads and accounts, so they are not joined row by row: each link keeps its
+    distinct dates only, and a window finds the next order date after each lead date.
+    """
+    none = F.lit(None).cast("date")
+    dates = lead_links.select("link", "lead_date", none.alias("order_date"), F.lit(False).alias("known")).unionByName(
+        order_links.select("link", F.col("first_order_date").alias("lead_date"),
+                           F.col("first_order_date").alias("order_date"), F.lit(True).alias("known"))).distinct()
+    link = Window.partitionBy("link")
+    upcoming = link.orderBy("lead_date").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    next_order = dates.withColumns({
+        "next_order": F.min("order_date").over(upcoming), "linked": F.max("known").over(link),
+    }).where(~F.col("known") & F.col("linked")).select("link", "lead_date", "next_order")
+    return lead_links.join(next_order, ["link", "lead_date"]).groupBy("lead_id").agg(
+        F.min(F.datediff("next_order", "lead_date")).alias("days"))
+
+
+def lead_conversion_by_cohort(leads: DataFrame, details: DataFrame, phones: DataFrame, customer_phones: DataFrame,
+                              first_orders: DataFrame, regions: DataFrame,
+                              config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Eligible leads per month and region, and how many placed a first order within 30, 60 and 90 days.
+
+    A lead is linked to the customers named on its phones and to those whose
+    account has one of its numbers. A lead with details in several regions counts
+    in each, and once in the month's national row.
+    """
+    lead = leads.where(
+        (F.col("type") == config.spot_lead_type) & (F.col("object_type") == config.spot_object_type)
+    ).select(F.col("id").alias("lead_id"), F.to_date("sf_created_at").alias("lead_date"))
+    detail = details.where(F.col("lead_source") != config.excluded_lead_source).select(
+        F.col("id").alias("detail_id"), F.col("lead_spot_id").alias("lead_id"), F.col("geo_region_curated").alias("region_name"))
+    eligible = lead.join(detail, "lead_id")
+
+    def account(c):
+        return F.concat(F.lit("account "), F.col(c).cast("string"))
+
+    number = F.concat(F.lit("number "), F.col("number"))
+    lead_links = eligible.join(phones, "detail_id").select(
+        "lead_id", "lead_date", F.explode(F.array(account("customer_id"), number)).alias("link")
+    ).where(F.col("link").isNotNull()).distinct()
+    first = first_orders.select("customer_id", "first_order_date")
+    named = phones.where(F.col("customer_id").isNotNull()).select("customer_id").distinct().join(
+        first, "customer_id", "left").select(account("customer_id").alias("link"), "first_order_date")
+    shared = customer_phones.where(F.col("number").isNotNull()).join(first, "customer_id", "left").select(
+        number.alias("link"), "first_order_date")
+    converted = days_to_first_order(lead_links, named.unionByName(shared))
+
+    region = F.coalesce(F.col("geo_region_id"), F.lit(config.unknown_lead_region_id)).cast("int")
+    cohorts = resolve_region_names(eligible, regions).select(
+        "lead_id", month_start("lead_date").alias("month"),
+        F.explode(F.array(region, F.lit(config.national_region_id))).alias("geo_region_id"),
+    ).distinct()
+    counts = cohorts.join(converted.withColumn("linked", F.lit(True)), "lead_id", "left").groupBy(
+        "month", "geo_region_id").agg(
+        F.count(F.lit(1)).alias("leads"), F.count("linked").alias("linked_leads"),
+        *[F.count_if(F.col("days") <= k).alias(f"converted_{k}") for k in CONVERSION_DAYS],
+    )
+    return counts.withColumns({f"share_{k}": F.col(f"converted_{k}") / F.col("leads") for k in CONVERSION_DAYS})

@@ -10,7 +10,7 @@ a tier (unlike ``ntile``, which splits ties). ``approx_tier_cutoffs`` swaps in
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_CONFIG, LifecycleConfig
@@ -113,3 +113,26 @@ def eligible_partner_deciles(tiers: DataFrame) -> DataFrame:
     return tiers.groupBy("month_start", "geo_region_id", "earnings_decile", "eligible").agg(
         F.count(F.lit(1)).alias("partners"), F.sum("net_partner_earning").alias("total_net")
     )
+
+
+def partner_tier_migration(tiers: DataFrame) -> DataFrame:
+    """How many partners of an earnings decile are in which decile of the same region a month later.
+
+    Each partner-month is sent both to its own month and to the next one, so one
+    grouping per partner, region and month pairs the deciles without a self-join.
+    Decile 0 stands for the partner as such and gives the size of the decile left.
+    """
+    decile = F.col("earnings_decile")
+    none = F.lit(None).cast("int")
+    placed = tiers.where(F.col("driver_id").isNotNull()).select("driver_id", "geo_region_id", F.inline(F.array(
+        F.struct(F.col("month_start"), none.alias("from_decile"), decile.alias("to_decile")),
+        F.struct(F.add_months("month_start", 1).alias("month_start"), decile.alias("from_decile"), none.alias("to_decile")),
+    )))
+    pairs = placed.groupBy("driver_id", *GROUP).agg(
+        F.collect_set("from_decile").alias("left"), F.collect_set("to_decile").alias("reached"),
+    ).select(*GROUP, F.explode("left").alias("from_decile"), "reached").select(
+        *GROUP, "from_decile", F.explode(F.concat(F.array(F.lit(0)), F.col("reached"))).alias("to_decile"))
+    w = Window.partitionBy(*GROUP, "from_decile")
+    return pairs.groupBy(*GROUP, "from_decile", "to_decile").agg(F.count(F.lit(1)).alias("partners")).withColumn(
+        "from_partners", F.max(F.when(F.col("to_decile") == 0, F.col("partners"))).over(w)
+    ).where(F.col("to_decile") > 0).withColumn("share", F.col("partners") / F.col("from_partners"))

@@ -39,6 +39,7 @@ DDL: dict[str, str] = {
         "subscription_id BIGINT, customer_id BIGINT, plan STRING, start_date DATE, end_date DATE, cancelled BOOLEAN"
     ),
     "app_sessions": "session_id BIGINT, customer_id BIGINT, started_at TIMESTAMP_NTZ, platform STRING",
+    "customer_phones": "phone_id BIGINT, customer_id BIGINT, number STRING",
 }
 
 
@@ -61,4 +62,5 @@ REQUIRED: dict[str, tuple[str, ...]] = {
     "ledger_entries": ("entry_id", "customer_id", "entry_date"),
     "subscriptions": ("subscription_id", "customer_id", "start_date"),
     "app_sessions": ("session_id", "started_at"),
+    "customer_phones": ("phone_id", "customer_id"),
 }

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "spot_orders", "customers", "first_orders", "geo_regions", "leads", "lead_details", "lead_phones",
-    "lead_attributions", "partner_months", "ledger_entries", "subscriptions", "app_sessions",
+    "lead_attributions", "partner_months", "ledger_entries", "subscriptions", "app_sessions", "customer_phones",
 ]
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cohortlens.jobs import features, leads, lifecycle, report, tiers
+from cohortlens.jobs import features, ingest, leads, lifecycle, report, tiers
 from cohortlens.plans.reference_sql import load
 from oracle import assert_matches
 
@@ -24,6 +24,8 @@ CASES = {
     "lead_attribution": leads.lead_attribution_job,
     "leads_by_segment": leads.leads_by_segment_job,
     "lead_totals": leads.lead_totals_job,
+    "lead_conversion_by_cohort": leads.lead_conversion_by_cohort_job,
+    "first_orders_refresh": ingest.first_orders_refresh_job,
     "customer_ltv": features.customer_ltv_job,
     "cluster_profile": features.cluster_profile_job,
     "vehicle_profile": features.vehicle_profile_job,
@@ -42,6 +44,7 @@ CASES = {
     "partner_month_earnings": tiers.partner_month_earnings_job,
     "partner_tier_cutoffs": tiers.partner_tier_cutoffs_job,
     "partner_tiers": tiers.partner_tiers_job,
+    "partner_tier_migration": tiers.partner_tier_migration_job,
     "eligible_partner_deciles": tiers.eligible_partner_deciles_job,
     "acquisition_funnel": report.acquisition_funnel_job,
     "acquisition_kpis": report.acquisition_kpis_job,
@@ -60,7 +63,8 @@ def test_matches_reference_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["acquisition_metrics", "retention_metrics", "reactivation_metrics",
-                                  "lead_attribution", "customer_month_activity"])
+                                  "lead_attribution", "customer_month_activity", "lead_conversion_by_cohort",
+                                  "first_orders_refresh", "recent_discount"])
 def test_odd_tables(spark, odd_dir, name):
     """Nulls, repeated rows and repeated keys give the same answer as the reference statement."""
     assert_matches(CASES[name](spark, odd_dir), odd_dir, load(name))

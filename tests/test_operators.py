@@ -14,18 +14,20 @@ from cohortlens.operators.relational import (
     move_columns,
     national_rollup,
     suffix_duplicate_columns,
-    top_n_per_group,
 )
+from cohortlens.plans.features import recent_orders
+from cohortlens.plans.leads import days_to_first_order
+from cohortlens.plans.tiers import partner_tier_migration
 
 
-def test_top_n_matches_brute_force_with_a_hot_group(spark):
-    # One hot group with many rows and tied dates, small groups, and a single-row group.
+def test_recent_orders_match_brute_force_with_a_hot_customer(spark):
+    # One customer with many orders and tied dates, a small one, and one with a single order.
     rows = [(1, i, date(2022, 1, 1 + (i % 7))) for i in range(500)]
     rows += [(2, 1000 + i, date(2022, 2, 1)) for i in range(3)]
     rows += [(3, 2000, date(2021, 5, 5))]
-    df = spark.createDataFrame(rows, "g long, id long, d date")
-    got = top_n_per_group(df, "g", [F.col("d").desc(), F.col("id").desc()], 5, salt_col="id", buckets=16)
-    got = sorted((r.g, r.id, r.recency_rank) for r in got.collect())
+    df = spark.createDataFrame(rows, "customer_id long, order_id long, order_date date").withColumns(
+        {"driver_rating": F.lit(4.0), "discount": F.lit(0.0)})
+    got = sorted((r.customer_id, r.order_id, r.recency_rank) for r in recent_orders(df).collect())
     want = []
     for g in {r[0] for r in rows}:
         members = sorted((r for r in rows if r[0] == g), key=lambda r: (r[2], r[1]), reverse=True)[:5]
@@ -101,9 +103,8 @@ def test_group_impute_keeps_all_null_groups(spark):
 
 
 def test_small_relational_helpers(spark):
-    from cohortlens.operators.relational import composite_key, keep_months, region_slices, rename_columns, union_all_by_name
+    from cohortlens.operators.relational import composite_key, keep_months, region_slices, union_all_by_name
     df = spark.createDataFrame([(date(2022, 1, 1), 1, 5), (date(2022, 2, 1), 2, 6)], "month date, geo_region_id int, x long")
-    assert rename_columns(df, {"x": "Customer", "nope": "y"}).columns == ["month", "geo_region_id", "Customer"]
     assert keep_months(df, [date(2022, 2, 1)]).count() == 1
     assert df.select(composite_key("month", "geo_region_id")).first()[0] == "2022-01-01##1"
     u = union_all_by_name([df, df.select("month", "x")])
@@ -124,7 +125,7 @@ def test_calendar_lag_skips_missing_months(spark):
 def test_date_helpers_and_small_operators(spark):
     from cohortlens.functions.dates import format_date, month_key, parse_dates, shift_month_start, tenure_periods
     from cohortlens.functions.labels import frequency_bucket
-    from cohortlens.operators.relational import head_rows, next_load_date, semi_join_keys, sort_panel
+    from cohortlens.operators.relational import next_load_date, semi_join_keys
     df = spark.createDataFrame([("2022-01-31", 1), ("2021-12-15", 3), (None, 2)], "d string, n int")
     df = parse_dates(df, ["d"])
     out = df.select(month_key("d"), format_date(shift_month_start("d", -1)), frequency_bucket(F.col("n")),
@@ -134,8 +135,24 @@ def test_date_helpers_and_small_operators(spark):
     nxt = next_load_date(df, "d").first()[0]
     assert nxt == date(2022, 2, 1)
     assert next_load_date(df, "d", unit="month").first()[0] == date(2022, 2, 1)
-    assert [r.n for r in sort_panel(df, ["d"]).collect()] == [3, 1, 2]
-    assert [r.n for r in head_rows(df, ["n"], 2).collect()] == [1, 2]
-    assert [r.n for r in head_rows(df, ["n"], 1, tail=True).collect()] == [3]
     keys = spark.createDataFrame([(1,), (1,), (3,)], "n int")
     assert sorted(r.n for r in semi_join_keys(df, keys, "n").collect()) == [1, 3]
+
+
+def test_partner_moves_between_deciles(spark):
+    jan, feb, apr = date(2022, 1, 1), date(2022, 2, 1), date(2022, 4, 1)
+    rows = [(1, jan, 5, 3), (1, feb, 5, 2), (2, jan, 5, 3), (3, jan, 5, 3), (3, feb, 6, 3), (None, jan, 5, 3),
+            (None, feb, 5, 2), (1, apr, 5, 1), (4, jan, 5, 7), (4, jan, 5, 8), (4, feb, 5, 8), (1, jan, 5, 3)]
+    tiers = spark.createDataFrame(rows, "driver_id long, month_start date, geo_region_id int, earnings_decile int")
+    got = {tuple(r) for r in partner_tier_migration(tiers).collect()}
+    assert got == {(feb, 5, 3, 2, 1, 3, 1 / 3), (feb, 5, 7, 8, 1, 1, 1.0), (feb, 5, 8, 8, 1, 1, 1.0)}
+
+
+def test_days_to_the_next_first_order_of_a_linked_customer(spark):
+    day = date(2022, 1, 10)
+    leads = spark.createDataFrame([(1, day, "a"), (1, day, "b"), (2, day, "b"), (3, day, "c"), (4, day, "d")],
+                                  "lead_id long, lead_date date, link string")
+    orders = spark.createDataFrame([("a", date(2022, 3, 1)), ("b", date(2022, 1, 9)), ("b", day), ("c", None)],
+                                   "link string, first_order_date date")
+    got = {tuple(r) for r in days_to_first_order(leads, orders).collect()}
+    assert got == {(1, 0), (2, 0), (3, None)}
