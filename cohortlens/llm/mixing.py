@@ -82,7 +82,7 @@ def mix_sources(df: DataFrame, source: str = "source", weights: dict[str, int] |
     Null is a source of its own. Repeated rows are separate rows. An empty table
     gives an empty mix. Columns named ``position`` or ``epoch`` are replaced.
     """
-    rows = numbered(df.drop("position", "epoch"), "mix")
+    rows = numbered(df.drop("position", "epoch"), "mix", F.col(source))
     parts = source_parts(rows, source, weights, smoothing, resolution)
     slots = timetable(parts).select(F.col("source").alias("_s"), F.col("turn").alias("_turn"),
                                     F.col("slot").alias("_slot"), F.col("slots").alias("_slots"))

@@ -47,7 +47,7 @@ def shard_rows(df: DataFrame, key: str, shards: int) -> DataFrame:
         "shard": F.col("_jump.shard").cast("int"),
         "grown_shard": F.when(F.col("_jump.next") == shards, shards).otherwise(F.col("_jump.shard")).cast("int"),
     }).drop("_jump")
-    return with_rank(numbered(placed, "shards"), F.col("shard"), "slot").drop("row_id")
+    return with_rank(numbered(placed, "shards", F.col("shard")), F.col("shard"), "slot").drop("row_id")
 
 
 def document_shards_job(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
