@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +19,19 @@ ul""".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that hold no article text.
-NOT_TEXT = frozenset("""aside audio button canvas datalist dialog footer form head iframe menu nav noscript object script
+NOT_TEXT = frozenset("""aside audio button canvas datalist dialog footer head iframe menu nav noscript object script
 select style svg template textarea title video""".split())
-#: Words in class, id and role that mark an element as not part of the article.
+#: Words in class, id and role of elements that may not be part of the article. Its text decides, see ``Page.is_beside``.
 NOT_ARTICLE = frozenset("""ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs complementary consent
 contentinfo cookie cookies disclaimer footer gdpr header masthead menu modal nav navbar navigation newsletter notice
 notices notification pagination popup promo promotion related search share sharing sidebar social sponsor sponsored
 subscribe subscription toolbar widget""".split())
 COMMENTS = frozenset("comment comments commentlist discussion disqus replies reply respond responses".split())
+#: Those of these words that also name sections of articles.
+SUBJECTS = frozenset("""alert banner consent disclaimer discussion menu modal navigation notice notices notification promotion
+related replies reply respond responses search share sharing social sponsor subscription""".split())
+#: Lists of labels have fewer characters per tag than this, and sentences more.
+PROSE = 5
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 #: What a start tag closes if it is open, and the elements beyond which that doesn't reach.
 CLOSES = {
@@ -47,10 +54,13 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.ends = ["page"], [0], [0]
         self.pieces: list[tuple[int, str | None]] = []
+        self.doubtful: dict[int, set[str]] = {}
         self.open: list[tuple[str, int, str]] = [("page", 0, "")]  # tag, element, why it is left out
         self.feed(_CUT_TAG.sub("", html))
         self.close()
         self.pop(0)
+        if self.doubtful:
+            self.drop_beside()
 
     def pop(self, to: int) -> None:
         while len(self.open) > to:
@@ -60,23 +70,29 @@ class Page(HTMLParser):
                 if tag in BLOCKS:
                     self.pieces.append((element, None))
 
-    def left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> str:
-        names: set[str] = set()
-        hidden = False
-        for name, value in attrs:
-            if name in ("class", "id", "role") and value:
-                names.update(x.lower() for x in _NAME.findall(value))
-            hidden |= name == "hidden"
-        above = self.open[-1][2]
-        if above == "comments" or tag not in ("html", "body") and names & COMMENTS:
-            return "comments"
+    def left_out(self, tag: str, hidden: bool) -> str:
         if tag in ("article", "main", "html", "body"):
-            return ""  # also inside a form around the whole page, or after a part that was never closed
-        in_article = any(t in ("article", "main") for t, _, _ in self.open)
-        if above or tag in NOT_TEXT or hidden or names & NOT_ARTICLE or tag == "header" and not in_article:
+            return ""  # also after a part that was never closed
+        above = self.open[-1][2]
+        if above or tag in NOT_TEXT or hidden or tag == "header" and not self.in_article():
             return above or tag
         return ""
 
+    def in_article(self) -> bool:
+        return any(t in ("article", "main") for t, _, _ in self.open)
+
+    def doubts(self, tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
+        """The words for which an element may not be part of the article."""
+        if tag in ("article", "main", "html", "body"):
+            return set()
+        names = {x.lower() for name, value in attrs if name in ("class", "id", "role") and value
+                 for x in _NAME.findall(value)} & (NOT_ARTICLE | COMMENTS)
+        if names and any(t in HEADINGS for t in (tag, *(t for t, _, _ in self.open))):
+            return set()
+        if "header" in names and self.in_article():
+            names.remove("header")
+        return names | {"form"} if tag == "form" else names
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.close_open({"p"}, {"table", "td", "th", "button", "object"})
@@ -86,13 +102,15 @@ class Page(HTMLParser):
             if not self.open[-1][2]:
                 self.pieces.append((self.open[-1][1], None if tag == "hr" else " "))
             return
-        left_out = self.left_out(tag, attrs)
+        left_out = self.left_out(tag, any(name == "hidden" for name, _ in attrs))
         element = self.open[-1][1]
         if not left_out:
             self.tags.append(tag)
             self.parents.append(element)
             self.ends.append(0)
             element = len(self.tags) - 1
+            if doubts := self.doubts(tag, attrs):
+                self.doubtful[element] = doubts
             if tag in BLOCKS:
                 self.pieces.append((element, None))
             elif tag in ("td", "th"):
@@ -119,6 +137,73 @@ class Page(HTMLParser):
         if not left_out:
             self.pieces.append((element, data))
 
+    def drop_beside(self) -> None:
+        """Drop the doubtful elements whose text doesn't make them part of the article.
+
+        The smallest come first, so that an element around the article is compared
+        with what is left of the page, and a list of comments counts without them.
+        """
+        n = len(self.tags)
+        own, links = [0] * n, [0] * n
+        in_link, in_article, in_marked, above = [False] * n, [False] * n, [False] * n, [0] * n
+        for i in range(1, n):
+            up = self.parents[i]
+            in_link[i] = in_link[up] or self.tags[i] == "a"
+            in_article[i] = in_article[up] or self.tags[up] == "article"
+            in_marked[i] = in_marked[up] or self.tags[up] in ("article", "main")
+            above[i] = up if up in self.doubtful else above[up]
+        for element, text in self.pieces:
+            if text:
+                (links if in_link[element] else own)[element] += len(text) - text.count(" ")
+        text_to, links_to = [0, *accumulate(own)], [0, *accumulate(links)]
+        size = {i: text_to[self.ends[i]] - text_to[i] for i in self.doubtful}
+        marked = [i for i in range(n) if self.tags[i] in ("article", "main") and text_to[self.ends[i]] > text_to[i]]
+        first_end = min((self.ends[i] for i in marked if not above[i]), default=n)
+        left, lost, beside = text_to[n], dict.fromkeys([0, *self.doubtful], 0), []
+        for i in sorted(self.doubtful, key=lambda i: (size[i], -i)):
+            at = bisect_left(marked, i)
+            if self.is_beside(
+                    self.doubtful[i], size[i] - lost[i], left, links_to[self.ends[i]] - links_to[i], self.ends[i] - i,
+                    holds_article=at < len(marked) and marked[at] < self.ends[i],
+                    after_article=in_article[i] or first_end <= i, beside_article=bool(marked) and not in_marked[i]):
+                beside.append(i)
+                left -= size[i] - lost[i]
+                lost[i] = size[i]
+            lost[above[i]] += lost[i]
+        self.drop(beside)
+
+    @staticmethod
+    def is_beside(names: set[str], text: int, page_text: int, links: int, tags: int, holds_article: bool,
+                  after_article: bool, beside_article: bool) -> bool:
+        """Whether a doubtful element is no part of the article, by its characters outside and inside links.
+
+        What holds most of the page's text is the article or stands around it, and
+        so does what holds a marked article, unless these are comments on another.
+        Beside a marked article, and for comments, most is not enough.
+        A name that can be a section's subject needs a text that isn't prose as well.
+        """
+        subject = names <= SUBJECTS
+        if names & COMMENTS and after_article and (holds_article or not subject):
+            return True
+        share = 0.95 if beside_article else 0.75 if names & COMMENTS else 0.5
+        if holds_article or text >= share * page_text:
+            return False
+        return not (subject and text >= PROSE * tags and text >= 2 * links)
+
+    def drop(self, elements: list[int]) -> None:
+        """Remove elements with all that they hold; the ends of their lines stay."""
+        kept = bytearray(b"\1" * len(self.tags))
+        end = 0
+        for i in sorted(elements):
+            if i >= end:
+                end = self.ends[i]
+                kept[i:end] = bytes(end - i)
+        number = [0, *accumulate(kept)]
+        self.pieces = [(number[i] if kept[i] else 0, text) for i, text in self.pieces if kept[i] or text is None]
+        self.ends = [number[x] for x, keep in zip(self.ends, kept) if keep]
+        self.parents = [number[x] for x, keep in zip(self.parents, kept) if keep]
+        self.tags = [x for x, keep in zip(self.tags, kept) if keep]
+
     def densities(self) -> list[float]:
         """Characters per tag of each element, less where links hold the text or the tags."""
         n = len(self.tags)

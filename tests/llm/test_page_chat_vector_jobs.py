@@ -53,6 +53,23 @@ def test_main_text_without_marks_goes_by_density():
     assert text.count("\n") == 5 and "Another" not in text
 
 
+def test_names_alone_do_not_drop_the_article():
+    story = "".join(f"<p>{'Plain words of the story. ' * 8}</p>" for _ in range(6))
+    side = '<div class="sidebar"><p>About this site and its writers.</p></div>'
+    remarks = f"""<div id="comments">{f'<div class="comment"><p>{"A reader comment. " * 20}</p></div>' * 9}</div>"""
+    for around in ('div class="content-sidebar-wrap"', 'div class="has-sidebar has-comments"', 'form action="x"'):
+        page = f"<body><{around}><div><h1>Title</h1>{story}</div>{side}</{around.split()[0]}>{remarks}</body>"
+        text = Page(page).main_text()
+        assert text.count("Plain") == 48 and "About" not in text and "reader" not in text
+    page = f"""<article><header class="entry-header"><h1 id="related-work">Title</h1></header>{story}
+    <section id="discussion"><h2 id="discussion-1">Discussion</h2><p>It was a short discussion of the story.</p></section>
+    <section id="related-work"><h2><span id="Related_work">Work</span></h2><p>Other stories are <a href=x>longer</a> than this.</p>
+    </section><div class="related"><ul><li><a href=x>Another page</a><li><a href=x>One more page</a></ul></div>{remarks}</article>"""
+    lines = Page(page).main_text().split("\n")
+    assert lines[0] == "Title" and lines[7:] == [
+        "Discussion", "It was a short discussion of the story.", "Work", "Other stories are longer than this."]
+
+
 def test_main_text_of_odd_pages(spark):
     pages = [(1, None), (2, ""), (3, "just text"), (4, "<p>cut &am"), (5, "<p>cut</p><di"), (6, "<div>" * 5000 + "deep")]
     got = extract_main_text(spark.createDataFrame(pages, "text int, html string").withColumnRenamed("text", "page"))
