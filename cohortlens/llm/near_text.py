@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -17,19 +19,30 @@ from cohortlens.llm.tables import numbered, written
 
 SHINGLE_WORDS = 5
 PERCENT = 85
-#: With 36 bands of 7 minima, a pair at 85 % similarity shares no band once in a million times.
-BANDS, ROWS = 36, 7
-#: Signatures estimate the similarity with a deviation of 0.023; pairs four and more of these below are no candidates.
+#: The corpus to train on keeps one of all documents that are this much alike.
+CORPUS_PERCENT = 80
+#: Minima in a band.
+ROWS = 7
+#: Signatures estimate the similarity with a deviation of at most 0.023; pairs four and more of these below are no candidates.
 MARGIN = 0.1
 BROADCAST_ROWS = 200_000
 
-_RANDOM = np.random.default_rng(20_240_101)
-_FACTORS = _RANDOM.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
-_SHIFTS = _RANDOM.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
-_MIX = _RANDOM.integers(0, 1 << 63, ROWS + 2, dtype=np.uint64) | np.uint64(1)
+_MIX = np.random.default_rng(20_240_101).integers(0, 1 << 63, ROWS + 2, dtype=np.uint64) | np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+def bands_for(percent: int) -> int:
+    """So many bands that a pair of this similarity shares none at most once in a million times."""
+    return math.ceil(math.log(1e-6) / math.log(1 - min(percent / 100, 0.99) ** ROWS))
+
+
+@cache
+def _hash_functions(n: int) -> tuple[np.ndarray, np.ndarray]:
+    random = np.random.default_rng(20_240_102)
+    factors, shifts = random.integers(0, 1 << 32, (2, n), dtype=np.uint32)
+    return factors | np.uint32(1), shifts
+
+
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(31))) * _MIX[0]
     return x ^ (x >> np.uint64(29))
@@ -51,45 +64,56 @@ def shingle_set(text: bytes) -> np.ndarray:
     return np.unique(_mixed(runs))
 
 
-def minima(shingles: np.ndarray) -> np.ndarray:
-    """The least value of each universal hash function over the set."""
-    low = np.full(len(_FACTORS), 0xFFFFFFFF, np.uint32)
+def minima(shingles: np.ndarray, n: int) -> np.ndarray:
+    """The least value of each of ``n`` universal hash functions over the set."""
+    factors, shifts = _hash_functions(n)
+    low = np.full(n, 0xFFFFFFFF, np.uint32)
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     for at in range(0, len(short), 512):
-        np.minimum(low, (short[at:at + 512] * _FACTORS[:, None] + _SHIFTS[:, None]).min(axis=1), out=low)
+        np.minimum(low, (short[at:at + 512] * factors[:, None] + shifts[:, None]).min(axis=1), out=low)
     return low
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        sets = [shingle_set(t.as_py() or b"") for t in batch.column("text")]
-        lows = np.stack([minima(s) for s in sets])
-        band = np.arange(BANDS, dtype=np.uint64) * _MIX[1]
-        bands = _mixed((lows.reshape(-1, BANDS, ROWS) * _MIX[2:]).sum(axis=2, dtype=np.uint64) + band)
-        yield pa.RecordBatch.from_arrays([
-            batch.column("doc_id"), batch.column("text_hash"),
-            pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-            pa.array([len(s) for s in sets], pa.int64()),
-            pa.array([low.astype(np.uint8).tobytes() for low in lows], pa.binary()),
-            pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * BANDS),
-                                     pa.array(bands.view(np.int64).ravel())),
-        ], names=["doc_id", "text_hash", "digest", "n_shingles", "signature", "bands"])
-
-
-def _likely_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _signatures(percent: int) -> Callable:
+    n_bands = bands_for(percent)
+
+    def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            sets = [shingle_set(t.as_py() or b"") for t in batch.column("text")]
+            lows = np.stack([minima(s, n_bands * ROWS) for s in sets])
+            band = np.arange(n_bands, dtype=np.uint64) * _MIX[1]
+            bands = _mixed((lows.reshape(-1, n_bands, ROWS) * _MIX[2:]).sum(axis=2, dtype=np.uint64) + band)
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id"), batch.column("text_hash"),
+                pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
+                pa.array([len(s) for s in sets], pa.int64()),
+                pa.array([low.astype(np.uint8).tobytes() for low in lows], pa.binary()),
+                pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * n_bands),
+                                         pa.array(bands.view(np.int64).ravel())),
+            ], names=["doc_id", "text_hash", "digest", "n_shingles", "signature", "bands"])
+
+    return signatures
+
+
+def _likely_links(percent: int) -> Callable:
     """Links between rows of a bucket whose signatures agree enough, as stars."""
-    for rows in whole_parts(batches):
-        sizes, ids = rows["n_shingles"].to_numpy(), rows["row_id"].to_numpy()
-        signatures = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), -1)
-        root = np.arange(len(rows))
-        for i, j in pairs_in_parts(rows["part"].to_numpy(), rows["side"].to_numpy()):
-            near = (root[i] != root[j]) & (100 * np.minimum(sizes[i], sizes[j]) >= PERCENT * np.maximum(sizes[i], sizes[j]))
-            i, j = i[near], j[near]
-            alike = (signatures[i] == signatures[j]).mean(axis=1) >= PERCENT / 100 - MARGIN
-            root = roots(len(rows), i[alike], j[alike], root)
-        yield _stars(ids, root)
+
+    def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole_parts(batches):
+            sizes, ids = rows["n_shingles"].to_numpy(), rows["row_id"].to_numpy()
+            signatures = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), -1)
+            root = np.arange(len(rows))
+            for i, j in pairs_in_parts(rows["part"].to_numpy(), rows["side"].to_numpy()):
+                small, large = np.minimum(sizes[i], sizes[j]), np.maximum(sizes[i], sizes[j])
+                near = (root[i] != root[j]) & (100 * small >= percent * large)
+                i, j = i[near], j[near]
+                alike = (signatures[i] == signatures[j]).mean(axis=1) >= percent / 100 - MARGIN
+                root = roots(len(rows), i[alike], j[alike], root)
+            yield _stars(ids, root)
+
+    return links
 
 
 def _stars(ids: np.ndarray, root: np.ndarray) -> pd.DataFrame:
@@ -115,21 +139,25 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return both
 
 
-def _confirmed_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _confirmed_links(percent: int) -> Callable:
     """Links between documents of a likely group that hold on their full shingle sets, as stars."""
-    for rows in whole_parts(batches):
-        for _, part in rows.groupby("part", sort=False):
-            sets = [shingle_set(t) for t in part["text"]]
-            own = [xxhash.xxh3_128_digest(s.tobytes()) == d for s, d in zip(sets, part["digest"])]
-            sets, ids = [s for s, ok in zip(sets, own) if ok], part["row_id"].to_numpy()[own]
-            if len(sets) > 1:
-                both, sizes = _overlaps(sets), np.asarray([len(s) for s in sets], np.float32)
-                either = sizes[:, None] + sizes - both
-                yield _stars(ids, roots(len(sets), *np.nonzero(np.triu(100 * both >= PERCENT * either, 1))))
+
+    def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole_parts(batches):
+            for _, part in rows.groupby("part", sort=False):
+                sets = [shingle_set(t) for t in part["text"]]
+                own = [xxhash.xxh3_128_digest(s.tobytes()) == d for s, d in zip(sets, part["digest"])]
+                sets, ids = [s for s, ok in zip(sets, own) if ok], part["row_id"].to_numpy()[own]
+                if len(sets) > 1:
+                    both, sizes = _overlaps(sets), np.asarray([len(s) for s in sets], np.float32)
+                    either = sizes[:, None] + sizes - both
+                    yield _stars(ids, roots(len(sets), *np.nonzero(np.triu(100 * both >= percent * either, 1))))
+
+    return links
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Group documents whose sets of five-word shingles are at least 85 % alike.
+def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Group documents whose sets of five-word shingles are at least ``percent`` % alike.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Returns
     doc_id, text_hash, n_shingles, component_id (the smallest doc_id that links
@@ -141,7 +169,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     text = F.col("text").cast("binary").alias("text")
     signed = written(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), text).mapInArrow(
-        _signatures, "doc_id long, text_hash long, digest binary, n_shingles long, signature binary, bands array<long>",
+        _signatures(percent), "doc_id long, text_hash long, digest binary, n_shingles long, signature binary, bands array<long>",
     ), "signatures")
     classes = numbered(signed.where("n_shingles > 0").groupBy("digest").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"),
@@ -150,7 +178,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     buckets = in_blocks(classes.select("row_id", F.explode("bands").alias("band")), "band", "row_id")
     candidates = buckets.select("row_id", "part", "side").join(
         classes.select("row_id", "n_shingles", "signature"), "row_id")
-    likely = connected_components(by_part(candidates).mapInPandas(_likely_links, "a long, b long"), "likely")
+    likely = connected_components(by_part(candidates).mapInPandas(_likely_links(percent), "a long, b long"), "likely")
 
     members = written(likely.join(classes.select("row_id", "digest", "first_id"), F.col("node") == F.col("row_id"))
                       .select("row_id", "component", "digest", "first_id"), "members")
@@ -159,7 +187,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.broadcast(members) if few else members, F.col("doc_id").eqNullSafe(F.col("first_id")))
     groups = in_blocks(members.select("row_id", "component"), "component", "row_id").select("row_id", "part")
     placed = texts.select("row_id", "digest", "text").join(groups, "row_id")
-    linked = connected_components(by_part(placed).mapInPandas(_confirmed_links, "a long, b long"), "linked")
+    linked = connected_components(by_part(placed).mapInPandas(_confirmed_links(percent), "a long, b long"), "linked")
 
     named = linked.join(classes.select("row_id", "first_id"), F.col("node") == F.col("row_id"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("smallest"))
@@ -182,7 +210,7 @@ def near_duplicate_documents_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pipeline stage: one document of each near-duplicate group, repeated rows once."""
-    kept = near_duplicates(docs).where("kept").select(
+    kept = near_duplicates(docs, CORPUS_PERCENT).where("kept").select(
         F.coalesce("doc_id", F.lit(-1)).alias("_id"), F.col("text_hash").alias("_hash")).distinct()
     keyed = docs.withColumns({"_id": F.coalesce("doc_id", F.lit(-1)), "_hash": F.xxhash64("text")})
     once = keyed.join(kept, ["_id", "_hash"]).groupBy("_id", "_hash").agg(

@@ -120,6 +120,14 @@ def test_near_duplicates_equal_brute_force(spark, documents):
     assert near_duplicates(documents([])).count() == 0
 
 
+def test_corpus_keeps_one_of_documents_80_percent_alike(spark, documents):
+    rows = [(1, " ".join(BASE), "a"), (2, " ".join([*BASE[:-12], *prose(8, 12)]), "a"), (3, " ".join([*BASE[:-16], *prose(9, 16)]), "a")]
+    alike = [len(a & b) / len(a | b) for a, b in [(shingles(rows[0][1]), shingles(r[1])) for r in rows[1:]]]
+    assert 0.8 <= alike[0] < 0.85 and alike[1] < 0.8
+    assert {r.doc_id for r in near_duplicates(documents(rows)).where("kept").collect()} == {1, 2, 3}
+    assert {r.doc_id for r in distinct_documents(spark, documents(rows), "").collect()} == {1, 3}
+
+
 def test_tokens_equal_the_tokenizer(tokenizer_file):
     tokens, pick = TokenBytes(tokenizer_file), random.Random(2)
     signs = [*"aAbBéÉßİΣςſ's,.!#<|>1² \t\n\x0b\x1c\x85\xa0　中🎉", "é", "<|endoftext|>", "'ll", " The "]
