@@ -1,34 +1,83 @@
-"""Mix sources to target weights with a Pfair timetable (Baruah et al., 1996)."""
+"""Mix sources to target weights with a Pfair timetable (Baruah et al., 1996), or to smoothed shares of any size."""
 
 from __future__ import annotations
 
+import heapq
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.tables import numbered, with_rank
+from cohortlens.operators.relational import small_dimension
 
+#: Sources in a timetable of given weights.
 MAX_SOURCES = 10_000
+BROADCAST_SOURCES = 200_000
+#: Smoothed shares are whole numbers of about this sum; times a place in the mix they must fit 63 bits.
+SHARES = 1 << 31
+#: More than a source can be ahead of its smoothed share.
+SPARE_TURNS = 4
 
 
-def source_parts(rows: DataFrame, source: str, weights: dict[str, int] | None, smoothing: float,
-                 resolution: int) -> DataFrame:
-    """(source, n, parts): the rows of each source and its whole-number share of the mix.
+def source_parts(rows: DataFrame, source: str, weights: dict[str, int]) -> DataFrame:
+    """(source, n, parts): the rows of each source and its weight.
 
-    Without ``weights``, a source's share is its row count to the power
-    ``smoothing``, in about ``resolution`` parts, one at least. With ``weights``,
-    a source that they don't name is an error rather than a silent loss.
+    A source that ``weights`` doesn't name is an error rather than a silent loss.
     """
     counts = rows.groupBy(F.col(source).alias("source")).agg(F.count("*").alias("n"))
-    if weights:
-        if min(weights.values()) < 1:
-            raise ValueError("weights are whole numbers of at least 1")
-        known = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
-        missing = F.raise_error(F.concat(F.lit("no target weight for source "), F.coalesce("source", F.lit("null"))))
-        found = F.when(F.col("source").isNotNull(), F.try_element_at(known, F.col("source")))
-        return counts.withColumn("parts", F.coalesce(found, missing.cast("int")).cast("long"))
-    share = F.pow(F.col("n").cast("double"), F.lit(smoothing))
-    total = F.sum(share).over(Window.partitionBy(F.lit(0)))
-    return counts.withColumn("parts", F.greatest(F.lit(1), F.round(share / total * resolution)).cast("long"))
+    if min(weights.values()) < 1:
+        raise ValueError("weights are whole numbers of at least 1")
+    known = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
+    missing = F.raise_error(F.concat(F.lit("no target weight for source "), F.coalesce("source", F.lit("null"))))
+    found = F.when(F.col("source").isNotNull(), F.try_element_at(known, F.col("source")))
+    return counts.withColumn("parts", F.coalesce(found, missing.cast("int")).cast("long"))
+
+
+def merge_steps(shares: list[int]) -> list[list[tuple[int, int, int]]]:
+    """How to find the place in the mix of each turn of an entry with one of these shares.
+
+    The two least shares are merged until one is left, as in a Huffman tree. Of the
+    first t places of a merged entry, its first part takes t times its share of
+    them, rounded. So turn k of a part is turn (k * whole + shift) div part of the
+    merged entry, for the (whole, shift, part) listed here from the entry upwards.
+    """
+    steps: list[tuple[int, int, int] | None] = [None] * len(shares)
+    above = [-1] * len(shares)
+    heap = [(share, i) for i, share in enumerate(shares)]
+    heapq.heapify(heap)
+    while len(heap) > 1:
+        (a, i), (b, j) = heapq.heappop(heap), heapq.heappop(heap)
+        whole, half = a + b, (a + b) // 2
+        steps[i], steps[j] = (whole, whole - half - 1, a), (whole, half, b)
+        above[i] = above[j] = len(above)
+        heapq.heappush(heap, (whole, len(above)))
+        above.append(-1)
+        steps.append(None)
+    found = []
+    for i in range(len(shares)):
+        way = []
+        while above[i] >= 0:
+            way.append(steps[i])
+            i = above[i]
+        found.append(way)
+    return found
+
+
+def smoothed_shares(rows: DataFrame, source: str, smoothing: float) -> tuple[DataFrame, DataFrame]:
+    """(source, n, nth) of each source, and (_size, _sources, _share, _steps) of each number of rows.
+
+    Sources with equally many rows take turns within one entry, so there are far
+    fewer entries than sources: less than the root of twice the number of rows.
+    """
+    counts = rows.groupBy(F.col(source).alias("source")).agg(F.count("*").alias("n"))
+    counts = counts.withColumn("nth", F.row_number().over(Window.partitionBy("n").orderBy("source")) - 1)
+    sizes = sorted(tuple(x) for x in counts.groupBy("n").agg(F.count("*")).collect())
+    weights = [sources * float(n) ** smoothing for n, sources in sizes]
+    shares = [max(1, round(w / sum(weights) * SHARES)) for w in weights]
+    entries = [(n, sources, share / sum(shares) / sources, steps)
+               for (n, sources), share, steps in zip(sizes, shares, merge_steps(shares))]
+    return counts, rows.sparkSession.createDataFrame(
+        entries, "_size long, _sources long, _share double, _steps array<struct<whole: long, shift: long, part: long>>")
 
 
 def timetable(parts: DataFrame) -> DataFrame:
@@ -68,49 +117,73 @@ def timetable(parts: DataFrame) -> DataFrame:
 
 
 def mix_sources(df: DataFrame, source: str = "source", weights: dict[str, int] | None = None,
-                smoothing: float = 0.7, resolution: int = 1000, block_rows: int = 1,
-                length: str | None = None) -> DataFrame:
+                smoothing: float = 0.7, block_rows: int = 1, length: str | None = None) -> DataFrame:
     """Interleave the rows of all sources so that each source has its target share.
 
+    That is its part of ``weights``, or else of all row counts to the power ``smoothing``.
+
     Rows are taken in blocks of ``block_rows``. The mix is as long as it must be
     for every row to occur: sources that are scarce against their weight come round
     again, and ``epoch`` counts their passes from 0. ``position`` is the place in
     the mix, without gaps. At any block of the mix, each source is less than one
-    block away from its share. With ``length``, a column of that name holds the
+    block away from its weight, or a few blocks from its smoothed share, however
+    long the mix and rare the source. With ``length``, a column of that name holds the
     number of places in the mix.
 
     Null is a source of its own. Repeated rows are separate rows. An empty table
     gives an empty mix. Columns named ``position`` or ``epoch`` are replaced.
     """
     rows = numbered(df.drop("position", "epoch"), "mix", F.col(source))
-    parts = source_parts(rows, source, weights, smoothing, resolution)
-    slots = timetable(parts).select(F.col("source").alias("_s"), F.col("turn").alias("_turn"),
-                                    F.col("slot").alias("_slot"), F.col("slots").alias("_slots"))
-
-    def block_position(block: Column) -> Column:
-        return F.floor(block / F.col("_parts")) * F.col("_slots") + F.col("_slot")
-
     # The mix ends with the block in which the last source has completed its first pass.
     last_block = F.floor((F.col("n") - 1) / block_rows)
     everywhere = Window.partitionBy(F.lit(0))
-    sizes = (
-        parts.join(slots, F.col("source").eqNullSafe(F.col("_s")) & (last_block % F.col("parts") == F.col("_turn")))
-        .withColumn("_parts", F.col("parts"))
-        .select(F.col("source").alias("_source"), F.col("n").alias("_n"), "_parts",
-                F.max(block_position(last_block)).over(everywhere).alias("_end"), "_slots")
-        .withColumn("_turns", F.ceil((F.col("_end") + 1) / F.col("_slots")) * F.col("_parts"))
-        .drop("_slots")
-    )
-    place = F.sequence(F.col("_rank"), F.greatest("_rank", F.col("_turns") * block_rows - 1), F.col("_n"))
     block = F.floor(F.col("_place") / block_rows)
+    ranked = with_rank(rows, F.col(source), "_rank")
+
+    def with_places(df: DataFrame) -> DataFrame:
+        last = F.greatest("_rank", F.col("_turns") * block_rows - 1)
+        return df.withColumn("_place", F.explode(F.sequence(F.col("_rank"), last, F.col("_n"))))
+
+    if weights:
+        parts = source_parts(rows, source, weights)
+        slots = timetable(parts).select(F.col("source").alias("_s"), F.col("turn").alias("_turn"),
+                                        F.col("slot").alias("_slot"), F.col("slots").alias("_slots"))
+
+        def block_position(block: Column) -> Column:
+            return F.floor(block / F.col("_parts")) * F.col("_slots") + F.col("_slot")
+
+        sizes = (
+            parts.join(slots, F.col("source").eqNullSafe(F.col("_s")) & (last_block % F.col("parts") == F.col("_turn")))
+            .withColumn("_parts", F.col("parts"))
+            .select(F.col("source").alias("_source"), F.col("n").alias("_n"), "_parts",
+                    F.max(block_position(last_block)).over(everywhere).alias("_end"), "_slots")
+            .withColumn("_turns", F.ceil((F.col("_end") + 1) / F.col("_slots")) * F.col("_parts"))
+            .drop("_slots")
+        )
+        placed = with_places(ranked.join(F.broadcast(sizes), F.col(source).eqNullSafe(F.col("_source")))).join(
+            F.broadcast(slots), F.col(source).eqNullSafe(F.col("_s")) & (block % F.col("_parts") == F.col("_turn")))
+    else:
+        counts, entries = smoothed_shares(rows, source, smoothing)
+
+        def block_position(block: Column) -> Column:
+            return F.aggregate("_steps", (block * F.col("_sources") + F.col("_nth")).cast("long"), lambda turn, step: (
+                F.call_function("div", turn * step["whole"] + step["shift"], step["part"])))
+
+        end = counts.select("n", F.col("nth").alias("_nth")).join(F.broadcast(entries), F.col("n") == F.col("_size")).agg(
+            F.max(block_position(last_block)).alias("_end"))
+        # Some turns more than the share of the mix; those after its end are left out below.
+        entries = entries.crossJoin(F.broadcast(end)).withColumn(
+            "_turns", F.ceil((F.col("_end") + 1) * F.col("_share")) + SPARE_TURNS)
+        sizes = counts.select(F.struct("source").alias("_source"), F.col("n").alias("_n"), F.col("nth").alias("_nth"))
+        placed = with_places(
+            ranked.join(small_dimension(sizes, BROADCAST_SOURCES),
+                        F.struct(F.col(source).alias("source")) == F.col("_source"))
+            .join(F.broadcast(entries), F.col("_n") == F.col("_size")))
     return (
-        with_rank(rows, F.col(source), "_rank")
-        .join(F.broadcast(sizes), F.col(source).eqNullSafe(F.col("_source")))
-        .withColumn("_place", F.explode(place))
-        .join(F.broadcast(slots), F.col(source).eqNullSafe(F.col("_s")) & (block % F.col("_parts") == F.col("_turn")))
-        .where(block_position(block) <= F.col("_end"))
+        placed.withColumn("_block", block_position(block))
+        .where("_block <= _end")
         .withColumns({
-            "position": (block_position(block) * block_rows + F.col("_place") % block_rows).cast("long"),
+            "position": (F.col("_block") * block_rows + F.col("_place") % block_rows).cast("long"),
             "epoch": F.floor(F.col("_place") / F.col("_n")).cast("int"),
         })
         .select(*[c for c in rows.columns if c != "row_id"], "position", "epoch",

@@ -57,6 +57,19 @@ def test_mix_is_never_a_block_away_from_its_target(documents, block_rows):
         r.position for r in mix if r.epoch == 0 and r.source == "a")
 
 
+def test_rare_sources_keep_their_share(spark):
+    sizes = {"a": 30_000, "b": 20_000, "c": 700, "d": 1, "e": 1}
+    rows = spark.range(sum(sizes.values())).selectExpr(
+        "id", "case when id < 30000 then 'a' when id < 50000 then 'b' when id < 50700 then 'c' "
+        "when id = 50700 then 'd' else 'e' end source")
+    mix = mix_sources(rows).select("position", "source", "id").toPandas().sort_values("position")
+    assert (mix["position"].to_numpy() == range(len(mix))).all() and mix["id"].nunique() == 50_702
+    total = sum(n ** 0.7 for n in sizes.values())
+    for source, n in sizes.items():
+        away = (mix["source"] == source).cumsum().to_numpy() - (mix["position"].to_numpy() + 1) * n ** 0.7 / total
+        assert abs(away).max() < 2
+
+
 def test_mix_keeps_odd_rows(spark, documents):
     mix = mix_sources(documents(ROWS))
     assert collections.Counter(r.doc_id for r in mix.where("epoch = 0").collect()) == collections.Counter(
