@@ -70,6 +70,13 @@ def test_rare_sources_keep_their_share(spark):
         assert abs(away).max() < 2
 
 
+def test_mix_takes_any_number_of_sources(spark):
+    rows = spark.range(12_050).selectExpr("id", "cast(greatest(id, 50) as string) source")
+    mix = mix_sources(rows).select("position", "epoch", "id").toPandas()
+    assert sorted(mix["position"]) == list(range(len(mix)))
+    assert sorted(mix["id"][mix["epoch"] == 0]) == list(range(12_050))
+
+
 def test_mix_keeps_odd_rows(spark, documents):
     mix = mix_sources(documents(ROWS))
     assert collections.Counter(r.doc_id for r in mix.where("epoch = 0").collect()) == collections.Counter(
