@@ -85,9 +85,14 @@ def _hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
         if len(rows):
             unit, usable = unit_vectors(rows["embedding"])
-            found = rows[usable]
+            found, unit = rows[usable], unit[usable]
+            lengths = np.asarray([len(v) for v in found["embedding"]], np.int64)
+            own = np.zeros((len(found), TABLES * PROBES), np.int64)
+            # Rotations depend on the length alone, not on what else is in the batch.
+            for n in np.unique(lengths):
+                own[lengths == n] = (buckets(unit[lengths == n, :n]) << 20) + n
             yield pd.DataFrame({"row_id": found["row_id"], "label": found["label"], "copies": found["copies"],
-                                "buckets": [np.unique(b) for b in buckets(unit[usable])] if len(found) else []})
+                                "buckets": [np.unique(b) for b in own]})
 
 
 def _first_shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -133,7 +138,7 @@ def near_vectors(df: DataFrame, cosine: float = COSINE) -> DataFrame:
     vec_id that links reach) and kept (vec_id = component_id), one row per row of
     ``df``. Candidates share a bucket in one of the tables; every link is checked
     in double precision. Rows without a label, and vectors that are null, zero or
-    not finite, link with nothing. Rows that repeat a vec_id are separate vectors.
+    not finite, link with nothing, and vectors of different lengths not with each other. Rows that repeat a vec_id are separate vectors.
     Equal vectors of a label are searched once, whatever their number.
     """
     key = F.struct(F.xxhash64("label", "embedding").alias("a"), F.xxhash64(F.lit(1), "label", "embedding").alias("b"))

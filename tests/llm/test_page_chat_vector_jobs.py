@@ -6,9 +6,11 @@ import math
 import random
 from datetime import datetime, timezone
 
+import pandas as pd
+
 from cohortlens.llm.chat import format_conversations, read_back
 from cohortlens.llm.extract import Page, extract_main_text
-from cohortlens.llm.near_vectors import near_vectors
+from cohortlens.llm.near_vectors import _hashed, near_vectors
 from cohortlens.llm.tables import scratch_path
 from cohortlens.llm.warc import capture_histories, merge_runs, write_archives
 
@@ -124,6 +126,14 @@ def test_vectors_link_as_in_brute_force(spark):
     assert near_vectors(spark.createDataFrame([], kinds)).count() == 0
 
 
+def test_buckets_do_not_depend_on_longer_vectors_beside():
+    pick = random.Random(6)
+    rows = pd.DataFrame({"row_id": range(9), "label": 1, "copies": 1, "embedding": [
+        [pick.gauss(0, 1) for _ in range(200 if i == 8 else 20)] for i in range(9)]})
+    alone, beside = (next(_hashed(iter([x])))["buckets"] for x in (rows[:8], rows))
+    assert all((a == b).all() for a, b in zip(alone, beside[:8], strict=True))
+
+
 def test_copies_of_a_vector_count_as_links(spark):
     rows = [(i, [0.0 if i % 2 else -0.0, 1.0], 1) for i in range(3000)] + [(-5, [0.1, 1.0], 1), (9000, [1.0, 0.0], 1)]
     got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
