@@ -2,8 +2,9 @@
 
 ``order_checks`` states the validity rules of an order row; ``ingest_orders``
 splits the raw rows into the clean table (one row per order, partitioned by
-order month) and a quarantine table that records which check failed. Both are
-written with overwrite, so a rerun replaces the previous load.
+order month) and a quarantine table that records which check failed. A rerun
+replaces the whole previous load, months that are gone from the source included,
+whatever overwrite mode the session sets.
 """
 
 from __future__ import annotations
@@ -47,10 +48,12 @@ def split_orders(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def ingest_orders(raw: DataFrame, clean_path: str, quarantine_path: str) -> None:
     clean, bad = split_orders(raw)
-    clean.write.mode("overwrite").partitionBy("month_start_date").parquet(clean_path)
+    clean.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+        "month_start_date").parquet(clean_path)
     bad.write.mode("overwrite").parquet(quarantine_path)
 
 
 def ingest_leads(facts: DataFrame, path: str) -> None:
     """Write the eligible-lead fact table partitioned by lead month (range-partitioned, as for orders)."""
-    facts.repartitionByRange("month", "lead_id").write.mode("overwrite").partitionBy("month").parquet(path)
+    facts.repartitionByRange("month", "lead_id").write.mode("overwrite").option(
+        "partitionOverwriteMode", "static").partitionBy("month").parquet(path)

@@ -288,11 +288,15 @@ def metric_month_matrix(report: DataFrame, months: Sequence) -> DataFrame:
 
 
 def write_report_folders(report: DataFrame, path: str, keys: Sequence[str] = ("segment",)) -> None:
-    """One dataset folder per segment and region, rows in section, metric and month order."""
+    """One dataset folder per segment and region, rows in section, metric and month order.
+
+    The whole report is replaced, so a region that is gone leaves no folder.
+    """
     (
         report.repartition(*keys, "geo_region_id")
         .sortWithinPartitions(*keys, "geo_region_id", "section_no", "metric_no", "month")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(*keys, "geo_region_id")
         .parquet(path)
     )
