@@ -7,6 +7,7 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from cohortlens.llm.tables import BROADCAST_RUNS, scratch_path
 from cohortlens.operators.relational import small_dimension
 
 END_OF_DOCUMENT = 0
-RUNS_KEPT = 400_000
+RUNS_KEPT = 600_000
 BATCH_IDS = 4_000_000
 STRIPE_BYTES = 16 << 20
 ROWS_PER_INDEX_ENTRY = 1000
@@ -26,14 +27,18 @@ ROWS_PER_INDEX_ENTRY = 1000
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A run of white space with the run of other characters after it.
 _RUN = re.compile(rf"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_WORD = re.compile(f" ?[{_LETTERS}]+")
+_SIGNS = ".,!?;:#$%&*|"
 
 
 class RunIds(dict):
     """The ids of a run of text that begins with white space, as little-endian unsigned 32-bit integers.
 
     Byte-level vocabularies never join characters across the start of white space,
-    so a text has the ids of its runs, and each distinct run is encoded once. All
-    runs are forgotten when ``RUNS_KEPT`` are held.
+    so a text has the ids of its runs, and each distinct run is encoded once. Nor do
+    they join letters and signs, so a word keeps its ids before a comma. All runs are
+    forgotten when ``RUNS_KEPT`` are held.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -41,6 +46,11 @@ class RunIds(dict):
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True  # in a text they are ordinary text
+        self.model = self.tokenizer.model
+        self.packed = [pack("<I", i) for i in range(self.tokenizer.get_vocab_size())]
+        letters = [" ", *filter(re.compile(f"[{_LETTERS}]").match, map(chr, range(256)))]
+        self.signs_of_bytes = str.maketrans(
+            {c: self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters})
 
     def encode(self, text: str) -> bytes:
         return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -48,7 +58,14 @@ class RunIds(dict):
     def __missing__(self, run: str) -> bytes:
         if len(self) >= RUNS_KEPT:
             self.clear()
-        ids = self[run] = self.encode(run)
+        word = run.rstrip(_SIGNS)
+        if not _WORD.fullmatch(word):
+            ids = self.encode(run)
+        elif word != run:
+            ids = self[word] + self[run[len(word):]]
+        else:
+            ids = b"".join([self.packed[t.id] for t in self.model.tokenize(run.translate(self.signs_of_bytes))])
+        self[run] = ids
         return ids
 
     def of(self, text: str) -> bytes:
