@@ -25,20 +25,20 @@ ROWS_PER_INDEX_ENTRY = 1000
 
 #: Unicode white space, at which byte-level vocabularies split texts.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: A run of white space with the run of other characters after it.
-_RUN = re.compile(rf"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-_WORD = re.compile(f" ?[{_LETTERS}]+")
 _SIGNS = ".,!?;:#$%&*|"
+_WORD = re.compile(f" ?[{_LETTERS}]+")
+#: A word, signs at its end, a line break before a word, or any run of white space with all characters after it.
+_RUN = re.compile(
+    rf" ?[{_LETTERS}]+(?=[{_SIGNS} \n]|\Z)|[{_SIGNS}]+(?=[ \n]|\Z)|\n(?=[{_LETTERS}])|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 
 class RunIds(dict):
-    """The ids of a run of text that begins with white space, as little-endian unsigned 32-bit integers.
+    """The ids of a run of text, as little-endian unsigned 32-bit integers.
 
     Byte-level vocabularies never join characters across the start of white space,
-    so a text has the ids of its runs, and each distinct run is encoded once. Nor do
-    they join letters and signs, so a word keeps its ids before a comma. All runs are
-    forgotten when ``RUNS_KEPT`` are held.
+    nor letters and signs. So a text has the ids of its runs (see ``_RUN``), and each
+    distinct run is encoded once. All runs are forgotten when ``RUNS_KEPT`` are held.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -58,13 +58,10 @@ class RunIds(dict):
     def __missing__(self, run: str) -> bytes:
         if len(self) >= RUNS_KEPT:
             self.clear()
-        word = run.rstrip(_SIGNS)
-        if not _WORD.fullmatch(word):
-            ids = self.encode(run)
-        elif word != run:
-            ids = self[word] + self[run[len(word):]]
-        else:
+        if _WORD.fullmatch(run):
             ids = b"".join([self.packed[t.id] for t in self.model.tokenize(run.translate(self.signs_of_bytes))])
+        else:
+            ids = self.encode(run)
         self[run] = ids
         return ids
 

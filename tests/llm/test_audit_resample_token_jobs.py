@@ -119,8 +119,8 @@ def test_draw_of_odd_tables(documents):
 
 def test_runs_have_the_ids_of_whole_texts(byte_vocabulary):
     tokens, pick = RunIds(byte_vocabulary), random.Random(2)
-    signs = [*"aAéßİ's,.!#<|>1² \t\n\x0b\x1c\x85\xa0 　​中🎉", "  ", "\n ", "<|endoftext|>", "'ll", " The "]
-    for _ in range(3000):
+    signs = [*"aAéßİ's,.!#<|>1² \t\n\x0b\x1c\x85\xa0 　​中🎉", "  ", "\n ", "<|endoftext|>", "'ll", " The ", " The", ".\n"]
+    for _ in range(20_000):
         text = "".join(pick.choice(signs) for _ in range(pick.randrange(20)))
         assert tokens.of(text) == tokens.encode(text)
 
