@@ -6,7 +6,6 @@ the whole order history. Pass a date to take an earlier snapshot.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +15,12 @@ from cohortlens.config import DEFAULT_CONFIG, LifecycleConfig
 from cohortlens.jobs.shared import shared_table
 from cohortlens.operators.activity import distinct_orders
 from cohortlens.plans import features as fp
+from cohortlens.plans.feature_series import snapshot_series
 from cohortlens.session import job_output
 from cohortlens.sources.tables import read_table
 
-#: Months of a snapshot series that are computed at the same time.
-SNAPSHOTS_AT_ONCE = 6
+#: Tasks, and so files, over which the customers of each month of a series are spread.
+FILES_PER_SNAPSHOT = 8
 
 
 def _orders(spark, data_dir):
@@ -166,32 +166,21 @@ def feature_snapshot_series_job(spark: SparkSession, data_dir: str, first_month:
     """Backfill one feature snapshot per month of a range, each written as its own partition.
 
     The default range runs from the month after the first order to the month after
-    the latest. Every snapshot is computed anew, so late orders reach it; a stopped
-    backfill is completed by running it for the remaining months. Some snapshots
-    run at a time, over one shared copy of the orders.
+    the latest. All snapshots come from one pass over the orders and equal those of
+    ``customer_features_job``; a rerun replaces the months of its range.
     """
     orders = shared_table(distinct_orders(_orders(spark, data_dir).select(*fp.SNAPSHOT_COLUMNS)))
     last_month = last_month or default_snapshot_month(orders)
     if first_month is None:
         first = orders.agg(F.min("order_date")).first()[0]
         first_month = _add_months(first, 1) if first else last_month
-    months = [first_month]
-    while months[-1] < last_month:
-        months.append(_add_months(months[-1], 1))
     path = output_path or job_output(spark, data_dir, "feature_snapshots")
-    fo, ledger, subs, sessions = _lookups(spark, data_dir)
-
-    def write(m: date) -> None:
-        snap = orders.where(F.col("order_date") < F.lit(str(m)).cast("date"))
-        fp.customer_features(snap, fo, ledger, subs, sessions, m, config).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy("month_start_date").parquet(path)
-
-    try:
-        with ThreadPoolExecutor(SNAPSHOTS_AT_ONCE) as pool:
-            list(pool.map(write, months))
-    finally:
-        orders.unpersist()
-    lo, hi = (F.lit(str(m)).cast("date") for m in (months[0], months[-1]))
+    before = orders.where(F.col("order_date") < F.lit(last_month).cast("date"))
+    snapshots = snapshot_series(before, *_lookups(spark, data_dir), first_month, last_month, config)
+    snapshots.repartition("month_start_date", F.pmod("customer_id", F.lit(FILES_PER_SNAPSHOT))).write.mode(
+        "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month_start_date").parquet(path)
+    orders.unpersist()
+    lo, hi = (F.lit(m).cast("date") for m in (first_month, last_month))
     return spark.read.parquet(path).where(F.col("month_start_date").between(lo, hi))
 
 
