@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_CONFIG, LifecycleConfig
 from cohortlens.jobs.shared import shared_table
-from cohortlens.operators.activity import distinct_orders
+from cohortlens.operators.activity import distinct_orders, monthly_activity
 from cohortlens.plans import features as fp
 from cohortlens.plans.feature_series import snapshot_series
+from cohortlens.plans.propensity import TRAINING_MONTHS, order_propensity
 from cohortlens.session import job_output
 from cohortlens.sources.tables import read_table
 
@@ -184,6 +185,28 @@ def feature_snapshot_series_job(spark: SparkSession, data_dir: str, first_month:
     return spark.read.parquet(path).where(F.col("month_start_date").between(lo, hi))
 
 
+def order_propensity_job(spark: SparkSession, data_dir: str, month: date | None = None,
+                         output_path: str | None = None, config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Write and return each customer's chance of an order in ``month``, by default the month after the latest order.
+
+    The model learns from the ``TRAINING_MONTHS`` before it. Only rows dated before
+    ``month`` are read.
+    """
+    orders = _orders(spark, data_dir)
+    month = month or default_snapshot_month(orders)
+    past = shared_table(distinct_orders(
+        orders.select(*fp.SNAPSHOT_COLUMNS).where(F.col("order_date") < F.lit(month).cast("date"))))
+    first_orders, *lookups = _lookups(spark, data_dir)
+    # A recorded first order in or after the month isn't known yet.
+    first_orders = first_orders.where(F.col("first_order_date") < F.lit(month).cast("date"))
+    snapshots = shared_table(snapshot_series(
+        past, first_orders, *lookups, _add_months(month, -TRAINING_MONTHS), month, config))
+    scores = order_propensity(snapshots, monthly_activity(past), F.lit(month).cast("date"))
+    path = output_path or job_output(spark, data_dir, "order_propensity")
+    scores.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month_start_date").parquet(path)
+    return spark.read.parquet(path).where(F.col("month_start_date") == F.lit(month).cast("date")).select(*scores.columns)
+
+
 def _add_months(d: date, n: int) -> date:
     y, mo = divmod(d.year * 12 + d.month - 1 + n, 12)
     return date(y, mo + 1, 1)
