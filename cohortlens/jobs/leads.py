@@ -36,6 +36,11 @@ def lead_totals_job(spark: SparkSession, data_dir: str, config: LifecycleConfig
     return lead_plans.lead_totals(lead_attribution_job(spark, data_dir, config), config)
 
 
+def lead_subtotals_job(spark: SparkSession, data_dir: str, config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
+    """New leads per month, region and channel, with subtotals for every region, channel and month."""
+    return lead_plans.lead_subtotals(lead_facts(spark, data_dir, with_regions=True, config=config), config)
+
+
 def lead_conversion_by_cohort_job(spark: SparkSession, data_dir: str, config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
     """Share of a month's leads whose linked customer places a first order within 30, 60 and 90 days."""
     names = ("leads", "lead_details", "lead_phones", "customer_phones", "first_orders", "geo_regions")

@@ -19,6 +19,7 @@ from cohortlens.plans.lifecycle import (
     retention_metrics,
     segment_reconciliation,
 )
+from cohortlens.plans.survival import dormancy_survival
 from cohortlens.sources.tables import ORDER_KEYS, read_table
 
 
@@ -112,9 +113,11 @@ def customer_segments_job(spark: SparkSession, data_dir: str, config: LifecycleC
     )
 
 
-def approx_active_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct active customers per month and region."""
-    return customers_plans.approx_active_customers(_orders(spark, data_dir), read_table(spark, data_dir, "customers", True))
+def dormancy_survival_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many months new and returning customers keep ordering before they go dormant, per region."""
+    orders, customers = _orders(spark, data_dir), read_table(spark, data_dir, "customers", True)
+    first = customers_plans.refreshed_first_orders(orders, read_table(spark, data_dir, "first_orders", True), customers)
+    return dormancy_survival(orders, first)
 
 
 def late_order_restatement_job(spark: SparkSession, data_dir: str, config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:

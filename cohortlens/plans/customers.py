@@ -7,7 +7,6 @@
 * ``cohort_ltv_curve`` - cohort fare value by age in months, with a running total.
 * ``dormant_customer_roster`` - customers dormant at the start of a month.
 * ``customer_segments`` - the customer dimension as segmented metrics read it.
-* ``approx_active_customers`` - HyperLogLog distinct active customers per month and region.
 * ``late_order_restatement`` - months whose published order count changed after publication.
 * ``reporting_calendar`` / ``next_load_dates`` - date windows of a run and where loads resume.
 """
@@ -117,25 +116,6 @@ def customer_segments(customers: DataFrame, regions: DataFrame, config: Lifecycl
     )
 
 
-def approx_active_customers(orders: DataFrame, customers: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct active customers per month and region.
-
-    Orders are first collapsed to customer-months (map-side combined, so a hot
-    account shrinks to one row per month and task before any shuffle), then take
-    their region; each task keeps one small sketch per (month, region) and only
-    sketches cross the final shuffle.
-    """
-    dim = customers.select(F.col("id").alias("customer_id"), "geo_region_id")
-    x = (
-        orders.select("customer_id", month_start("order_date").alias("month"))
-        .distinct()
-        .join(dim, "customer_id", "left")
-    )
-    return x.groupBy("month", "geo_region_id").agg(
-        F.approx_count_distinct("customer_id", rsd=relative_sd).alias("active_customers")
-    )
-
-
 def late_order_restatement(orders: DataFrame, customers: DataFrame,
                            config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
     """Month-region cells whose order count grew after the month was published."""

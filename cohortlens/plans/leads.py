@@ -107,6 +107,25 @@ def lead_totals(attribution_counts: DataFrame, config: LifecycleConfig = DEFAULT
     return per_region.select(*cols).unionByName(national.select(*cols))
 
 
+def lead_subtotals(facts: DataFrame, config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
+    """New leads per month, region and channel with all their subtotals, from one aggregate.
+
+    ``facts`` carry their region id. ``attribution`` 'all' is the sum over channels and
+    the national region id that over regions, so the rows of 'all' equal ``lead_totals``.
+    """
+    region = F.coalesce(F.col("geo_region_id"), F.lit(config.unknown_lead_region_id)).cast("int")
+    rows = facts.select("month", region.alias("region"), F.col("attribution").alias("channel"), "joined_rows")
+    month, region, channel = (F.col(c) for c in ("month", "region", "channel"))
+    sums = rows.groupingSets([[month, region, channel], [month, region], [month, channel], [month]],
+                             month, region, channel).agg(
+        F.sum("joined_rows").cast("long").alias("leads"),
+        F.grouping("region").alias("no_region"), F.grouping("channel").alias("no_channel"))
+    return sums.select(
+        "month",
+        F.when(F.col("no_region") == 1, config.national_region_id).otherwise(region).cast("int").alias("geo_region_id"),
+        F.when(F.col("no_channel") == 1, "all").otherwise(channel).alias("attribution"), "leads")
+
+
 CONVERSION_DAYS = (30, 60, 90)
 
 

@@ -42,7 +42,7 @@ def partner_month_earnings(clean: DataFrame, config: LifecycleConfig = DEFAULT_C
     )
 
 
-def _measures(earnings: DataFrame) -> DataFrame:
+def tier_measures(earnings: DataFrame) -> DataFrame:
     """Stack the two tiered measures into (month_start, geo_region_id, measure, value)."""
     return earnings.select(
         *GROUP,
@@ -56,7 +56,7 @@ def _measures(earnings: DataFrame) -> DataFrame:
 def partner_tier_cutoffs(earnings: DataFrame, approximate: bool = False, accuracy: int = 10_000) -> DataFrame:
     """p10..p90 (plus p25, p75) of net earnings and revenue per month and region."""
     ps = [p / 100.0 for p in PERCENTILES]
-    stacked = _measures(earnings)
+    stacked = tier_measures(earnings)
     if approximate:
         agg = stacked.groupBy(*GROUP, "measure").agg(
             F.count(F.lit(1)).alias("n_values"), F.percentile_approx("value", ps, accuracy).alias("cuts"))
@@ -89,14 +89,12 @@ def partner_tiers(earnings: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Earnings and revenue deciles and the revenue quartile of every partner-month.
 
     The cutoff table has exactly one row per (month, region, measure), so its size
-    is bounded by months x regions x 2 whatever the number of partners; it is
-    broadcast, which also keeps a very large region-month from becoming a hot
-    join key.
+    is bounded by months x regions x 2 whatever the number of partners, and Spark
+    broadcasts it while it is small.
     """
     def side(measure: str, prefix: str) -> DataFrame:
-        return F.broadcast(cutoffs.where(F.col("measure") == measure).select(
-            *GROUP, *[F.col(f"p{p}").alias(f"{prefix}p{p}") for p in PERCENTILES]
-        ))
+        return cutoffs.where(F.col("measure") == measure).select(
+            *GROUP, *[F.col(f"p{p}").alias(f"{prefix}p{p}") for p in PERCENTILES])
 
     x = earnings.join(side("net_earnings", "e_"), GROUP, "left").join(side("revenue", "r_"), GROUP, "left")
     e_bucket = _decile(F.col("net_partner_earning"), "e_")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cohortlens.jobs import features, ingest, leads, lifecycle, report, tiers
+from cohortlens.jobs import features, ingest, leads, lifecycle, report, streams, tiers
 from cohortlens.plans.reference_sql import load
 from oracle import assert_matches
 
@@ -24,6 +24,9 @@ CASES = {
     "lead_attribution": leads.lead_attribution_job,
     "leads_by_segment": leads.leads_by_segment_job,
     "lead_totals": leads.lead_totals_job,
+    "lead_subtotals": leads.lead_subtotals_job,
+    "dormancy_survival": lifecycle.dormancy_survival_job,
+    "live_dormancy_alerts": streams.live_dormancy_alerts_job,
     "lead_conversion_by_cohort": leads.lead_conversion_by_cohort_job,
     "first_orders_refresh": ingest.first_orders_refresh_job,
     "customer_ltv": features.customer_ltv_job,

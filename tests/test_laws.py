@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from cohortlens.jobs import leads, lifecycle, report
+from cohortlens.jobs import leads, lifecycle, report, summaries
 from cohortlens.plans.report import REPORT_LAYOUT
 
 
@@ -55,7 +55,7 @@ def test_lead_totals_national_is_sum(spark, sf001):
 
 
 def test_approx_active_customers_within_error(spark, sf001):
-    approx = lifecycle.approx_active_customers_job(spark, sf001)
+    approx = summaries.approx_active_customers_job(spark, sf001)
     act = lifecycle.customer_month_activity_job(spark, sf001)
     exact = act.groupBy("month", F.col("geo_region_id").alias("r")).agg(F.count(F.lit(1)).alias("exact"))
     cond = (approx.month == exact.month) & approx.geo_region_id.eqNullSafe(exact.r)

@@ -6,6 +6,8 @@ import pyarrow.parquet as pq
 import pyarrow.compute as pc
 
 from cohortlens.jobs import leads, lifecycle, streams
+from cohortlens.plans.reference_sql import load
+from oracle import assert_matches
 
 
 def _write_slices(src, dest, sort_col, n):
@@ -77,3 +79,28 @@ def test_empty_landing_folder_gives_empty_tables(spark, sf001, scratch_dir):
                                                   checkpoint_path=os.path.join(scratch_dir, "ckpt"))
     assert got.count() == 0
     assert got.columns == lifecycle.customer_month_activity_job(spark, sf001).columns
+
+
+def test_alerts_equal_the_whole_table_after_any_cut_and_a_restart(spark, sf001, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    parts = _write_slices(os.path.join(sf001, "spot_orders.parquet"), os.path.join(scratch_dir, "staging"), "loaded_at", 5)
+    where = dict(orders_path=landing, log_path=os.path.join(scratch_dir, "log"),
+                 checkpoint_path=os.path.join(scratch_dir, "ckpt"))
+    for name, taken in (("first", parts[:2]), ("all", [parts[0], *parts[2:]])):  # the first file arrives twice
+        for p in taken:
+            os.link(p, os.path.join(landing, f"{name}-{os.path.basename(p)}"))
+        got = streams.live_dormancy_alerts_job(spark, sf001, max_files_per_trigger=1, **where)
+        so_far = os.path.join(scratch_dir, name)
+        os.makedirs(so_far)
+        pq.write_table(pq.read_table(landing), os.path.join(so_far, "spot_orders.parquet"))
+        assert_matches(got, so_far, load("live_dormancy_alerts"))
+    returned = got.where("event = 'returned'").select("customer_id", "alert_date")
+    flags = lifecycle.reactivation_flags_job(spark, sf001).where("reactivated")
+    assert returned.count() == flags.count() > 0
+
+
+def test_no_orders_give_no_alerts(spark, sf001, scratch_dir):
+    got = streams.live_dormancy_alerts_job(spark, sf001, orders_path=scratch_dir, log_path=f"{scratch_dir}-log",
+                                           checkpoint_path=f"{scratch_dir}-ckpt")
+    assert got.columns == ["customer_id", "event", "last_active_month", "alert_date"] and got.count() == 0
