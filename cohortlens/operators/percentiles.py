@@ -34,6 +34,21 @@ from pyspark.sql import functions as F
 PARTS = 10_000
 
 
+def _join_group(rows: DataFrame, values: DataFrame, keys: Sequence[str], step: str) -> DataFrame:
+    """Add the columns of ``values``, one row per group, to the rows of each group.
+
+    Spark can split a group that holds a large share of all rows only if both sides
+    of the join are shuffled for it and nothing relies on their partitions. So the
+    join compares structs of the keys and the name of the ``step``, on which
+    neither an aggregate nor another join is partitioned.
+    """
+    def group(df: DataFrame) -> Column:
+        return F.struct(F.lit(step).alias("step"), *[df[k] for k in keys])
+
+    named = values.select(group(values).alias("_group"), *[c for c in values.columns if c not in keys])
+    return rows.join(named, group(rows) == named["_group"]).drop("_group")
+
+
 def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str | Column, ps: Sequence[float],
                       weight_col: str | None = None, buckets: int = 64, accuracy: int = 10_000,
                       direct_limit: int = 10_000) -> DataFrame:
@@ -53,7 +68,7 @@ def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str |
         .groupBy(*g, "v").agg(F.sum("w").alias("n"))
     )
     sizes = counts.groupBy(*g).agg(F.sum("n").alias("n_values"), F.count(F.lit(1)).alias("distinct_values"))
-    tagged = counts.join(sizes, g)
+    tagged = _join_group(counts, sizes, g, "sizes")
 
     # Ordinary groups: a window over at most ``direct_limit`` distinct values.
     # Wanted 0-based ranks: for each percentile, the floor and ceiling of its position,
@@ -82,7 +97,7 @@ def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str |
     else:
         bound_col, bucket = F.array().cast("array<double>"), F.lit(0)
     bounds = big.groupBy(*g).agg(bound_col.alias("bounds"))
-    bucketed = big.join(bounds, g).withColumn("bucket", bucket)
+    bucketed = _join_group(big, bounds, g, "bounds").withColumn("bucket", bucket)
     per_bucket = bucketed.groupBy(*g, "bucket").agg(F.sum("n").alias("bn"), F.first("n_values").alias("n_values"))
     w_cum = Window.partitionBy(*g).orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     per_bucket = per_bucket.withColumn("cum", F.sum("bn").over(w_cum)).withColumn("before", F.col("cum") - F.col("bn"))

@@ -36,3 +36,23 @@ def test_ranks_are_whole_numbers(spark):
     df = spark.createDataFrame([(1, 0.59 + i) for i in range(91)], "g int, v double")
     for limit in (0, 10_000):
         assert exact_percentiles(df, ["g"], "v", [0.7], direct_limit=limit).first().cuts == [63.59]
+
+
+def test_a_hot_group_is_split_over_tasks(spark):
+    """Without broadcasts, no join leaves a group with most of the values to one task."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}
+    rows = spark.range(0, 400_000, 1, 8).selectExpr("if(id % 10 < 9, 1, id % 500) g", "cast(id * 7919 % 399989 as double) v")
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = exact_percentiles(rows, ["g"], "v", [0.5])
+        hot = next(r for r in found.collect() if r.g == 1)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value) if value is not None else spark.conf.unset(name)
+    assert hot.cuts[0] == rows.where("g = 1").selectExpr("percentile(v, 0.5)").first()[0]
+    assert "skew=true" in plan
