@@ -1,194 +1,131 @@
-"""Mix sources to target weights with a Pfair timetable (Baruah et al., 1996), or to smoothed shares of any size."""
+"""Mix sources to target weights with a Pfair timetable of row blocks (Baruah et al., 1996)."""
 
 from __future__ import annotations
 
 import heapq
+from collections import Counter
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.tables import numbered, with_rank
 from cohortlens.operators.relational import small_dimension
 
-#: Sources in a timetable of given weights.
-MAX_SOURCES = 10_000
+#: Blocks of a timetable, about; longer mixes have longer blocks.
+BLOCKS = 1 << 17
 BROADCAST_SOURCES = 200_000
-#: Smoothed shares are whole numbers of about this sum; times a place in the mix they must fit 63 bits.
-SHARES = 1 << 31
-#: More than a source can be ahead of its smoothed share.
-SPARE_TURNS = 4
+#: Smoothed shares are whole numbers of about this sum.
+SHARES = 1 << 60
 
 
-def source_parts(rows: DataFrame, source: str, weights: dict[str, int]) -> DataFrame:
-    """(source, n, parts): the rows of each source and its weight.
+def timetable(weights: list[int], needed: list[int]) -> list[int]:
+    """Which source takes each slot, until every source has had the blocks that it needs.
+
+    With share w = weight / sum of weights, block k of a source is released at slot
+    floor(k / w) and due by slot ceil((k + 1) / w). Of the released blocks, each
+    slot takes the one due first. So after any number of slots, every source has
+    less than one block more or less than its share of them.
+    """
+    whole, left = sum(weights), sum(n > 0 for n in needed)
+    served = [0] * len(weights)
+    waiting, ready, order = [(0, i) for i in range(len(weights))], [], []
+    while left:
+        while waiting and waiting[0][0] <= len(order):
+            _, i = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(served[i] + 1) * whole // weights[i]), i))
+        _, i = heapq.heappop(ready)
+        order.append(i)
+        served[i] += 1
+        left -= served[i] == needed[i]
+        heapq.heappush(waiting, (served[i] * whole // weights[i], i))
+    return order
+
+
+def source_shares(counts: DataFrame, weights: dict[str, int] | None, smoothing: float) -> DataFrame:
+    """Add share, a source's part of the mix, to (source, n).
 
     A source that ``weights`` doesn't name is an error rather than a silent loss.
     """
-    counts = rows.groupBy(F.col(source).alias("source")).agg(F.count("*").alias("n"))
+    if not weights:
+        size = F.pow(F.col("n").cast("double"), F.lit(smoothing))
+        total = counts.select(F.sum(size)).scalar()
+        return counts.withColumn("share", size / total)
     if min(weights.values()) < 1:
         raise ValueError("weights are whole numbers of at least 1")
     known = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
     missing = F.raise_error(F.concat(F.lit("no target weight for source "), F.coalesce("source", F.lit("null"))))
     found = F.when(F.col("source").isNotNull(), F.try_element_at(known, F.col("source")))
-    return counts.withColumn("parts", F.coalesce(found, missing.cast("int")).cast("long"))
-
-
-def merge_steps(shares: list[int]) -> list[list[tuple[int, int, int]]]:
-    """How to find the place in the mix of each turn of an entry with one of these shares.
-
-    The two least shares are merged until one is left, as in a Huffman tree. Of the
-    first t places of a merged entry, its first part takes t times its share of
-    them, rounded. So turn k of a part is turn (k * whole + shift) div part of the
-    merged entry, for the (whole, shift, part) listed here from the entry upwards.
-    """
-    steps: list[tuple[int, int, int] | None] = [None] * len(shares)
-    above = [-1] * len(shares)
-    heap = [(share, i) for i, share in enumerate(shares)]
-    heapq.heapify(heap)
-    while len(heap) > 1:
-        (a, i), (b, j) = heapq.heappop(heap), heapq.heappop(heap)
-        whole, half = a + b, (a + b) // 2
-        steps[i], steps[j] = (whole, whole - half - 1, a), (whole, half, b)
-        above[i] = above[j] = len(above)
-        heapq.heappush(heap, (whole, len(above)))
-        above.append(-1)
-        steps.append(None)
-    found = []
-    for i in range(len(shares)):
-        way = []
-        while above[i] >= 0:
-            way.append(steps[i])
-            i = above[i]
-        found.append(way)
-    return found
-
-
-def smoothed_shares(rows: DataFrame, source: str, smoothing: float) -> tuple[DataFrame, DataFrame]:
-    """(source, n, nth) of each source, and (_size, _sources, _share, _steps) of each number of rows.
-
-    Sources with equally many rows take turns within one entry, so there are far
-    fewer entries than sources: less than the root of twice the number of rows.
-    """
-    counts = rows.groupBy(F.col(source).alias("source")).agg(F.count("*").alias("n"))
-    counts = counts.withColumn("nth", F.row_number().over(Window.partitionBy("n").orderBy("source")) - 1)
-    sizes = sorted(tuple(x) for x in counts.groupBy("n").agg(F.count("*")).collect())
-    weights = [sources * float(n) ** smoothing for n, sources in sizes]
-    shares = [max(1, round(w / sum(weights) * SHARES)) for w in weights]
-    entries = [(n, sources, share / sum(shares) / sources, steps)
-               for (n, sources), share, steps in zip(sizes, shares, merge_steps(shares))]
-    return counts, rows.sparkSession.createDataFrame(
-        entries, "_size long, _sources long, _share double, _steps array<struct<whole: long, shift: long, part: long>>")
-
-
-def timetable(parts: DataFrame) -> DataFrame:
-    """(source, turn, slot, slots): which slot of a period takes each turn of a source.
-
-    With weight w = parts / slots, turn k of a source may start from slot
-    floor(k / w) and is due by slot ceil((k + 1) / w). Of the turns that may start,
-    each slot takes the one due first. This keeps every source within one turn of
-    its share at every slot, and exactly on it at the end of a period. The table
-    has one row per part, whatever the size of the corpus.
-    """
-    period = parts.groupBy().agg(F.sort_array(F.collect_list(F.struct("source", "parts"))).alias("who"),
-                                 F.sum("parts").alias("slots"))
-    period = period.where(F.when(F.size("who") <= MAX_SOURCES, True).otherwise(
-        F.raise_error(F.lit(f"more than {MAX_SOURCES} sources")).cast("boolean")))
-    who, slots = F.col("who"), F.col("slots")
-
-    def place(state: Column, slot: Column) -> Column:
-        def due(source: Column, i: Column) -> Column:
-            turn = F.get(state["served"], i)
-            starts = F.floor(turn * slots / source["parts"])
-            ends = F.ceil((turn + 1) * slots / source["parts"])
-            return F.when((turn < source["parts"]) & (starts <= slot),
-                          F.struct(ends.cast("long").alias("due"), i.alias("i")))
-
-        first = F.array_min(F.transform(who, due))["i"]
-        return F.struct(
-            F.transform(state["served"], lambda n, i: n + F.when(i == first, 1).otherwise(0)).alias("served"),
-            F.concat(state["order"], F.array(first)).alias("order"))
-
-    start = F.struct(F.transform(who, lambda _: F.lit(0).cast("long")).alias("served"),
-                     F.array().cast("array<int>").alias("order"))
-    order = F.aggregate(F.sequence(F.lit(0).cast("long"), slots - 1), start, place)["order"]
-    turns = period.where(F.size("who") > 0).select("who", "slots", F.posexplode(order).alias("slot", "i"))
-    turn = F.row_number().over(Window.partitionBy("i").orderBy("slot")) - 1
-    return turns.select(F.get("who", F.col("i"))["source"].alias("source"), turn.alias("turn"), "slot", "slots")
+    weighted = counts.withColumn("share", F.coalesce(found, missing.cast("int")).cast("double"))
+    return weighted.withColumn("share", F.col("share") / weighted.select(F.sum("share")).scalar())
 
 
 def mix_sources(df: DataFrame, source: str = "source", weights: dict[str, int] | None = None,
-                smoothing: float = 0.7, block_rows: int = 1, length: str | None = None) -> DataFrame:
+                smoothing: float = 0.7, block_rows: int | None = None, length: str | None = None,
+                blocks: int = BLOCKS) -> DataFrame:
     """Interleave the rows of all sources so that each source has its target share.
 
     That is its part of ``weights``, or else of all row counts to the power ``smoothing``.
 
-    Rows are taken in blocks of ``block_rows``. The mix is as long as it must be
-    for every row to occur: sources that are scarce against their weight come round
-    again, and ``epoch`` counts their passes from 0. ``position`` is the place in
-    the mix, without gaps. At any block of the mix, each source is less than one
-    block away from its weight, or a few blocks from its smoothed share, however
-    long the mix and rare the source. With ``length``, a column of that name holds the
-    number of places in the mix.
+    The mix is as long as it must be for every row to occur: sources that are scarce
+    against their share come round again, and ``epoch`` counts their passes from 0.
+    ``position`` is the place in the mix, without gaps. Rows are taken in blocks of
+    ``block_rows``, by default one row while that gives no more than about ``blocks``
+    blocks. Each source is less than one block away from its share after any block
+    of the mix. With ``length``, a column of that name holds the number of places in the mix.
+
+    The driver makes the timetable, from the counts of all sources whose part of the
+    mix fills a block. Smaller sources can't be a block away from their share, however
+    many they are: those of about equal size take turns as one, in blocks of their own.
 
     Null is a source of its own. Repeated rows are separate rows. An empty table
-    gives an empty mix. Columns named ``position`` or ``epoch`` are replaced.
+    gives an empty mix. Columns named ``position`` or ``epoch`` are replaced, all others kept.
     """
-    rows = numbered(df.drop("position", "epoch"), "mix", F.col(source))
-    # The mix ends with the block in which the last source has completed its first pass.
-    last_block = F.floor((F.col("n") - 1) / block_rows)
-    everywhere = Window.partitionBy(F.lit(0))
-    block = F.floor(F.col("_place") / block_rows)
-    ranked = with_rank(rows, F.col(source), "_rank")
-
-    def with_places(df: DataFrame) -> DataFrame:
-        last = F.greatest("_rank", F.col("_turns") * block_rows - 1)
-        return df.withColumn("_place", F.explode(F.sequence(F.col("_rank"), last, F.col("_n"))))
-
-    if weights:
-        parts = source_parts(rows, source, weights)
-        slots = timetable(parts).select(F.col("source").alias("_s"), F.col("turn").alias("_turn"),
-                                        F.col("slot").alias("_slot"), F.col("slots").alias("_slots"))
-
-        def block_position(block: Column) -> Column:
-            return F.floor(block / F.col("_parts")) * F.col("_slots") + F.col("_slot")
-
-        sizes = (
-            parts.join(slots, F.col("source").eqNullSafe(F.col("_s")) & (last_block % F.col("parts") == F.col("_turn")))
-            .withColumn("_parts", F.col("parts"))
-            .select(F.col("source").alias("_source"), F.col("n").alias("_n"), "_parts",
-                    F.max(block_position(last_block)).over(everywhere).alias("_end"), "_slots")
-            .withColumn("_turns", F.ceil((F.col("_end") + 1) / F.col("_slots")) * F.col("_parts"))
-            .drop("_slots")
-        )
-        placed = with_places(ranked.join(F.broadcast(sizes), F.col(source).eqNullSafe(F.col("_source")))).join(
-            F.broadcast(slots), F.col(source).eqNullSafe(F.col("_s")) & (block % F.col("_parts") == F.col("_turn")))
-    else:
-        counts, entries = smoothed_shares(rows, source, smoothing)
-
-        def block_position(block: Column) -> Column:
-            return F.aggregate("_steps", (block * F.col("_sources") + F.col("_nth")).cast("long"), lambda turn, step: (
-                F.call_function("div", turn * step["whole"] + step["shift"], step["part"])))
-
-        end = counts.select("n", F.col("nth").alias("_nth")).join(F.broadcast(entries), F.col("n") == F.col("_size")).agg(
-            F.max(block_position(last_block)).alias("_end"))
-        # Some turns more than the share of the mix; those after its end are left out below.
-        entries = entries.crossJoin(F.broadcast(end)).withColumn(
-            "_turns", F.ceil((F.col("_end") + 1) * F.col("_share")) + SPARE_TURNS)
-        sizes = counts.select(F.struct("source").alias("_source"), F.col("n").alias("_n"), F.col("nth").alias("_nth"))
-        placed = with_places(
-            ranked.join(small_dimension(sizes, BROADCAST_SOURCES),
-                        F.struct(F.col(source).alias("source")) == F.col("_source"))
-            .join(F.broadcast(entries), F.col("_n") == F.col("_size")))
-    return (
-        placed.withColumn("_block", block_position(block))
-        .where("_block <= _end")
-        .withColumns({
-            "position": (F.col("_block") * block_rows + F.col("_place") % block_rows).cast("long"),
-            "epoch": F.floor(F.col("_place") / F.col("_n")).cast("int"),
-        })
-        .select(*[c for c in rows.columns if c != "row_id"], "position", "epoch",
-                *([((F.col("_end") + 1) * block_rows).alias(length)] if length else []))
-    )
+    kept = [c for c in df.columns if c not in ("position", "epoch")]
+    rows = df.select(F.struct(*kept).alias("_kept"), F.struct(F.col(source).alias("source")).alias("_source"))
+    turns = source_shares(df.groupBy(F.col(source).alias("source")).agg(F.count("*").alias("n")), weights, smoothing)
+    total = turns.agg(F.max(F.col("n") / F.col("share"))).first()[0] or 0.0
+    size = block_rows or max(1, -(-int(total) // blocks))
+    # Small sources of about equal size also repeat about equally often.
+    small = F.lit(not weights) & (F.col("share") * total < size)
+    turns = turns.select(F.struct("source").alias("_of"), "n", "share", F.when(
+        small, F.floor(F.log2(F.col("n").cast("double")))).alias("_pool"))
+    rows = rows.join(small_dimension(turns.select("_of", "_pool"), BROADCAST_SOURCES), F.col("_source") == F.col("_of"))
+    entry = F.struct("_pool", F.when(F.col("_pool").isNull(), F.col("_source")).alias("own"))
+
+    own = turns.where("_pool is null").select("_of.source", "n", "share").orderBy(F.desc("share"), "source").collect()
+    pools = turns.groupBy("_pool").agg(F.sum("n"), F.sum("share")).where("_pool is not null").orderBy("_pool").collect()
+    # The pools are one source of the timetable: all that each holds of the mix, one pool after the other.
+    held = [max(n, round(share * total)) for _, n, share in pools]
+    shares = [x.share for x in own] + [sum(share for _, _, share in pools)] * bool(pools)
+    order = timetable([max(1, round(share * SHARES)) for share in shares],
+                      [-(-x.n // size) for x in own] + [-(-sum(held) // size)] * bool(pools))
+    served = Counter(order)
+    entries = df.sparkSession.createDataFrame(
+        [((None, (x.source,)), i, x.n, 0, served[i] * size) for i, x in enumerate(own)]
+        + [((pool, None), len(own), n, sum(held[:i]), sum(held[:i + 1])) for i, (pool, n, _) in enumerate(pools)],
+        f"_e struct<_pool: long, own: struct<source: {df.schema[source].dataType.simpleString()}>>, "
+        "_i int, _n long, _first long, _end long")
+
+    slots = df.sparkSession.range(1 if order else 0).select(
+        F.posexplode(F.split(F.lit(",".join(map(str, order))), ",")).alias("_slot", "_who"))
+    slots = slots.withColumn("_turn", F.row_number().over(Window.partitionBy("_who").orderBy("_slot")) - 1)
+    filled = F.when(F.col("_who") == len(own), F.greatest(F.lit(0), F.least(
+        F.lit(size), sum(held) - F.col("_turn") * size))).otherwise(size)
+    before = Window.orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)  # as many rows as blocks
+    slots = slots.select(F.col("_who").cast("int").alias("_who"), "_turn",
+                         F.coalesce(F.sum(filled).over(before), F.lit(0)).alias("_start"))
+
+    ranked = with_rank(numbered(rows.withColumn("_entry", entry), "mix", F.col("_entry")), F.col("_entry"), "_rank")
+    place = F.explode(F.sequence(F.col("_first") + F.col("_rank"), F.col("_end") - 1, F.col("_n")))
+    placed = ranked.join(small_dimension(entries, BROADCAST_SOURCES),
+                         F.col("_entry") == F.col("_e")).withColumn("_place", place)
+    places = sum(size for i in order if i < len(own)) + sum(held)
+    return placed.join(
+        small_dimension(slots, 2 * BLOCKS), (F.col("_i") == F.col("_who")) & (F.floor(F.col("_place") / size) == F.col("_turn"))
+    ).select(
+        "_kept.*", (F.col("_start") + F.col("_place") % size).cast("long").alias("position"),
+        F.floor((F.col("_place") - F.col("_first")) / F.col("_n")).cast("int").alias("epoch"),
+        *([F.lit(places).cast("long").alias(length)] if length else []))
 
 
 def source_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,8 +135,11 @@ def source_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pipeline stage: the documents in mixed order, repeated where their source needs it."""
+    """Pipeline stage: the documents in mixed order, repeated where their source needs it.
+
+    Written as files, they stand in that order from the first row of the first file on.
+    """
     files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    mixed = mix_sources(docs, length="_length")
     file = F.floor(F.col("position") * files / F.col("_length")).cast("int")
-    mixed = mix_sources(docs, length="_length").repartitionById(files, file)
-    return mixed.sortWithinPartitions("position").select(*docs.columns)
+    return mixed.repartitionById(files, file).sortWithinPartitions("position").select(*docs.columns)

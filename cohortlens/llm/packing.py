@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
 from struct import pack
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -183,6 +184,28 @@ def pack_pieces(pieces: DataFrame, key: str, window: int = WINDOW_TOKENS,
         pack_group, f"{fields}, sequence_id long, offset long")
 
 
+def pack_in_order(pieces: DataFrame, order: Sequence[str], window: int = WINDOW_TOKENS,
+                  pieces_per_group: int = PIECES_PER_GROUP) -> DataFrame:
+    """Like ``pack_pieces``, but sequences follow the columns ``order`` when sorted by their id.
+
+    Each group of pieces that follow one another is packed by itself. So a piece
+    moves by no more than a group, and a mix of sources stays a mix along the sequences.
+    """
+
+    def pack_run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        following = TaskContext.get().partitionId() << 32
+        for frame in frames:
+            for at in range(0, len(frame), pieces_per_group):
+                group = frame[at:at + pieces_per_group]
+                sequence, offset = best_fit_decreasing(group["length"].to_numpy(), window)
+                yield group.assign(sequence_id=following + sequence, offset=offset)
+                following += int(sequence.max()) + 1
+
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
+    return pieces.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(
+        pack_run, f"{fields}, sequence_id long, offset long")
+
+
 def pack_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", tokenizer_file: str | None = None,
                    window: int = WINDOW_TOKENS) -> DataFrame:
     """Tokenise and pack whole documents; one row per piece, with its place in its sequence.
@@ -201,6 +224,13 @@ def packed_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))
 
 
-def packed_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pipeline stage: the packed pieces of the documents."""
-    return pack_documents(docs)
+def packed_stage(spark: SparkSession, docs: DataFrame, data_dir: str, window: int = WINDOW_TOKENS) -> DataFrame:
+    """Pipeline stage: the packed pieces of the documents, in sequences that follow the order of the rows.
+
+    ``docs`` is read from Parquet files; their names and rows give the order.
+    """
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    row = F.struct(F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"), "doc_id")
+    pieces = written(token_pieces(docs.select(row.alias("place"), "text"), "place", "text", file, window), "pieces")
+    packed = pack_in_order(pieces.select("place.*", *pieces.columns[1:]), ["file", "row", "start"], window)
+    return packed.drop("file", "row")

@@ -7,13 +7,15 @@ import re
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlens.llm.language_model import score_documents
 from cohortlens.llm.mixing import mix_sources, mixed_documents
 from cohortlens.llm.near_text import distinct_documents, near_duplicates
-from cohortlens.llm.packing import TokenBytes, best_fit_decreasing, pack_documents
+from cohortlens.llm.packing import TokenBytes, best_fit_decreasing, pack_documents, packed_stage
 from cohortlens.llm.quality import good_documents, judge_documents
 from cohortlens.llm.sharding import shard_rows
+from cohortlens.llm.tables import written
 
 
 def prose(seed, n):
@@ -57,17 +59,21 @@ def test_mix_is_never_a_block_away_from_its_target(documents, block_rows):
         r.position for r in mix if r.epoch == 0 and r.source == "a")
 
 
-def test_rare_sources_keep_their_share(spark):
-    sizes = {"a": 30_000, "b": 20_000, "c": 700, "d": 1, "e": 1}
-    rows = spark.range(sum(sizes.values())).selectExpr(
-        "id", "case when id < 30000 then 'a' when id < 50000 then 'b' when id < 50700 then 'c' "
-        "when id = 50700 then 'd' else 'e' end source")
-    mix = mix_sources(rows).select("position", "source", "id").toPandas().sort_values("position")
-    assert (mix["position"].to_numpy() == range(len(mix))).all() and mix["id"].nunique() == 50_702
+@pytest.mark.parametrize("blocks", [1 << 17, 900])
+def test_all_sources_stay_within_a_block_of_their_share(spark, blocks):
+    sizes = {"a": 30_000, "b": 20_000, "c": 700, "d": 1, "e": 1, **{f"small{i}": 1 + i % 3 for i in range(200)}}
+    rows = spark.createDataFrame(list(sizes.items()), "source string, n int").selectExpr(
+        "source", "explode(sequence(1, n)) id")
     total = sum(n ** 0.7 for n in sizes.values())
+    mix = mix_sources(rows, blocks=blocks).toPandas().sort_values("position", ignore_index=True)
+    assert (mix["position"] == range(len(mix))).all()
+    assert (mix["epoch"] == 0).sum() == sum(sizes.values()) == len(mix[["source", "id"]].drop_duplicates())
+    block = -(-int(max(n ** 0.3 for n in sizes.values()) * total) // blocks)
+    assert (block == 1) == (blocks > 900)
     for source, n in sizes.items():
-        away = (mix["source"] == source).cumsum().to_numpy() - (mix["position"].to_numpy() + 1) * n ** 0.7 / total
-        assert abs(away).max() < 2
+        away = (mix["source"] == source).cumsum() - (mix["position"] + 1) * n ** 0.7 / total
+        # Within a block, its source runs ahead by up to another block.
+        assert abs(away).max() < (1 if block == 1 else 2 * block)
 
 
 def test_mix_takes_any_number_of_sources(spark):
@@ -82,6 +88,8 @@ def test_mix_keeps_odd_rows(spark, documents):
     assert collections.Counter(r.doc_id for r in mix.where("epoch = 0").collect()) == collections.Counter(
         r[0] for r in ROWS)
     assert mixed_documents(spark, documents(ROWS), "").columns == documents(ROWS).columns
+    named = documents(ROWS).withColumn("row_id", F.lit(5)).withColumn("_row", F.lit(6))
+    assert mix_sources(named).select("row_id", "_row").distinct().count() == 1
     assert mix_sources(documents([])).count() == 0
     with pytest.raises(Exception, match="no target weight"):
         mix_sources(documents(ROWS), weights={"a": 1}).count()
@@ -172,6 +180,37 @@ def test_packing_holds_every_token_once(documents, tokenizer_file):
     assert pack_documents(documents([])).count() == 0
 
 
+def test_packed_sequences_keep_the_mix(spark, documents, monkeypatch):
+    monkeypatch.setattr("cohortlens.llm.packing.pack_in_order.__defaults__", (64, 100))
+    rows = [(i, " ".join(prose(i, 5 + i % 40)), "aaab"[i % 4]) for i in range(2000)]
+    docs = written(mixed_documents(spark, documents([*rows, (None, None, "a")]), ""), "mixed")
+    mix = [r.doc_id for r in docs.select("doc_id", "_metadata.file_name", "_metadata.row_index").orderBy(
+        "file_name", "row_index").collect()]
+    got = packed_stage(spark, docs, "", 64).orderBy("sequence_id", "offset").collect()
+    starts = [r.doc_id for r in got if r.start == 0]
+    assert collections.Counter(starts) == collections.Counter(mix)
+    source, share = {r[0]: r[2] for r in rows}, 500 ** 0.7 / (500 ** 0.7 + 1501 ** 0.7)
+    for at in range(0, len(starts) - 400, 400):  # a stretch of the sequences has the documents and shares of its stretch of the mix
+        assert len(set(starts[at:at + 400]) - set(mix[max(0, at - 100):at + 500])) == 0
+        assert abs(sum(source.get(d) == "b" for d in starts[at:at + 400]) / 400 - share) < 0.05
+    filled = collections.Counter()
+    for r in got:
+        assert r.offset == filled[r.sequence_id]
+        filled[r.sequence_id] += r.length
+    assert max(filled.values()) <= 64
+
+
+def test_pipeline_keeps_one_of_each_text_and_drops_bad_ones(spark, documents, scratch_dir):
+    import corpus_pipeline
+
+    rows = [(i, " ".join(prose(i, 80)), "ab"[i % 2]) for i in range(60)]
+    rows += [(100 + i, rows[i][1], "a") for i in range(5)] + [(200, "too short", "a"), (201, None, None)]
+    documents(rows).write.parquet(f"{scratch_dir}/documents.parquet")
+    packed = corpus_pipeline.run(spark, scratch_dir)
+    assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == set(range(60))
+    assert packed.groupBy("sequence_id").sum("length").agg({"sum(length)": "max"}).first()[0] <= 2048
+
+
 def test_best_fit_takes_the_tightest_window():
     import numpy as np
 
