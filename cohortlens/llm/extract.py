@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from itertools import accumulate
@@ -56,6 +57,7 @@ class Page(HTMLParser):
         self.pieces: list[tuple[int, str | None]] = []
         self.doubtful: dict[int, set[str]] = {}
         self.open: list[tuple[str, int, str]] = [("page", 0, "")]  # tag, element, why it is left out
+        self.open_tags: Counter[str] = Counter()  # so that no open element is searched for in vain
         self.feed(_CUT_TAG.sub("", html))
         self.close()
         self.pop(0)
@@ -65,6 +67,7 @@ class Page(HTMLParser):
     def pop(self, to: int) -> None:
         while len(self.open) > to:
             tag, element, left_out = self.open.pop()
+            self.open_tags[tag] -= 1
             if not left_out:
                 self.ends[element] = len(self.tags)
                 if tag in BLOCKS:
@@ -79,7 +82,7 @@ class Page(HTMLParser):
         return ""
 
     def in_article(self) -> bool:
-        return any(t in ("article", "main") for t, _, _ in self.open)
+        return self.open_tags["article"] + self.open_tags["main"] > 0
 
     def doubts(self, tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
         """The words for which an element may not be part of the article."""
@@ -87,7 +90,7 @@ class Page(HTMLParser):
             return set()
         names = {x.lower() for name, value in attrs if name in ("class", "id", "role") and value
                  for x in _NAME.findall(value)} & (NOT_ARTICLE | COMMENTS)
-        if names and any(t in HEADINGS for t in (tag, *(t for t, _, _ in self.open))):
+        if names and (tag in HEADINGS or any(self.open_tags[t] > 0 for t in HEADINGS)):
             return set()
         if "header" in names and self.in_article():
             names.remove("header")
@@ -116,8 +119,11 @@ class Page(HTMLParser):
             elif tag in ("td", "th"):
                 self.pieces.append((element, " "))
         self.open.append((tag, element, left_out))
+        self.open_tags[tag] += 1
 
     def close_open(self, tags: set[str], beyond: set[str]) -> None:
+        if not any(self.open_tags[tag] > 0 for tag in tags):
+            return
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at][0] in tags:
                 return self.pop(at)
@@ -128,6 +134,8 @@ class Page(HTMLParser):
         self.handle_starttag(tag, attrs)  # the slash means nothing in HTML
 
     def handle_endtag(self, tag: str) -> None:
+        if self.open_tags[tag] <= 0:
+            return
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at][0] == tag:
                 return self.pop(at)
@@ -247,7 +255,8 @@ class Page(HTMLParser):
             articles = [i for i in marked if self.tags[i] == "article"]
             return [(articles or marked)[-1]]
         threshold = min(density[i] for i in way)
-        beside = {i for i in range(1, len(density)) if self.parents[i] in way[1:] and i not in way
+        on_way, above = set(way), set(way[1:])
+        beside = {i for i in range(1, len(density)) if i not in on_way and self.parents[i] in above
                   and (density[i] >= threshold or self.tags[i] in HEADINGS)}
         return sorted({core, *beside})
 

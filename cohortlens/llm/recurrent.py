@@ -16,6 +16,8 @@ RARE = 5
 END = 0
 CODES = CLASSES * WORDS + RARE
 STEPS, LANES = 16, 256
+#: Steps times lanes to which short documents beside a long one may grow a layout.
+CELLS = 4_000_000
 RATE = 0.01
 SHAPES = {
     "inputs": (CODES, 3 * HIDDEN), "state": (HIDDEN, 3 * HIDDEN),
@@ -53,9 +55,12 @@ class Lanes(NamedTuple):
 
 
 def lay_out(documents: list[np.ndarray], lanes: int = LANES) -> Lanes:
-    """Give each document, longest first, to the lane that is shortest so far."""
+    """Give each document, longest first, to the lane that is shortest so far.
+
+    The lanes are as long as the longest document, so a very long one gets few beside it.
+    """
     longest, total = max(map(len, documents)), sum(map(len, documents))
-    lanes = max(1, min(lanes, len(documents), max(64, total // longest)))
+    lanes = max(1, min(lanes, len(documents), min(64, CELLS // longest), total // longest))
     heap = [(0, lane) for lane in range(lanes)]
     places = np.zeros((len(documents), 3), np.int64)
     for d in sorted(range(len(documents)), key=lambda d: -len(documents[d])):

@@ -18,6 +18,8 @@ from cohortlens.llm.tables import scratch_path, written
 
 LINE = "\r\n"
 RECORDS_PER_FILE = 4000
+#: Readers take an archive as a whole; Spark can't hold 2 GB in one value.
+BYTES_PER_FILE = 1 << 30
 CAPTURES_PER_RANGE = 50_000
 BROADCAST_ROWS = 200_000
 RECORD_ID = "urn:page:"
@@ -70,8 +72,17 @@ def write_archives(pages: DataFrame, path: str, captured_at: datetime, smallest_
         F.lit(f"Content-Type: application/http; msgtype=response{LINE}Content-Length: "), F.octet_length(body),
         F.lit(LINE * 2), body)
     # Two line ends close a record, so the text writer's line separator completes the format.
-    rows.select(record.alias("value")).write.option("lineSep", LINE * 2).option(
-        "maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    records = rows.select("size", record.alias("value"))
+    usual = BYTES_PER_FILE // RECORDS_PER_FILE
+    largest = rows.agg(F.max("size")).first()[0] or 0
+
+    def write(some: DataFrame, per_file: int, mode: str = "error") -> None:
+        some.select("value").write.mode(mode).option("lineSep", LINE * 2).option(
+            "maxRecordsPerFile", per_file).text(path)
+
+    write(records.where(F.col("size") <= usual), RECORDS_PER_FILE)
+    if largest > usual:
+        write(records.where(F.col("size") > usual), max(1, BYTES_PER_FILE // largest), "append")
 
 
 def url_key(url: str) -> str:

@@ -4,13 +4,16 @@ import base64
 import hashlib
 import math
 import random
+import time
 from datetime import datetime, timezone
 
+import numpy as np
 import pandas as pd
 
 from cohortlens.llm.chat import format_conversations, read_back
 from cohortlens.llm.extract import Page, extract_main_text
 from cohortlens.llm.near_vectors import _hashed, near_vectors
+from cohortlens.llm.recurrent import CELLS, lay_out
 from cohortlens.llm.tables import scratch_path
 from cohortlens.llm.warc import capture_histories, merge_runs, write_archives
 
@@ -37,6 +40,36 @@ def test_archives_return_every_page(spark):
     assert [r.url_key for r in got] == sorted(r.url_key for r in got)
 
 
+def test_archives_of_large_pages_stay_small(spark, monkeypatch):
+    monkeypatch.setattr("cohortlens.llm.warc.BYTES_PER_FILE", 40_000)
+    monkeypatch.setattr("cohortlens.llm.warc.RECORDS_PER_FILE", 20)
+    path = scratch_path(spark, "archives")
+    pages = spark.range(0, 60, 1, 1).selectExpr("id page_id", "'http://a.example/' || id url",
+                                                "repeat(cast(id % 10 as string), if(id % 3 = 0, 9000, 10) + id) html")
+    write_archives(pages, path, datetime(2024, 1, 2, tzinfo=timezone.utc))
+    sizes = [r.length for r in spark.read.format("binaryFile").load(path).select("length").collect()]
+    assert max(sizes) < 50_000 and len(sizes) < 10
+    assert capture_histories(spark, path).select("page_id").distinct().count() == 60
+
+
+def test_no_pages(spark):
+    empty = spark.createDataFrame([], "page_id long, url string, html string")
+    path = scratch_path(spark, "archives")
+    write_archives(empty, path, datetime(2024, 1, 2, tzinfo=timezone.utc))
+    assert capture_histories(spark, path).count() == extract_main_text(empty).count() == 0
+
+
+def test_deeply_nested_pages_take_linear_time():
+    begun = time.process_time()
+    assert Page("<div><span>" * 15_000 + "the end" + "</b>" * 15_000).main_text() == "the end"
+    assert time.process_time() - begun < 10
+
+
+def test_a_very_long_text_has_few_beside_it():
+    lanes = lay_out([np.zeros(1_000_000, np.int16), *[np.zeros(50, np.int16)] * 300])
+    assert lanes.codes.size <= CELLS and len(lanes.places) == 301
+
+
 ARTICLE = "<h1>A title</h1><p>First   <b>bold</b> &amp; <a href=x>link</a><br>text.<p>Second one."
 
 
