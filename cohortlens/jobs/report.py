@@ -10,7 +10,7 @@ from cohortlens.jobs.leads import lead_facts
 from cohortlens.plans import leads as lead_plans
 from cohortlens.plans import report as rp
 from cohortlens.plans.lifecycle import acquisition_metrics, reactivation_metrics, retention_metrics
-from cohortlens.jobs.shared import family_tables
+from cohortlens.jobs.shared import family_tables, shared_table
 from cohortlens.session import job_output
 from cohortlens.sources.tables import ORDER_KEYS, read_table
 
@@ -106,7 +106,7 @@ def demand_report_job(spark: SparkSession, data_dir: str, config: LifecycleConfi
 
 def metric_month_matrix_job(spark: SparkSession, data_dir: str, config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
     """The report with one row per metric and one column per month."""
-    report = demand_report_job(spark, data_dir, config)
+    report = shared_table(demand_report_job(spark, data_dir, config))  # for its months and for its values
     months = [r[0] for r in report.select("month").distinct().orderBy("month").collect()]
     return rp.metric_month_matrix(report, months)
 

@@ -36,36 +36,8 @@ def suffix_duplicate_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def keep_months(df: DataFrame, months: Sequence, month_col: str = "month") -> DataFrame:
-    """Keep the listed months only (pushed down to the scan when the column is a partition or stored)."""
-    return df.where(F.col(month_col).isin(*[F.lit(m).cast("date") for m in months]))
-
-
-def composite_key(*cols: str, sep: str = "##") -> Column:
-    """Text key joining several columns, e.g. ``month##region`` for partition labels."""
-    return F.concat_ws(sep, *[F.col(c).cast("string") for c in cols])
-
-
-def union_all_by_name(frames: Sequence[DataFrame]) -> DataFrame:
-    """Stack frames by column name, keeping duplicates; a column missing in one frame is NULL there."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
-def region_slices(df: DataFrame, cols: Sequence[str], region_col: str = "geo_region_id") -> DataFrame:
-    """Project ``cols`` and co-locate each region's rows in one partition (the region stays a column)."""
-    keep = [region_col] + [c for c in cols if c != region_col]
-    return df.select(*keep).repartition(region_col)
-
-
 # --- joins ----------------------------------------------------------------------
 
-def semi_join_keys(df: DataFrame, keys_df: DataFrame, key: str) -> DataFrame:
-    """Keep rows of ``df`` whose ``key`` occurs in ``keys_df`` (a distributed IN-list)."""
-    return df.join(keys_df.select(key).distinct(), key, "left_semi")
-
 
 def small_dimension(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast hint for a dimension only after checking its size.
@@ -78,23 +50,12 @@ def small_dimension(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
 
 # --- aggregation helpers -----------------------------------------------------------
 
+
 def sum_or_zero(c: Column) -> Column:
     """Sum that is 0 instead of NULL when nothing (or only NULL) is summed."""
     return F.coalesce(F.sum(c), F.lit(0))
 
 
-def rollup_all_segment(df: DataFrame, keys: Sequence[str], measures: Sequence[str],
-                       segment_col: str = "segment", all_label: str = "all") -> DataFrame:
-    """Append an ``all`` level: per ``keys``, the sum of each measure over the segments.
-
-    The input is an already aggregated table (segments x months x regions), so the
-    second aggregation is small. SUM keeps NULL when every segment is NULL, which
-    preserves the "empty bucket is NULL" rules.
-    """
-    total = df.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures]).withColumn(segment_col, F.lit(all_label))
-    return df.select(segment_col, *keys, *measures).unionByName(total.select(segment_col, *keys, *measures))
-
-
 def national_rollup(df: DataFrame, keys: Sequence[str], region_col: str, measures: Sequence[str],
                     national_id: int = 0) -> DataFrame:
     """Add one row per ``keys`` with ``region_col = national_id`` summing every measure.
@@ -129,6 +90,7 @@ def next_load_date(df: DataFrame, column: str, unit: str = "day") -> DataFrame:
 
 # --- windows -----------------------------------------------------------------------
 
+
 def lag_metrics(df: DataFrame, partition_cols: Sequence[str], order_col: str, cols: Sequence[str],
                 suffix: str = "_lag", calendar: bool = False) -> DataFrame:
     """Add ``<c>_lag`` per partition ordered by ``order_col`` (a month).
@@ -145,28 +107,29 @@ def lag_metrics(df: DataFrame, partition_cols: Sequence[str], order_col: str, co
     return df.withColumns({f"{c}{suffix}": F.max(c).over(w) for c in cols})
 
 
-def group_impute(df: DataFrame, col: str, group_cols: Sequence[str], var_type: str, method: str) -> DataFrame:
-    """Fill NULLs of ``col`` from its group: mean/median for continuous, mode for categorical.
+def group_impute(df: DataFrame, group_cols: Sequence[str], fills: dict[str, str]) -> DataFrame:
+    """Fill NULLs from their group; ``fills`` maps each column to "mean", "median" or "mode".
 
-    The statistic is computed by grouped aggregates (map-side combined; medians by
-    the bounded exact-percentile operator, modes from value counts) and joined
-    back, so no group is ever buffered whole in one task. An all-NULL group stays
-    NULL; the mode takes the smallest value on a tie.
+    The mode takes the smallest value on a tie, and a group without a value stays
+    NULL. All columns share one count of their values by group, which is combined
+    before the shuffle, so no group is ever held whole in one task. Filled columns keep their type.
     """
-    g = list(group_cols)
-    if var_type == "continuous" and method == "mean":
-        stats = df.groupBy(*g).agg(F.avg(col).alias("__fill"))
-    elif var_type == "continuous" and method == "median":
-        stats = exact_median(df, g, col).withColumnRenamed("median", "__fill")
-    elif var_type == "categorical" and method == "mode":
-        stats = (
-            df.where(F.col(col).isNotNull()).groupBy(*g, col).agg(F.count(F.lit(1)).alias("__n"))
-            .groupBy(*g).agg(F.max_by(col, F.struct(F.col("__n"), -F.col(col))).alias("__fill"))
-        )
-    else:
-        raise ValueError(f"unsupported imputation {var_type}/{method}")
-    return (
-        df.join(stats, list(group_cols), "left")
-        .withColumn(col, F.coalesce(F.col(col), F.col("__fill").cast(df.schema[col].dataType)))
-        .drop("__fill")
-    )
+    if unknown := set(fills.values()) - {"mean", "median", "mode"}:
+        raise ValueError(f"unsupported imputation: {', '.join(sorted(unknown))}")
+    g, keys = list(group_cols), [*group_cols, "__column"]
+
+    def of(method: str) -> Column:
+        return F.col("__column").isin(*[c for c, m in fills.items() if m == method])
+
+    stacked = df.select(*g, F.explode(F.array(*[
+        F.struct(F.lit(c).alias("__column"), F.col(c).cast("double").alias("__value")) for c in fills
+    ])).alias("__kv")).select(*g, "__kv.*").where(F.col("__value").isNotNull())
+    counts = stacked.groupBy(*keys, "__value").agg(F.count("*").alias("__n"))
+    medians = exact_median(counts.where(of("median")), keys, "__value", weight_col="__n")
+    others = counts.where(~of("median")).groupBy(*keys).agg(
+        F.when(of("mean"), F.sum(F.col("__value") * F.col("__n")) / F.sum("__n")).otherwise(
+            F.max_by("__value", F.struct(F.col("__n"), -F.col("__value")))).alias("median"))
+    found = medians.unionByName(others).groupBy(*g).pivot("__column", list(fills)).agg(F.first("median"))
+    found = found.select(*g, *[F.col(c).alias(f"__fill_{c}") for c in fills])
+    filled = {c: F.coalesce(c, F.col(f"__fill_{c}").cast(df.schema[c].dataType)) for c in fills}
+    return df.join(found, g, "left").withColumns(filled).select(*df.columns)

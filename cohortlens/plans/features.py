@@ -29,6 +29,7 @@ from cohortlens.config import DEFAULT_CONFIG, LifecycleConfig
 from cohortlens.functions.dates import tenure_periods
 from cohortlens.operators.activity import distinct_orders, monthly_activity
 from cohortlens.operators.percentiles import exact_median
+from cohortlens.operators.relational import group_impute
 
 
 def _month_col(month: date | str | Column) -> Column:
@@ -246,44 +247,14 @@ def last_month_sessions(snap: DataFrame, sessions: DataFrame, month,
 
 # --- imputation -------------------------------------------------------------------------------
 
-IMPUTE_MEDIAN = ("travel_fare", "driver_rating")
-IMPUTE_MODE = ("business_types_id", "pickup_cluster_id", "drop_cluster_id")
+IMPUTED = {"travel_fare": "median", "driver_rating": "median",
+           "business_types_id": "mode", "pickup_cluster_id": "mode", "drop_cluster_id": "mode"}
 
 
 def impute_orders(orders: DataFrame) -> DataFrame:
-    """Fill missing order attributes from the same customer's other orders.
-
-    Median per customer for fare and rating, most frequent value (smallest on a
-    tie) for business type and clusters, 0 for discount. Statistics come from
-    grouped aggregates over (customer, value) counts and are joined back on
-    customer_id, so no window has to buffer a hot customer's orders.
-    """
-    base = distinct_orders(orders).select(
-        "order_id", "customer_id", *IMPUTE_MEDIAN, *IMPUTE_MODE, "discount"
-    )
-    stacked = base.select(
-        "customer_id",
-        F.explode(F.array(*[
-            F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
-            for c in IMPUTE_MEDIAN + IMPUTE_MODE
-        ])).alias("kv"),
-    ).select("customer_id", "kv.feature", "kv.value").where(F.col("value").isNotNull())
-    counts = stacked.groupBy("customer_id", "feature", "value").agg(F.count(F.lit(1)).alias("n"))
-    medians = exact_median(counts.where(F.col("feature").isin(*IMPUTE_MEDIAN)), ["customer_id", "feature"],
-                           "value", weight_col="n").withColumnRenamed("median", "fill")
-    modes = counts.where(F.col("feature").isin(*IMPUTE_MODE)).groupBy("customer_id", "feature").agg(
-        F.max_by("value", F.struct(F.col("n"), -F.col("value"))).alias("fill")
-    )
-    stats = medians.unionByName(modes)
-    fills = stats.groupBy("customer_id").pivot("feature", list(IMPUTE_MEDIAN + IMPUTE_MODE)).agg(F.first("fill"))
-    fills = fills.select("customer_id", *[F.col(c).alias(f"fill_{c}") for c in IMPUTE_MEDIAN + IMPUTE_MODE])
-    x = base.join(fills, "customer_id", "left")
-    return x.select(
-        "order_id", "customer_id",
-        *[F.coalesce(F.col(c), F.col(f"fill_{c}")).alias(c) for c in IMPUTE_MEDIAN],
-        *[F.coalesce(F.col(c), F.col(f"fill_{c}").cast("int")).alias(c) for c in IMPUTE_MODE],
-        F.coalesce(F.col("discount"), F.lit(0.0)).alias("discount"),
-    )
+    """Fill missing order attributes from the same customer's other orders, and missing discounts with 0."""
+    base = distinct_orders(orders).select("order_id", "customer_id", *IMPUTED, "discount")
+    return group_impute(base, ["customer_id"], IMPUTED).fillna(0.0, ["discount"])
 
 
 # --- the wide snapshot ----------------------------------------------------------------------------

@@ -99,10 +99,6 @@ def publish_month(families: dict[str, DataFrame], history_root: str, month: date
         publish_partitions(rows, f"{history_root}/{family}", ["segment", "month"])
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def history_dedup_read(spark: SparkSession, path: str, segment: str | None = None,
                        columns: Sequence[str] | None = None) -> DataFrame:
     """Read a history table, collapsing identical rows left by reruns; partition pruning on segment."""

@@ -1,9 +1,7 @@
 """Keeping customer-month activity current from the order stream.
 
-Orders are read as a file stream in load order. Repeated rows are exact copies
-(same load time), so ``dropDuplicatesWithinWatermark`` on ``order_id`` with a
-watermark on ``loaded_at`` removes them while keeping only a bounded window of
-order ids in state. A streaming aggregation per (customer, order month) then
+Orders are read as a file stream in load order. Repeated rows are removed by their
+``order_id``, however late a copy arrives. A streaming aggregation per (customer, order month) then
 keeps the order count and first/last order date; a late order simply updates the
 state of its own (older) month. Changed customer-months are upserted through the
 idempotent log in :mod:`cohortlens.streaming.upsert_log`, and the checkpoint lets

@@ -1,8 +1,8 @@
 """Operators and column helpers on small rows built here, odd rows included."""
 
-import math
 from datetime import date
 
+import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -92,24 +92,18 @@ def test_move_and_suffix_columns(spark):
     assert suffix_duplicate_columns(dup).columns == ["a", "b", "a_1", "a_2"]
 
 
-def test_group_impute_keeps_all_null_groups(spark):
-    df = spark.createDataFrame([(1, 1.0), (1, None), (1, 3.0), (2, None), (3, 5.0), (3, 5.0), (3, None), (3, 1.0)],
-                               "k int, v double")
-    med = {(r.k, r.v) for r in group_impute(df, "v", ["k"], "continuous", "median").collect()}
-    assert (1, 2.0) in med and (2, None) in med and (3, 5.0) in med
-    mode = sorted((r.k, r.v) for r in group_impute(df, "v", ["k"], "categorical", "mode").collect())
-    assert mode.count((3, 5.0)) == 3
-    assert not math.isnan(sum(v for _, v in mode if v is not None))
-
-
-def test_small_relational_helpers(spark):
-    from cohortlens.operators.relational import composite_key, keep_months, region_slices, union_all_by_name
-    df = spark.createDataFrame([(date(2022, 1, 1), 1, 5), (date(2022, 2, 1), 2, 6)], "month date, geo_region_id int, x long")
-    assert keep_months(df, [date(2022, 2, 1)]).count() == 1
-    assert df.select(composite_key("month", "geo_region_id")).first()[0] == "2022-01-01##1"
-    u = union_all_by_name([df, df.select("month", "x")])
-    assert u.count() == 4 and u.where("geo_region_id IS NULL").count() == 2
-    assert region_slices(df, ["x"]).columns == ["geo_region_id", "x"]
+def test_group_impute_fills_from_the_group(spark):
+    df = spark.createDataFrame([(1, 1.0, 4), (1, None, 4), (1, 3.0, None), (1, 3.5, 9), (2, None, None), (3, 5.0, 2), (3, None, 1)],
+                               "k int, v double, i int")
+    def filled(v, i):
+        rows = group_impute(df, ["k"], {"v": v, "i": i})
+        assert rows.dtypes == df.dtypes
+        return sorted((tuple(r) for r in rows.collect()), key=str)
+    assert filled("median", "mode") == [
+        (1, 1.0, 4), (1, 3.0, 4), (1, 3.0, 4), (1, 3.5, 9), (2, None, None), (3, 5.0, 1), (3, 5.0, 2)]
+    assert (1, 2.5, 4) in filled("mean", "mean") and (1, 3.0, 5) in filled("mean", "mean")
+    with pytest.raises(ValueError, match="unsupported"):
+        group_impute(df, ["k"], {"v": "max"})
 
 
 def test_calendar_lag_skips_missing_months(spark):
@@ -125,7 +119,7 @@ def test_calendar_lag_skips_missing_months(spark):
 def test_date_helpers_and_small_operators(spark):
     from cohortlens.functions.dates import format_date, month_key, parse_dates, shift_month_start, tenure_periods
     from cohortlens.functions.labels import frequency_bucket
-    from cohortlens.operators.relational import next_load_date, semi_join_keys
+    from cohortlens.operators.relational import next_load_date
     df = spark.createDataFrame([("2022-01-31", 1), ("2021-12-15", 3), (None, 2)], "d string, n int")
     df = parse_dates(df, ["d"])
     out = df.select(month_key("d"), format_date(shift_month_start("d", -1)), frequency_bucket(F.col("n")),
@@ -135,8 +129,6 @@ def test_date_helpers_and_small_operators(spark):
     nxt = next_load_date(df, "d").first()[0]
     assert nxt == date(2022, 2, 1)
     assert next_load_date(df, "d", unit="month").first()[0] == date(2022, 2, 1)
-    keys = spark.createDataFrame([(1,), (1,), (3,)], "n int")
-    assert sorted(r.n for r in semi_join_keys(df, keys, "n").collect()) == [1, 3]
 
 
 def test_partner_moves_between_deciles(spark):
