@@ -70,6 +70,12 @@ def amount_outstanding_job(spark: SparkSession, data_dir: str, month=None) -> Da
     return fp.amount_outstanding(snap, read_table(spark, data_dir, "ledger_entries", True), m)
 
 
+def receivables_aging_job(spark: SparkSession, data_dir: str, month=None) -> DataFrame:
+    """How old the money is that customers owe at the snapshot month."""
+    month = month if month is not None else default_snapshot_month(_orders(spark, data_dir))
+    return fp.receivables_aging(read_table(spark, data_dir, "ledger_entries", True), month)
+
+
 def bad_rated_orders_job(spark: SparkSession, data_dir: str, month=None,
                          config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
     """Poorly rated orders among each customer's last five."""

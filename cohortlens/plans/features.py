@@ -295,3 +295,36 @@ def customer_features(snap: DataFrame, first_orders: DataFrame, ledger: DataFram
     for p in parts[1:]:
         out = out.join(p.drop("month_start_date"), "customer_id", "left")
     return out.select("customer_id", "month_start_date", *FEATURE_ORDER)
+
+
+# --- receivables ------------------------------------------------------------------------------------
+
+AGE_BANDS = {"due_30": (0, 30), "due_60": (31, 60), "due_90": (61, 90), "due_older": (91, None)}
+
+
+def receivables_aging(ledger: DataFrame, month) -> DataFrame:
+    """What each customer owes at a snapshot month, by the age of the charges; credits settle the oldest first.
+
+    Charges are summed up by day before they are ordered, so a customer's window holds no
+    more rows than there are days. ``unused_credit`` is left when all charges are settled.
+    """
+    money = "decimal(28,2)"
+    zero = F.lit(0).cast(money)
+    each, before = Window.partitionBy("customer_id"), F.col("entry_date") < _month_col(month)
+    days = ledger.where(before & F.col("amount").isNotNull()).groupBy("customer_id", "entry_date").agg(
+        F.sum(F.greatest("amount", zero)).cast(money).alias("charged"),
+        F.sum(F.greatest(-F.col("amount"), zero)).cast(money).alias("credited"))
+    credits = F.sum("credited").over(each)
+    so_far = F.sum("charged").over(each.orderBy("entry_date"))
+    days = days.withColumns({
+        "due": F.greatest(zero, F.least("charged", so_far - credits)),
+        "age": F.datediff(_month_col(month), "entry_date"),
+    })
+
+    def due(low: int, high: int | None) -> Column:
+        old = (F.col("age") >= low) & (F.lit(True) if high is None else F.col("age") <= high)
+        return F.sum(F.when(old, F.col("due")).otherwise(zero)).cast(money)
+
+    return _stamp(days.groupBy("customer_id").agg(
+        *[due(*ages).alias(name) for name, ages in AGE_BANDS.items()],
+        F.greatest(zero, F.sum("credited") - F.sum("charged")).cast(money).alias("unused_credit")), month)

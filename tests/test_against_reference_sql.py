@@ -34,6 +34,7 @@ CASES = {
     "vehicle_profile": features.vehicle_profile_job,
     "ordering_cadence": features.ordering_cadence_job,
     "amount_outstanding": features.amount_outstanding_job,
+    "receivables_aging": features.receivables_aging_job,
     "bad_rated_orders": features.bad_rated_orders_job,
     "recent_discount": features.recent_discount_job,
     "subscription_status": features.subscription_status_job,
