@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.llm.components import connected_components
+from cohortlens.llm.tables import written
+
 BLOCK_ROWS = 512
+#: About as many members of a large group meet all others at once.
+SPEAKERS = 16
 PAIRS_AT_ONCE = 100_000
 
 
@@ -34,6 +39,50 @@ def in_blocks(rows: DataFrame, group: str, member: str, block_rows: int = BLOCK_
     }).drop("_n", "_own", "_other")
 
 
+def linked_groups(rows: DataFrame, group: str, member: str, compare: Callable[[DataFrame], DataFrame], name: str,
+                  block_rows: int = BLOCK_ROWS, load: Column | None = None) -> DataFrame:
+    """(node, component) over the links between members of the same group, without comparing all pairs.
+
+    ``compare`` takes (member, part, side) and returns the links it finds within
+    parts as two columns of longs. First each member meets its block of about
+    ``block_rows`` and a few speakers of its group. In a group of near copies, this
+    links nearly all. Two members that are linked by then needn't meet. So only
+    members outside the largest component of their group are compared with the
+    whole group, which finds every link that is left. A group of n members of
+    which r are left costs about n + n * r / ``block_rows`` rows. ``load`` tells
+    for how many rows of a block a large member counts, 1 by default.
+    """
+    rows = rows.select(group, member, (F.lit(1.0) if load is None else F.greatest(load, F.lit(1.0))).alias("_load"))
+    sizes = written(rows.groupBy(group).agg(
+        F.count("*").alias("_n"), F.ceil(F.sum("_load") / block_rows).alias("_blocks")).where("_n > 1"), f"{name}-sizes")
+    own = F.pmod(F.xxhash64(F.lit(7), member), "_blocks")
+    speaks = F.pmod(F.xxhash64(F.lit(8), member), "_n") < SPEAKERS
+    every = F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)
+    near = rows.join(sizes, group).withColumn("_block", F.explode(F.when(speaks, every).otherwise(F.array(own))))
+    found = connected_components(compare(near.select(
+        member, F.xxhash64(group, "_block").alias("part"), F.lit(-1).alias("side"))), name)
+
+    large = rows.join(sizes.where("_blocks > 1"), group).join(
+        found.toDF("_node", "_found"), F.col(member) == F.col("_node"), "left")
+    large = written(large.select(group, member, "_load", "_blocks", F.coalesce("_found", member).alias("_component")),
+                    f"{name}-large")
+    joined = large.groupBy(group, "_component").agg(F.sum("_load").alias("_size"))
+    unfinished = written(joined.groupBy(group).agg(
+        F.max_by("_component", F.struct("_size", "_component")).alias("_largest"), F.count("*").alias("_parts"),
+        F.ceil((F.sum("_size") - F.max("_size")) / block_rows).alias("_left_blocks")).where("_parts > 1"), f"{name}-left")
+    if unfinished.isEmpty():
+        return found
+    members = large.join(unfinished, group)
+    whole = members.select(group, member, own.alias("_block"), F.lit(0).alias("side"), F.explode(
+        F.sequence(F.lit(0).cast("long"), F.col("_left_blocks") - 1)).alias("_left_block"))
+    left = members.where("_component <> _largest").select(
+        group, member, F.explode(every).alias("_block"), F.lit(1).alias("side"),
+        F.pmod(F.xxhash64(F.lit(9), member), "_left_blocks").alias("_left_block"))
+    rest = whole.union(left.select(group, member, "_block", "side", "_left_block"))
+    return connected_components(found.toDF("a", "b").union(
+        compare(rest.select(member, F.xxhash64(group, "_block", "_left_block").alias("part"), "side"))), name)
+
+
 def by_part(rows: DataFrame, key: str | Column = "part") -> DataFrame:
     """The rows of each part next to each other in one partition."""
     return rows.repartition(key).sortWithinPartitions(key)

@@ -13,8 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.components import connected_components
-from cohortlens.llm.groups import by_part, in_blocks, pairs_in_parts, roots, whole_parts
+from cohortlens.llm.groups import by_part, linked_groups, pairs_in_parts, roots, whole_parts
 from cohortlens.llm.tables import numbered, written
 
 SHINGLE_WORDS = 5
@@ -26,6 +25,8 @@ ROWS = 7
 #: Signatures estimate the similarity with a deviation of at most 0.023; pairs four and more of these below are no candidates.
 MARGIN = 0.1
 BROADCAST_ROWS = 200_000
+#: Longer documents count for more than one when texts are compared.
+USUAL_SHINGLES = 2000
 
 _MIX = np.random.default_rng(20_240_101).integers(0, 1 << 63, ROWS + 2, dtype=np.uint64) | np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -175,19 +176,25 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"),
         F.first("signature").alias("signature"), F.first("bands").alias("bands")), "classes")
 
-    buckets = in_blocks(classes.select("row_id", F.explode("bands").alias("band")), "band", "row_id")
-    candidates = buckets.select("row_id", "part", "side").join(
-        classes.select("row_id", "n_shingles", "signature"), "row_id")
-    likely = connected_components(by_part(candidates).mapInPandas(_likely_links(percent), "a long, b long"), "likely")
+    def likely_links(parts: DataFrame) -> DataFrame:
+        candidates = parts.join(classes.select("row_id", "n_shingles", "signature"), "row_id")
+        return by_part(candidates).mapInPandas(_likely_links(percent), "a long, b long")
 
-    members = written(likely.join(classes.select("row_id", "digest", "first_id"), F.col("node") == F.col("row_id"))
-                      .select("row_id", "component", "digest", "first_id"), "members")
+    buckets = classes.select("row_id", F.explode("bands").alias("band"))
+    likely = linked_groups(buckets, "band", "row_id", likely_links, "likely")
+
+    members = written(likely.join(classes.select("row_id", "digest", "first_id", "n_shingles"), F.col("node") == F.col("row_id"))
+                      .select("row_id", "component", "digest", "first_id", "n_shingles"), "members")
     few = members.count() <= BROADCAST_ROWS
     texts = docs.select("doc_id", text).join(
         F.broadcast(members) if few else members, F.col("doc_id").eqNullSafe(F.col("first_id")))
-    groups = in_blocks(members.select("row_id", "component"), "component", "row_id").select("row_id", "part")
-    placed = texts.select("row_id", "digest", "text").join(groups, "row_id")
-    linked = connected_components(by_part(placed).mapInPandas(_confirmed_links(percent), "a long, b long"), "linked")
+
+    def confirmed_links(parts: DataFrame) -> DataFrame:
+        placed = texts.select("row_id", "digest", "text").join(parts, "row_id")
+        return by_part(placed).mapInPandas(_confirmed_links(percent), "a long, b long")
+
+    linked = linked_groups(members, "component", "row_id", confirmed_links, "linked",
+                           load=F.col("n_shingles") / USUAL_SHINGLES)
 
     named = linked.join(classes.select("row_id", "first_id"), F.col("node") == F.col("row_id"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("smallest"))

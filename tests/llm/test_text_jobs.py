@@ -6,9 +6,12 @@ import random
 import re
 import zlib
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens.llm.groups import by_part, linked_groups, pairs_in_parts, roots, whole_parts
 from cohortlens.llm.language_model import score_documents
 from cohortlens.llm.mixing import mix_sources, mixed_documents
 from cohortlens.llm.near_text import distinct_documents, near_duplicates
@@ -148,6 +151,37 @@ def test_near_duplicates_equal_brute_force(spark, documents):
     assert near_duplicates(documents([])).count() == 0
 
 
+@pytest.mark.parametrize("gap", [60, 3000])
+def test_large_groups_find_all_links_without_all_pairs(spark, gap):
+    """Members are numbers, and two of a group are alike if they differ by at most ``gap``."""
+    pick = random.Random(gap)
+    rows = [(group, group * 100_000 + pick.randrange(3000)) for group, n in [(1, 900), (2, 40), (3, 1)] for _ in range(n)]
+    rows = sorted(set(rows)) + [(4, 400_000 + i) for i in range(3000)]
+    met = []
+
+    def alike(batches):
+        for part in whole_parts(batches):
+            ids, root = part["member"].to_numpy(), np.arange(len(part))
+            for i, j in pairs_in_parts(part["part"].to_numpy(), part["side"].to_numpy()):
+                near = abs(ids[i] - ids[j]) <= gap
+                root = roots(len(ids), i[near], j[near], root)
+            yield pd.DataFrame({"a": ids, "b": ids[root]})
+
+    def compare(parts):
+        met.append(parts.groupBy(F.floor(F.col("member") / 100_000)).count().collect())
+        return by_part(parts).mapInPandas(alike, "a long, b long")
+
+    found = linked_groups(spark.createDataFrame(rows, "place long, member long"), "place", "member", compare, "numbers", 50)
+    got = {r.node: r.component for r in found.collect()}
+    before = start = -100_000
+    for _, member in rows:
+        start = start if member - before <= gap else member
+        assert got.get(member, member) == start
+        before = member
+    if gap == 3000:  # all of group 4 are alike, so its rows are sent little more than once
+        assert sum(r["count"] for counts in met for r in counts if r[0] == 4) < 2 * 3000
+
+
 def test_corpus_keeps_one_of_documents_80_percent_alike(spark, documents):
     rows = [(1, " ".join(BASE), "a"), (2, " ".join([*BASE[:-12], *prose(8, 12)]), "a"), (3, " ".join([*BASE[:-16], *prose(9, 16)]), "a")]
     alike = [len(a & b) / len(a | b) for a, b in [(shingles(rows[0][1]), shingles(r[1])) for r in rows[1:]]]
