@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.config import DEFAULT_CONFIG, LifecycleConfig
+from cohortlens.operators.activity import distinct_orders
 from cohortlens.plans import leads as lead_plans
-from cohortlens.sources.tables import read_table
+from cohortlens.sources.tables import ORDER_KEYS, read_table
 
 LEAD_TABLES = ("leads", "lead_details", "lead_phones", "lead_attributions")
 
@@ -45,3 +46,12 @@ def lead_conversion_by_cohort_job(spark: SparkSession, data_dir: str, config: Li
     """Share of a month's leads whose linked customer places a first order within 30, 60 and 90 days."""
     names = ("leads", "lead_details", "lead_phones", "customer_phones", "first_orders", "geo_regions")
     return lead_plans.lead_conversion_by_cohort(*[read_table(spark, data_dir, n, validate=True) for n in names], config)
+
+
+def channel_customer_value_job(spark: SparkSession, data_dir: str, config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
+    """New customers, their first orders and fares by the marketing channel that brought them."""
+    names = ("leads", "lead_details", "lead_phones", "lead_attributions", "customer_phones", "first_orders")
+    orders = read_table(spark, data_dir, "spot_orders", validate=True, required=ORDER_KEYS)
+    return lead_plans.channel_customer_value(
+        *[read_table(spark, data_dir, n, validate=True) for n in names],
+        distinct_orders(orders.select("order_id", "customer_id", "order_date", "travel_fare")), config)

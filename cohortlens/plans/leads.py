@@ -11,7 +11,7 @@ single pre-aggregated row instead of a hot join key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_CONFIG, LifecycleConfig
@@ -150,6 +150,31 @@ def days_to_first_order(lead_links: DataFrame, order_links: DataFrame) -> DataFr
         F.min(F.datediff("next_order", "lead_date")).alias("days"))
 
 
+def eligible_details(leads: DataFrame, details: DataFrame, config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
+    """(lead_id, sf_created_at, lead_date, detail_id, region_name) of the eligible spot leads."""
+    lead = leads.where(
+        (F.col("type") == config.spot_lead_type) & (F.col("object_type") == config.spot_object_type)
+    ).select(F.col("id").alias("lead_id"), "sf_created_at", F.to_date("sf_created_at").alias("lead_date"))
+    detail = details.where(F.col("lead_source") != config.excluded_lead_source).select(
+        F.col("id").alias("detail_id"), F.col("lead_spot_id").alias("lead_id"), F.col("geo_region_curated").alias("region_name"))
+    return lead.join(detail, "lead_id")
+
+
+def account_link(customer: str) -> Column:
+    return F.concat(F.lit("account "), F.col(customer).cast("string"))
+
+
+def number_link() -> Column:
+    return F.concat(F.lit("number "), F.col("number"))
+
+
+def links_of_leads(eligible: DataFrame, phones: DataFrame, created: str) -> DataFrame:
+    """(lead_id, ``created``, link): the customers and numbers that the phones of each lead name."""
+    return eligible.join(phones, "detail_id").select(
+        "lead_id", created, F.explode(F.array(account_link("customer_id"), number_link())).alias("link")
+    ).where(F.col("link").isNotNull()).distinct()
+
+
 def lead_conversion_by_cohort(leads: DataFrame, details: DataFrame, phones: DataFrame, customer_phones: DataFrame,
                               first_orders: DataFrame, regions: DataFrame,
                               config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -159,25 +184,13 @@ def lead_conversion_by_cohort(leads: DataFrame, details: DataFrame, phones: Data
     account has one of its numbers. A lead with details in several regions counts
     in each, and once in the month's national row.
     """
-    lead = leads.where(
-        (F.col("type") == config.spot_lead_type) & (F.col("object_type") == config.spot_object_type)
-    ).select(F.col("id").alias("lead_id"), F.to_date("sf_created_at").alias("lead_date"))
-    detail = details.where(F.col("lead_source") != config.excluded_lead_source).select(
-        F.col("id").alias("detail_id"), F.col("lead_spot_id").alias("lead_id"), F.col("geo_region_curated").alias("region_name"))
-    eligible = lead.join(detail, "lead_id")
-
-    def account(c):
-        return F.concat(F.lit("account "), F.col(c).cast("string"))
-
-    number = F.concat(F.lit("number "), F.col("number"))
-    lead_links = eligible.join(phones, "detail_id").select(
-        "lead_id", "lead_date", F.explode(F.array(account("customer_id"), number)).alias("link")
-    ).where(F.col("link").isNotNull()).distinct()
+    eligible = eligible_details(leads, details, config)
+    lead_links = links_of_leads(eligible, phones, "lead_date")
     first = first_orders.select("customer_id", "first_order_date")
     named = phones.where(F.col("customer_id").isNotNull()).select("customer_id").distinct().join(
-        first, "customer_id", "left").select(account("customer_id").alias("link"), "first_order_date")
+        first, "customer_id", "left").select(account_link("customer_id").alias("link"), "first_order_date")
     shared = customer_phones.where(F.col("number").isNotNull()).join(first, "customer_id", "left").select(
-        number.alias("link"), "first_order_date")
+        number_link().alias("link"), "first_order_date")
     converted = days_to_first_order(lead_links, named.unionByName(shared))
 
     region = F.coalesce(F.col("geo_region_id"), F.lit(config.unknown_lead_region_id)).cast("int")
@@ -191,3 +204,54 @@ def lead_conversion_by_cohort(leads: DataFrame, details: DataFrame, phones: Data
         *[F.count_if(F.col("days") <= k).alias(f"converted_{k}") for k in CONVERSION_DAYS],
     )
     return counts.withColumns({f"share_{k}": F.col(f"converted_{k}") / F.col("leads") for k in CONVERSION_DAYS})
+
+
+VALUE_DAYS = 90
+
+
+def credited_leads(lead_links: DataFrame, customer_links: DataFrame) -> DataFrame:
+    """(customer_id, lead_id): the latest linked lead of the ``VALUE_DAYS`` days up to each customer's first order.
+
+    ``lead_links`` has (lead_id, sf_created_at, link), ``customer_links`` (customer_id,
+    first_order_date, link). A number may stand on very many leads and accounts, so
+    only the last lead of each day and the distinct dates of a link meet, in a window.
+    """
+    day = F.unix_date(F.to_date("sf_created_at"))
+    last = lead_links.groupBy("link", day.alias("day")).agg(F.max(F.struct("sf_created_at", "lead_id")).alias("lead"))
+    asked = customer_links.select("link", F.unix_date("first_order_date").alias("day")).distinct()
+    window = Window.partitionBy("link").orderBy("day").rangeBetween(-VALUE_DAYS, Window.currentRow)
+    found = last.withColumn("asked", F.lit(False)).unionByName(
+        asked.withColumn("asked", F.lit(True)), allowMissingColumns=True
+    ).withColumn("lead", F.max("lead").over(window)).where("asked AND lead IS NOT NULL").select("link", "day", "lead")
+    return customer_links.withColumn("day", F.unix_date("first_order_date")).join(found, ["link", "day"]).groupBy(
+        "customer_id").agg(F.max("lead")["lead_id"].alias("lead_id"))
+
+
+def channel_customer_value(leads: DataFrame, details: DataFrame, phones: DataFrame, attributions: DataFrame,
+                           customer_phones: DataFrame, first_orders: DataFrame, orders: DataFrame,
+                           config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
+    """New customers by the channel of their last lead, with their orders and fares in the first ``VALUE_DAYS`` days.
+
+    A lead with several channels credits each in full. Customers without a linked
+    lead in the days before their first order have channel 'none'. ``orders`` has one row per order.
+    """
+    first = first_orders.where("first_order_date IS NOT NULL").groupBy("customer_id").agg(
+        F.min("first_order_date").alias("first_order_date"))
+    named = first.select("customer_id", "first_order_date", account_link("customer_id").alias("link"))
+    shared = customer_phones.select("customer_id", number_link().alias("link")).where("link IS NOT NULL").distinct().join(
+        first, "customer_id").select("customer_id", "first_order_date", "link")
+    eligible = eligible_details(leads, details, config)
+    credited = credited_leads(links_of_leads(eligible, phones, "sf_created_at"), named.unionByName(shared))
+    channels = attributions.groupBy("lead_id").agg(
+        F.collect_set(attribution_channel(F.col("attribution"), config)).alias("channels"))
+    value = orders.join(first, "customer_id").where(
+        F.datediff("order_date", "first_order_date").between(0, VALUE_DAYS - 1)
+    ).groupBy("customer_id").agg(F.count("*").alias("orders"), F.sum("travel_fare").alias("fare_value"))
+    channel = F.when(F.col("lead_id").isNull(), F.array(F.lit("none"))).otherwise(
+        F.coalesce("channels", F.array(F.lit(config.organic_channel))))
+    return first.join(credited, "customer_id", "left").join(channels, "lead_id", "left").join(
+        value, "customer_id", "left").select(
+        month_start("first_order_date").alias("month"), F.explode(channel).alias("channel"), "orders", "fare_value"
+    ).groupBy("month", "channel").agg(
+        F.count("*").alias("customers"), F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),
+        F.coalesce(F.sum("fare_value"), F.lit(0.0)).alias("fare_value"))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cohortlens.jobs import features, ingest, leads, lifecycle, report, streams, tiers
+from cohortlens.jobs import demand, features, ingest, leads, lifecycle, report, streams, tiers
 from cohortlens.plans.reference_sql import load
 from oracle import assert_matches
 
@@ -28,6 +28,8 @@ CASES = {
     "dormancy_survival": lifecycle.dormancy_survival_job,
     "live_dormancy_alerts": streams.live_dormancy_alerts_job,
     "lead_conversion_by_cohort": leads.lead_conversion_by_cohort_job,
+    "channel_customer_value": leads.channel_customer_value_job,
+    "customer_identity": demand.customer_identity_job,
     "first_orders_refresh": ingest.first_orders_refresh_job,
     "customer_ltv": features.customer_ltv_job,
     "cluster_profile": features.cluster_profile_job,
@@ -68,7 +70,7 @@ def test_matches_reference_sql(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["acquisition_metrics", "retention_metrics", "reactivation_metrics",
                                   "lead_attribution", "customer_month_activity", "lead_conversion_by_cohort",
-                                  "first_orders_refresh", "recent_discount"])
+                                  "first_orders_refresh", "recent_discount", "customer_identity"])
 def test_odd_tables(spark, odd_dir, name):
     """Nulls, repeated rows and repeated keys give the same answer as the reference statement."""
     assert_matches(CASES[name](spark, odd_dir), odd_dir, load(name))
