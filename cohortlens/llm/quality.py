@@ -14,6 +14,10 @@ WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 SAMPLE_ROWS = 500
+#: How often a rule is run over the sample, and how often each run reads it.
+SAMPLE_RUNS, SAMPLE_COPIES = 3, 4
+#: Shorter times can't be told from none.
+LEAST_SECONDS = 0.002
 
 
 class Rule(NamedTuple):
@@ -101,19 +105,31 @@ def prose_rules(text: Column, measures: Column) -> list[Rule]:
     ]
 
 
+def _seconds(sample: DataFrame, verdict: Column) -> tuple[float, int]:
+    """The least time of some runs over the sample, and the rows for which the verdict is true."""
+    times = []
+    for _ in range(SAMPLE_RUNS):
+        begun = time.perf_counter()
+        rejected = sample.agg(F.count_if(verdict)).first()[0]  # a new plan each time: Spark keeps the stages of an old one
+        times.append(time.perf_counter() - begun)
+    return min(times), rejected
+
+
 def order_rules(df: DataFrame, rules: list[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
     """Put first the rules that reject most rows per second on a sample of ``df``.
 
     The sample only sets the order. Which rows are rejected doesn't depend on it.
+    Each rule reads the sample several times over, and what a job without a rule
+    takes doesn't count, so that the time is that of the rule itself.
     """
     sample = df.limit(sample_rows).persist()
     try:
-        rows = max(1, sample.count())
+        copies = sample.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(SAMPLE_COPIES))))
+        idle, _ = _seconds(copies, F.col("_copy") < 0)
         rates = {}
         for rule in rules:
-            begun = time.perf_counter()
-            rejected = sample.agg(F.count_if(rule.rejects)).first()[0]
-            rates[rule.name] = rejected / rows / (time.perf_counter() - begun)
+            seconds, rejected = _seconds(copies, rule.rejects)
+            rates[rule.name] = rejected / max(seconds - idle, LEAST_SECONDS)
     finally:
         sample.unpersist()
     return sorted(rules, key=lambda rule: -rates[rule.name])

@@ -16,8 +16,9 @@ from cohortlens.llm.language_model import score_documents
 from cohortlens.llm.mixing import mix_sources, mixed_documents
 from cohortlens.llm.near_text import distinct_documents, near_duplicates
 from cohortlens.llm.packing import TokenBytes, best_fit_decreasing, pack_documents, packed_stage
-from cohortlens.llm.quality import good_documents, judge_documents
-from cohortlens.llm.sharding import shard_rows
+from cohortlens.llm.quality import Rule, good_documents, judge_documents, order_rules
+from cohortlens.llm.recurrent import CLASSES, CODES, END, HIDDEN, WORDS, Model, lay_out, start_weights
+from cohortlens.llm.sharding import jump_shard, shard_rows
 from cohortlens.llm.tables import written
 
 
@@ -48,6 +49,22 @@ def test_shards_are_gapless_and_grow_in_place(documents):
     assert shard_rows(documents([]), "doc_id", 4).count() == 0
 
 
+def test_keys_jump_as_one_by_one_and_fill_shards_evenly(spark):
+    keys = spark.range(4000)
+    draws = keys.select("id", *[F.shiftrightunsigned(F.xxhash64("id", F.lit(s).cast("long")), 33) for s in range(16)])
+    want = {}
+    for key, *draw in draws.collect():
+        shard, following = 0, 0
+        while following < 16:
+            shard = following
+            following = int((shard + 1) / ((draw[shard] + 1) / 2 ** 31))
+        want[key] = shard
+    got = dict(keys.select("id", jump_shard(F.col("id"), 16)).collect())
+    assert got == want
+    sizes = collections.Counter(got.values())
+    assert len(sizes) == 16 and all(abs(n - 250) < 75 for n in sizes.values())
+
+
 @pytest.mark.parametrize("block_rows", [1, 3])
 def test_mix_is_never_a_block_away_from_its_target(documents, block_rows):
     weights = {"a": 5, "b": 3, "c": 1, "d": 1}
@@ -122,6 +139,18 @@ def test_quality_measures_and_verdicts(spark, documents):
     assert judge_documents(documents([])).count() == 0
 
 
+def test_rules_that_reject_most_for_their_cost_come_first(spark):
+    rows = spark.range(200)
+    work = F.aggregate(F.sequence(F.lit(1), F.lit(3000) + F.col("id").cast("int")), F.lit(0), lambda s, x: (s + x) % 7)
+    slow = Rule("slow", (work >= 0) & (F.col("id") % 2 == 0))
+    fast, rare, never = Rule("fast", F.col("id") % 2 == 1), Rule("rare", F.col("id") == 7), Rule("never", F.col("id") < 0)
+    got = [rule.name for rule in order_rules(rows, [never, slow, fast])]
+    assert got == ["fast", "slow", "never"]
+    slow_rare = Rule("slow and rare", (work >= 0) & (F.col("id") == 7))
+    assert [rule.name for rule in order_rules(rows, [slow_rare, slow])] == ["slow", "slow and rare"]
+    assert {rule.name for rule in order_rules(rows.limit(0), [rare, fast])} == {"rare", "fast"}
+
+
 def shingles(text):
     words = (text or "").encode().lower().split()
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
@@ -262,6 +291,34 @@ def test_best_fit_takes_the_tightest_window():
         assert best_fit_decreasing(lengths, 40)[1].tolist() == [want[i] for i in range(len(lengths))]
 
 
+def test_model_scores_equal_a_step_by_step_version():
+    random = np.random.default_rng(3)
+    model = Model(start_weights(np.ones(CODES)) + random.normal(0, 0.2, len(start_weights(np.ones(CODES)))))
+    own, h = {name: x.astype(float) for name, x in model.own.items()}, HIDDEN
+    documents = [np.append(random.integers(1, CODES, n), END) for n in (0, 1, 15, 16, 17, 90, 40)]
+
+    def chance(logits):
+        return np.exp(logits) / np.exp(logits).sum()
+
+    want = []
+    for codes in documents:
+        state, before, score = np.zeros(h), END, 0.0
+        for code in codes:
+            into, inner = own["inputs"][before], own["state"].T @ state
+            update, reset = 1 / (1 + np.exp(-(into[:2 * h] + inner[:2 * h]).reshape(2, h)))
+            fresh = np.tanh(into[2 * h:] + reset * inner[2 * h:])
+            state = update * state + (1 - update) * fresh
+            classes = chance(own["to_class"].T @ state + own["class_bias"])
+            if code < CLASSES * WORDS:
+                group, word = divmod(code, WORDS)
+                score += np.log10(classes[group] * chance(own["to_word"][group].T @ state + own["word_bias"][group])[word])
+            else:
+                score += np.log10(classes[CLASSES + code - CLASSES * WORDS])
+            before = code
+        want.append(score)
+    assert model.score(lay_out(documents, lanes=3)) == pytest.approx(want, rel=1e-4)
+
+
 def test_scores_count_exactly_and_beat_the_counts(documents):
     rows = [*ROWS, *[(i, " ".join((["red"] if i % 2 else ["blue"]) * 300), "a") for i in range(200, 800)]]
     counts, texts = collections.Counter(), []
