@@ -53,7 +53,7 @@ def live_dormancy_alerts_job(spark: SparkSession, data_dir: str, orders_path: st
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Alerts for customers who go dormant or return, kept current from the order stream."""
     src = orders_path or table_path(data_dir, "spot_orders")
-    base = job_output(spark, src, "alert_stream")
+    base = job_output(spark, src, "dormancy_alert_stream")
     log, ckpt = log_path or f"{base}/log", checkpoint_path or f"{base}/_checkpoint"
     run_alert_stream(spark, src, log, ckpt, max_files_per_trigger).awaitTermination()
     latest = spark.read.schema(schema_of("spot_orders")).parquet(src).select(F.max(F.trunc("order_date", "month"))).first()[0]

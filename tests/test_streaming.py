@@ -1,12 +1,14 @@
 """Streams cut into several files in load order equal the batch results, also across a restart."""
 
 import os
+from datetime import date
 
 import pyarrow.parquet as pq
 import pyarrow.compute as pc
 
 from cohortlens.jobs import leads, lifecycle, streams
 from cohortlens.plans.reference_sql import load
+from cohortlens.streaming import alert_stream
 from oracle import assert_matches
 
 
@@ -104,3 +106,14 @@ def test_no_orders_give_no_alerts(spark, sf001, scratch_dir):
     got = streams.live_dormancy_alerts_job(spark, sf001, orders_path=scratch_dir, log_path=f"{scratch_dir}-log",
                                            checkpoint_path=f"{scratch_dir}-ckpt")
     assert got.columns == ["customer_id", "event", "last_active_month", "alert_date"] and got.count() == 0
+
+
+def test_alert_state_is_kept_by_blocks_of_customers(spark, scratch_dir):
+    orders = os.path.join(scratch_dir, "orders")
+    spark.range(5000).selectExpr("id AS order_id", "id AS customer_id", "DATE'2022-01-05' AS order_date",
+                                 "TIMESTAMP_NTZ'2022-04-05 00:00:00' AS loaded_at").write.parquet(orders)
+    log = os.path.join(scratch_dir, "log")
+    query = alert_stream.run_alert_stream(spark, orders, log, os.path.join(scratch_dir, "ckpt"))
+    query.awaitTermination()
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) <= alert_stream.BLOCKS
+    assert alert_stream.current_alerts(spark, log, date(2022, 3, 1)).count() == 5000
