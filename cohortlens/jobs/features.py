@@ -8,21 +8,19 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_CONFIG, LifecycleConfig
 from cohortlens.jobs.shared import shared_table
-from cohortlens.operators.activity import distinct_orders, monthly_activity
+from cohortlens.operators.activity import monthly_activity
 from cohortlens.plans import features as fp
-from cohortlens.plans.feature_series import snapshot_series
+from cohortlens.plans.feature_series import orders_by_month, snapshot_series
 from cohortlens.plans.propensity import TRAINING_MONTHS, order_propensity
 from cohortlens.session import job_output
 from cohortlens.sources.tables import read_table
 
-#: Tasks, and so files, over which the customers of each month of a series are spread.
-FILES_PER_SNAPSHOT = 8
-
 
 def _orders(spark, data_dir):
     return read_table(spark, data_dir, "spot_orders", validate=True)
@@ -176,7 +174,7 @@ def feature_snapshot_series_job(spark: SparkSession, data_dir: str, first_month:
     the latest. All snapshots come from one pass over the orders and equal those of
     ``customer_features_job``; a rerun replaces the months of its range.
     """
-    orders = shared_table(distinct_orders(_orders(spark, data_dir).select(*fp.SNAPSHOT_COLUMNS)))
+    orders = orders_by_month(_orders(spark, data_dir).select(*fp.SNAPSHOT_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
     last_month = last_month or default_snapshot_month(orders)
     if first_month is None:
         first = orders.agg(F.min("order_date")).first()[0]
@@ -184,8 +182,7 @@ def feature_snapshot_series_job(spark: SparkSession, data_dir: str, first_month:
     path = output_path or job_output(spark, data_dir, "feature_snapshots")
     before = orders.where(F.col("order_date") < F.lit(last_month).cast("date"))
     snapshots = snapshot_series(before, *_lookups(spark, data_dir), first_month, last_month, config)
-    snapshots.repartition("month_start_date", F.pmod("customer_id", F.lit(FILES_PER_SNAPSHOT))).write.mode(
-        "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month_start_date").parquet(path)
+    snapshots.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month_start_date").parquet(path)
     orders.unpersist()
     lo, hi = (F.lit(m).cast("date") for m in (first_month, last_month))
     return spark.read.parquet(path).where(F.col("month_start_date").between(lo, hi))
@@ -200,8 +197,8 @@ def order_propensity_job(spark: SparkSession, data_dir: str, month: date | None
     """
     orders = _orders(spark, data_dir)
     month = month or default_snapshot_month(orders)
-    past = shared_table(distinct_orders(
-        orders.select(*fp.SNAPSHOT_COLUMNS).where(F.col("order_date") < F.lit(month).cast("date"))))
+    past = orders_by_month(orders.select(*fp.SNAPSHOT_COLUMNS).where(
+        F.col("order_date") < F.lit(month).cast("date"))).persist(StorageLevel.MEMORY_AND_DISK)
     first_orders, *lookups = _lookups(spark, data_dir)
     # A recorded first order in or after the month isn't known yet.
     first_orders = first_orders.where(F.col("first_order_date") < F.lit(month).cast("date"))
@@ -210,6 +207,7 @@ def order_propensity_job(spark: SparkSession, data_dir: str, month: date | None
     scores = order_propensity(snapshots, monthly_activity(past), F.lit(month).cast("date"))
     path = output_path or job_output(spark, data_dir, "order_propensity")
     scores.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month_start_date").parquet(path)
+    past.unpersist()
     return spark.read.parquet(path).where(F.col("month_start_date") == F.lit(month).cast("date")).select(*scores.columns)
 
 

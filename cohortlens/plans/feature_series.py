@@ -21,40 +21,60 @@ from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_CONFIG, LifecycleConfig
 from cohortlens.functions.dates import tenure_periods
+from cohortlens.operators.relational import one_row_per_key
 from cohortlens.plans.features import CLUSTER_COLUMNS, FEATURE_ORDER, VEHICLE_COLUMNS
 
 PROFILES = {**CLUSTER_COLUMNS, **VEHICLE_COLUMNS}
 GAP = "days_gap_betw_orders"
+VALUES = [*PROFILES, GAP]
 
 
 def _month(day: str) -> Column:
     return F.trunc(day, "month").alias("month")
 
 
-def _value_summaries(orders: DataFrame) -> DataFrame:
-    """Per customer and month: new values and leading value of each profile column, and counts of the day gaps."""
-    stacked = orders.select("customer_id", _month("order_date"), F.explode(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(c).cast("long").alias("value")) for c in [*PROFILES, GAP]
-    ])).alias("kv")).select("customer_id", "month", "kv.*").where(F.col("value").isNotNull())
-    counts = stacked.groupBy("customer_id", "month", "feature", "value").agg(F.count("*").alias("n"))
-    seen = Window.partitionBy("customer_id", "feature", "value").orderBy("month")
-    counts = counts.withColumns({"so_far": F.sum("n").over(seen), "is_new": F.row_number().over(seen) == 1})
-    of = {c: F.col("feature") == c for c in [*PROFILES, GAP]}
-    return counts.groupBy("customer_id", "month").agg(
-        *[F.count_if(of[c] & F.col("is_new")).alias(f"new_{c}") for c in PROFILES],
-        *[F.max(F.when(of[c], F.struct("so_far", (-F.col("value")).alias("value")))).alias(f"top_{c}") for c in PROFILES],
-        F.collect_list(F.when(of[GAP], F.struct("value", "n"))).alias("gaps"))
+def orders_by_month(orders: DataFrame) -> DataFrame:
+    """Distinct orders with their month, dealt out by customer and month.
 
+    Copies of an order share both, so one shuffle serves to drop them and to sum up
+    months. Even a very large account is spread over as many tasks as it has months.
+    """
+    dealt = orders.withColumn("month", F.trunc("order_date", "month")).repartition("customer_id", "month")
+    return one_row_per_key(dealt, ["customer_id", "month", "order_id"])
 
-def _latest_orders(orders: DataFrame, config: LifecycleConfig) -> DataFrame:
-    """Per customer and month: the month's last orders, as many as the recency features look at."""
+
+def _month_totals(orders: DataFrame, config: LifecycleConfig) -> DataFrame:
+    """Per customer and month: totals, and the last orders, as many as the recency features look at."""
     last = Window.partitionBy("customer_id", "month").orderBy(F.desc("order_date"), F.desc("order_id"))
-    return (
-        orders.select("customer_id", _month("order_date"), "order_date", "order_id", "driver_rating", "discount")
-        .withColumn("rank", F.row_number().over(last)).where(F.col("rank") <= config.recent_orders)
-        .groupBy("customer_id", "month")
-        .agg(F.collect_list(F.struct("order_date", "order_id", "driver_rating", "discount")).alias("latest"))
-    )
+    wallet = F.coalesce(F.col("payment_type") == config.wallet_payment_type, F.lit(False))
+    recent = F.struct("order_date", "order_id", "driver_rating", "discount")
+    return orders.withColumn("rank", F.row_number().over(last)).groupBy("customer_id", "month").agg(
+        F.count("*").alias("orders"), F.sum("travel_fare").alias("fare"), F.count_if(wallet).alias("wallet"),
+        F.collect_list(F.when(F.col("rank") <= config.recent_orders, recent)).alias("latest"))
+
+
+def _value_counts(orders: DataFrame) -> DataFrame:
+    """Per customer and month: how often each value of the profile columns and day gaps occurs; ``feature`` is the column's place."""
+    return orders.select("customer_id", "month", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("feature"), F.col(c).cast("int").alias("value")) for i, c in enumerate(VALUES)
+    ])).alias("kv")).select("customer_id", "month", "kv.*").where(F.col("value").isNotNull()).groupBy(
+        "customer_id", "month", "feature", "value").agg(F.count("*").alias("n"))
+
+
+def _months(orders: DataFrame, config: LifecycleConfig) -> DataFrame:
+    """Per customer and month: totals, last orders, new values and leading value of each profile column, and day gaps.
+
+    Totals and counts of values go through one shuffle by customer, which all later steps share.
+    """
+    rows = _month_totals(orders, config).unionByName(_value_counts(orders), allowMissingColumns=True).repartition("customer_id")
+    seen = Window.partitionBy("customer_id", "feature", "value").orderBy("month")
+    rows = rows.withColumns({"so_far": F.sum("n").over(seen), "is_new": F.row_number().over(seen) == 1})
+    of = {c: F.col("feature") == i for i, c in enumerate(VALUES)}
+    return rows.groupBy("customer_id", "month").agg(
+        *[F.any_value(c, True).alias(c) for c in ("orders", "fare", "wallet", "latest")],
+        *[F.count_if(of[c] & F.col("is_new")).alias(f"new_{c}") for c in PROFILES],
+        *[F.max(F.when(of[c], F.struct("so_far", (-F.col("value").cast("long")).alias("value")))).alias(f"top_{c}") for c in PROFILES],
+        F.collect_list(F.when(of[GAP], F.struct(F.col("value").cast("long").alias("value"), "n"))).alias("gaps"))
 
 
 def _median(counts: Column) -> Column:
@@ -73,13 +93,10 @@ def _median(counts: Column) -> Column:
 def order_states(orders: DataFrame, config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per customer and active month: the order features as they stand after it, and the next active month.
 
-    ``orders`` holds distinct orders with the columns of a snapshot; it is read three times.
+    ``orders`` comes from ``orders_by_month``; it is read twice, so pass a stored table.
     """
     keys = ["customer_id", "month"]
-    wallet = F.coalesce(F.col("payment_type") == config.wallet_payment_type, F.lit(False))
-    months = orders.groupBy("customer_id", _month("order_date")).agg(
-        F.count("*").alias("orders"), F.sum("travel_fare").alias("fare"), F.count_if(wallet).alias("wallet"))
-    months = months.join(_value_summaries(orders), keys, "left").join(_latest_orders(orders, config), keys, "left")
+    months = _months(orders, config)
     each = Window.partitionBy("customer_id").orderBy("month")
     past = each.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     few = each.rowsBetween(1 - config.recent_orders, Window.currentRow)  # an active month has an order at least
@@ -118,6 +135,12 @@ def _held_until_next(df: DataFrame, first: Column, last: Column) -> DataFrame:
     return df.where(begin <= end).withColumn("month_start_date", F.explode(months)).drop("month", "next_month")
 
 
+def _by_month(df: DataFrame, value: str, first: Column, last: Column) -> DataFrame:
+    """One row per customer: a map from snapshot months to ``value``, of which ``df`` has one for a customer and month."""
+    return df.where(F.col("month_start_date").between(first, last)).groupBy("customer_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("month_start_date", value))).alias(value))
+
+
 def snapshot_series(orders: DataFrame, first_orders: DataFrame, ledger: DataFrame, subscriptions: DataFrame,
                     sessions: DataFrame, first_month: date, last_month: date,
                     config: LifecycleConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -138,14 +161,15 @@ def snapshot_series(orders: DataFrame, first_orders: DataFrame, ledger: DataFram
     used = sessions.where(F.col("customer_id").isNotNull()).select(
         "customer_id", "session_id", F.explode(after).alias("month_start_date")
     ).distinct().groupBy(*keys).agg(F.count("*").alias("last_month_sessions"))
-    snapshots = (
-        _held_until_next(order_states(orders, config), first, last)
-        .join(_held_until_next(owed, first, last), keys, "left")
-        .join(subscribed, keys, "left")
-        .join(used, keys, "left")
-        .join(first_orders.select("customer_id", "first_order_date"), "customer_id", "left")
-        .fillna(0, ["gold_subscriptions", "last_month_sessions"])
-    )
+    lookups = {"amount_outstanding": _held_until_next(owed, first, last), "gold_subscriptions": subscribed,
+               "last_month_sessions": used}
+    # States are joined by customer before they are repeated, so no shuffle carries the repeated rows.
+    states = order_states(orders, config).join(first_orders.select("customer_id", "first_order_date"), "customer_id", "left")
+    for name, values in lookups.items():
+        states = states.join(_by_month(values, name, first, last), "customer_id", "left")
+    snapshots = _held_until_next(states, first, last).withColumns({
+        name: F.try_element_at(name, "month_start_date") for name in lookups
+    }).fillna(0, ["gold_subscriptions", "last_month_sessions"])
     tenure = tenure_periods(F.col("month_start_date"), F.col("first_order_date"), config.tenure_period_days)
     return snapshots.withColumns({
         "is_gold": F.col("gold_subscriptions") > 0,

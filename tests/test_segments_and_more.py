@@ -91,6 +91,17 @@ def test_snapshot_series_equals_single_snapshots(spark, sf001, scratch_dir):
     assert series.select("month_start_date").distinct().count() == 2
 
 
+def test_series_is_joined_before_its_rows_are_repeated_by_month(spark, sf001, capsys):
+    from datetime import date
+    from cohortlens.plans.feature_series import orders_by_month, snapshot_series
+    from cohortlens.sources.tables import read_table
+    orders, *lookups = (read_table(spark, sf001, name) for name in (
+        "spot_orders", "first_orders", "ledger_entries", "subscriptions", "app_sessions"))
+    snapshot_series(orders_by_month(orders), *lookups, date(2022, 1, 1), date(2022, 6, 1)).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert joins and not any("month_start_date" in line for line in joins)
+
+
 def test_matrix_cells_equal_report_values(spark, sf001):
     rep = report.demand_report_job(spark, sf001)
     mat = report.metric_month_matrix_job(spark, sf001)
