@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_CONFIG, LifecycleConfig
 from cohortlens.jobs.shared import shared_table
-from cohortlens.operators.activity import monthly_activity
 from cohortlens.plans import features as fp
 from cohortlens.plans.feature_series import orders_by_month, snapshot_series
-from cohortlens.plans.propensity import TRAINING_MONTHS, order_propensity
+from cohortlens.plans.propensity import TRAINING_MONTHS, model_inputs, order_propensity
 from cohortlens.session import job_output
 from cohortlens.sources.tables import read_table
 
@@ -202,11 +201,14 @@ def order_propensity_job(spark: SparkSession, data_dir: str, month: date | None
     first_orders, *lookups = _lookups(spark, data_dir)
     # A recorded first order in or after the month isn't known yet.
     first_orders = first_orders.where(F.col("first_order_date") < F.lit(month).cast("date"))
-    snapshots = shared_table(snapshot_series(
-        past, first_orders, *lookups, _add_months(month, -TRAINING_MONTHS), month, config))
-    scores = order_propensity(snapshots, monthly_activity(past), F.lit(month).cast("date"))
+    snapshots = snapshot_series(past, first_orders, *lookups, _add_months(month, -TRAINING_MONTHS), month, config)
+    # Training reads its rows several times.
+    inputs = model_inputs(snapshots, past.groupBy("customer_id", "month").agg(F.count("*").alias("orders"))).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    scores = order_propensity(inputs, F.lit(month).cast("date"))
     path = output_path or job_output(spark, data_dir, "order_propensity")
     scores.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month_start_date").parquet(path)
+    inputs.unpersist()
     past.unpersist()
     return spark.read.parquet(path).where(F.col("month_start_date") == F.lit(month).cast("date")).select(*scores.columns)
 

@@ -20,22 +20,29 @@ RECENT_MONTHS = 6
 LONG_TERM_MONTHS = 12
 TRAINING_MONTHS = 6
 
+#: Customer features that enter the model by their logarithm, and those that enter as they are.
+LOGGED = ["order_density", "ltv", "last_month_sessions", "avg_ordering_days", "activity_index", "order_score",
+          "unique_drop_cluster_count"]
+PLAIN = ["quality_months_prop", "wallet_orders_prop", "is_gold"]
 
-def recent_activity(months: DataFrame) -> DataFrame:
-    """(customer_id, month_start_date, before_1 ...): orders in each of the months before every snapshot month.
 
-    ``months`` has customer_id, month and orders. ``active`` counts the active
-    months among the last ``LONG_TERM_MONTHS``, ``ordered`` tells whether the
+def model_inputs(snapshots: DataFrame, months: DataFrame) -> DataFrame:
+    """The customer features that the model uses, with the orders in each of the months before every snapshot month.
+
+    ``months`` has customer_id, month and orders, one row per customer and month.
+    ``active`` counts the active months among the last ``LONG_TERM_MONTHS``, ``idle``
+    tells how many months ago the latest of them was, and ``ordered`` whether the
     snapshot month itself has an order.
     """
-    ages = F.sequence(F.lit(0), F.lit(LONG_TERM_MONTHS))
-    spread = months.select("customer_id", "orders", F.posexplode(
-        F.transform(ages, lambda i: F.add_months("month", i))).alias("age", "month_start_date"))
-    return spread.groupBy("customer_id", "month_start_date").agg(
-        *[F.sum(F.when(F.col("age") == i, F.col("orders"))).alias(f"before_{i}") for i in range(1, RECENT_MONTHS + 1)],
-        F.count_if(F.col("age") > 0).alias("active"),
-        F.min(F.when(F.col("age") > 0, F.col("age"))).alias("idle"),
-        F.bool_or(F.col("age") == 0).alias("ordered"))
+    by_month = months.groupBy("customer_id").agg(F.map_from_entries(F.collect_list(F.struct("month", "orders"))).alias("by_month"))
+    before = [F.try_element_at("by_month", F.add_months("month_start_date", -i)) for i in range(LONG_TERM_MONTHS + 1)]
+    past = list(enumerate(before))[1:]
+    return snapshots.join(by_month, "customer_id", "left").select(
+        "customer_id", "month_start_date", *LOGGED, *PLAIN,
+        *[orders.alias(f"before_{i}") for i, orders in past[:RECENT_MONTHS]],
+        sum(orders.isNotNull().cast("int") for _, orders in past).alias("active"),
+        F.coalesce(*[F.when(orders.isNotNull(), i) for i, orders in past]).alias("idle"),
+        before[0].isNotNull().alias("ordered"))
 
 
 def _inputs() -> dict[str, Column]:
@@ -50,23 +57,21 @@ def _inputs() -> dict[str, Column]:
         **{f"orders_{i}": log(f"before_{i}") for i in recent},
         **{f"active_{i}": F.coalesce(F.col(f"before_{i}") > 0, F.lit(False)) for i in recent},
         "active": F.col("active"), "streak": streak, "idle": F.log(F.coalesce("idle", F.lit(2 * LONG_TERM_MONTHS))),
-        **{name: log(name) for name in ("order_density", "ltv", "last_month_sessions", "avg_ordering_days",
-                                        "activity_index", "order_score", "unique_drop_cluster_count")},
-        **{name: F.col(name) for name in ("quality_months_prop", "wallet_orders_prop", "is_gold")},
+        **{name: log(name) for name in LOGGED},
+        **{name: F.col(name) for name in PLAIN},
     }
 
 
-def order_propensity(snapshots: DataFrame, months: DataFrame, month: Column) -> DataFrame:
+def order_propensity(inputs: DataFrame, month: Column) -> DataFrame:
     """(customer_id, month_start_date, score): the chance of an order in ``month`` for every customer with a snapshot then.
 
-    ``snapshots`` holds the customer features of the training months and of
-    ``month``, ``months`` the orders by customer and month before ``month``. If no
-    earlier month has a snapshot, there is nothing to learn from, and every score is
+    ``inputs`` holds the ``model_inputs`` of the training months and of ``month``; it
+    is read several times, so pass a stored table. If no earlier month has a snapshot, there is nothing to learn from, and every score is
     0.5. A span in which all customers or none ordered gives all 1 or all 0.
     """
     keys = ["customer_id", "month_start_date"]
-    rows = snapshots.join(recent_activity(months), keys, "left").select(
-        *keys, F.coalesce("ordered", F.lit(False)).cast("double").alias("label"),
+    rows = inputs.select(
+        *keys, F.col("ordered").cast("double").alias("label"),
         *[F.coalesce(value.cast("double"), F.lit(0.0)).alias(name) for name, value in _inputs().items()])
     rows = VectorAssembler(inputCols=list(_inputs()), outputCol="features").transform(rows).select(
         *keys, "label", "features")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.jobs.features import order_propensity_job
+from cohortlens.plans.propensity import LOGGED, PLAIN, model_inputs
 from cohortlens.sources.tables import read_table
 
 MONTH = date(2022, 12, 1)
@@ -45,3 +46,15 @@ def test_later_and_repeated_orders_change_no_score(spark, sf001, scores, tmp_pat
 def test_nothing_to_learn_from_scores_one_half(spark, sf001, tmp_path):
     got = order_propensity_job(spark, sf001, date(2020, 2, 1), str(tmp_path / "out")).select("score").distinct().collect()
     assert [r[0] for r in got] == [0.5]
+
+
+def test_recent_months_count_back_from_each_snapshot(spark, capsys):
+    features = ", ".join(f"1 AS {name}" for name in [*LOGGED, *PLAIN])
+    snapshots = spark.sql(f"SELECT 1L AS customer_id, explode(array(DATE'2022-03-01', DATE'2022-05-01')) AS month_start_date, {features}")
+    months = spark.sql("SELECT 1L AS customer_id, month, orders FROM VALUES (DATE'2022-01-01', 4L), (DATE'2022-03-01', 2L) AS t(month, orders)")
+    inputs = model_inputs(snapshots, months)
+    got = inputs.orderBy("month_start_date").select("before_1", "before_2", "before_4", "active", "idle", "ordered").collect()
+    assert [tuple(r) for r in got] == [(None, 4, None, 1, 2, True), (None, 2, 4, 2, 2, False)]
+    capsys.readouterr()
+    inputs.explain()
+    assert not any("Join" in line and "month_start_date" in line.split("],")[0] for line in capsys.readouterr().out.splitlines())
