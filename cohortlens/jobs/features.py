@@ -137,7 +137,7 @@ def last_month_sessions_job(spark: SparkSession, data_dir: str, month=None,
 
 def impute_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders with missing attributes filled from the same customer's other orders."""
-    return fp.impute_orders(_orders(spark, data_dir))
+    return fp.impute_orders(_orders(spark, data_dir), keep=lambda table: table.persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def _lookups(spark, data_dir):

@@ -51,13 +51,14 @@ def _join_group(rows: DataFrame, values: DataFrame, keys: Sequence[str], step: s
 
 def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str | Column, ps: Sequence[float],
                       weight_col: str | None = None, buckets: int = 64, accuracy: int = 10_000,
-                      direct_limit: int = 10_000) -> DataFrame:
+                      direct_limit: int = 10_000, tasks: int | None = None) -> DataFrame:
     """``group_cols + [n_values, cuts]``: exact percentiles ``ps`` of the non-NULL values per group.
 
     ``weight_col`` gives a row multiplicity (e.g. rows already counted per value).
     Groups with at most ``direct_limit`` distinct values are ranked in one window;
     larger groups take the bucketed path, with the same ranks and interpolation. Groups
-    without a non-NULL value produce no row.
+    without a non-NULL value produce no row. ``tasks`` fixes the number of tasks that rank
+    the ordinary groups, for tables with very many of them; else Spark may merge small ones.
     """
     g = list(group_cols)
     value = F.col(value_col) if isinstance(value_col, str) else value_col
@@ -80,8 +81,9 @@ def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str |
         for i, part in enumerate(parts) for side in ("lo", "hi")
     ]))
     w_own = Window.partitionBy(*g).orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ordinary = tagged.where(F.col("distinct_values") <= direct_limit)
     small = (
-        tagged.where(F.col("distinct_values") <= direct_limit)
+        (ordinary.repartition(tasks, *g) if tasks else ordinary)
         .withColumn("run", F.sum("n").over(w_own))
         .select(*g, "n_values", "v", "n", "run", targets.alias("t"))
         .where((F.col("t.rank") >= F.col("run") - F.col("n")) & (F.col("t.rank") < F.col("run")))
@@ -130,7 +132,8 @@ def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str |
 
 
 def exact_median(df: DataFrame, group_cols: Sequence[str], value_col: str, weight_col: str | None = None,
-                 buckets: int = 64, direct_limit: int = 10_000) -> DataFrame:
+                 buckets: int = 64, direct_limit: int = 10_000, tasks: int | None = None) -> DataFrame:
     """``group_cols + [median]``: the exact interpolated median per group."""
-    out = exact_percentiles(df, group_cols, value_col, [0.5], weight_col, buckets, direct_limit=direct_limit)
+    out = exact_percentiles(df, group_cols, value_col, [0.5], weight_col, buckets, direct_limit=direct_limit,
+                            tasks=tasks)
     return out.select(*group_cols, F.col("cuts")[0].alias("median"))

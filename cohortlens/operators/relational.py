@@ -6,7 +6,8 @@ driver and none runs Python per row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -107,29 +108,41 @@ def lag_metrics(df: DataFrame, partition_cols: Sequence[str], order_col: str, co
     return df.withColumns({f"{c}{suffix}": F.max(c).over(w) for c in cols})
 
 
-def group_impute(df: DataFrame, group_cols: Sequence[str], fills: dict[str, str]) -> DataFrame:
+def group_impute(df: DataFrame, group_cols: Sequence[str], fills: dict[str, str],
+                 keep: Callable[[DataFrame], DataFrame] = lambda table: table,
+                 large_group: int = 100_000) -> DataFrame:
     """Fill NULLs from their group; ``fills`` maps each column to "mean", "median" or "mode".
 
     The mode takes the smallest value on a tie, and a group without a value stays
     NULL. All columns share one count of their values by group, which is combined
-    before the shuffle, so no group is ever held whole in one task. Filled columns keep their type.
+    before the shuffle, and rows of groups with more than ``large_group`` rows stay where
+    they are and get their fills by broadcast. So no group is ever held whole in one task.
+    Filled columns keep their type. ``keep`` may store the tables that several steps
+    read: the rows, their value counts, means and modes, and the fills.
     """
     if unknown := set(fills.values()) - {"mean", "median", "mode"}:
         raise ValueError(f"unsupported imputation: {', '.join(sorted(unknown))}")
+    df = keep(df)
     g, keys = list(group_cols), [*group_cols, "__column"]
 
     def of(method: str) -> Column:
-        return F.col("__column").isin(*[c for c, m in fills.items() if m == method])
-
-    stacked = df.select(*g, F.explode(F.array(*[
-        F.struct(F.lit(c).alias("__column"), F.col(c).cast("double").alias("__value")) for c in fills
-    ])).alias("__kv")).select(*g, "__kv.*").where(F.col("__value").isNotNull())
-    counts = stacked.groupBy(*keys, "__value").agg(F.count("*").alias("__n"))
-    medians = exact_median(counts.where(of("median")), keys, "__value", weight_col="__n")
+        return F.col("__column").isin(*[i for i, m in enumerate(fills.values()) if m == method])
+
+    # A column at a time, so that a task counts one value of each of its rows and not all of them at once.
+    stacked = reduce(DataFrame.unionAll, [
+        df.select(*g, F.lit(i).alias("__column"), F.col(c).cast("double").alias("__value")) for i, c in enumerate(fills)])
+    counts = keep(stacked.where(F.col("__value").isNotNull()).groupBy(*keys, "__value").agg(F.count("*").alias("__n")))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    medians = exact_median(counts.where(of("median")), keys, "__value", weight_col="__n", tasks=tasks)
     others = counts.where(~of("median")).groupBy(*keys).agg(
         F.when(of("mean"), F.sum(F.col("__value") * F.col("__n")) / F.sum("__n")).otherwise(
             F.max_by("__value", F.struct(F.col("__n"), -F.col("__value")))).alias("median"))
-    found = medians.unionByName(others).groupBy(*g).pivot("__column", list(fills)).agg(F.first("median"))
-    found = found.select(*g, *[F.col(c).alias(f"__fill_{c}") for c in fills])
+    others = keep(others)
+    found = keep(medians.unionByName(others).groupBy(*g).agg(*[
+        F.max(F.when(F.col("__column") == i, F.col("median"))).alias(f"__fill_{c}") for i, c in enumerate(fills)]))
+
+    large = F.broadcast(df.groupBy(*g).count().where(F.col("count") > large_group).select(*g))
+    joined = df.join(large, g, "left_anti").join(found, g, "left").unionByName(
+        df.join(large, g, "left_semi").join(F.broadcast(found.join(large, g, "left_semi")), g, "left"))
     filled = {c: F.coalesce(c, F.col(f"__fill_{c}").cast(df.schema[c].dataType)) for c in fills}
-    return df.join(found, g, "left").withColumns(filled).select(*df.columns)
+    return joined.withColumns(filled).select(*df.columns)

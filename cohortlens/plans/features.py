@@ -20,6 +20,7 @@ Scale notes (a single account may hold a third of all orders):
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -251,10 +252,15 @@ IMPUTED = {"travel_fare": "median", "driver_rating": "median",
            "business_types_id": "mode", "pickup_cluster_id": "mode", "drop_cluster_id": "mode"}
 
 
-def impute_orders(orders: DataFrame) -> DataFrame:
-    """Fill missing order attributes from the same customer's other orders, and missing discounts with 0."""
-    base = distinct_orders(orders).select("order_id", "customer_id", *IMPUTED, "discount")
-    return group_impute(base, ["customer_id"], IMPUTED).fillna(0.0, ["discount"])
+def impute_orders(orders: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda table: table) -> DataFrame:
+    """Fill missing order attributes from the same customer's other orders, and missing discounts with 0.
+
+    ``keep`` may store the tables that several steps read.
+    """
+    # Order ids hardly repeat, so they are shuffled as they are: to combine them first would hold every row of a scan.
+    rows = orders.select("order_id", "customer_id", *IMPUTED, "discount").repartition("order_id")
+    base = distinct_orders(rows)
+    return group_impute(base, ["customer_id"], IMPUTED, keep).fillna(0.0, ["discount"])
 
 
 # --- the wide snapshot ----------------------------------------------------------------------------

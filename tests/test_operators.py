@@ -1,6 +1,7 @@
 """Operators and column helpers on small rows built here, odd rows included."""
 
 from datetime import date
+from statistics import median
 
 import pytest
 from pyspark.sql import Row
@@ -106,6 +107,17 @@ def test_group_impute_fills_from_the_group(spark):
         group_impute(df, ["k"], {"v": "max"})
 
 
+def test_group_impute_keeps_the_rows_of_a_large_group_in_their_tasks(spark):
+    rows = [(1, float(i % 7) if i % 5 else None, i) for i in range(400)] + [(2, None, 1), (2, 8.0, 2), (None, None, 3)]
+    df = spark.createDataFrame(rows, "k int, v double, i int").repartition(8, "i")
+    got = group_impute(df, ["k"], {"v": "median"}, large_group=100)
+    held = [sum(r.k == 1 for r in part) for part in got.rdd.glom().collect()]
+    assert sum(held) == 400 and max(held) < 100
+    middle = median(v for k, v, _ in rows if k == 1 and v is not None)
+    want = [(k, v if v is not None else {1: middle, 2: 8.0}.get(k), i) for k, v, i in rows]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+
+
 def test_calendar_lag_skips_missing_months(spark):
     from cohortlens.operators.relational import lag_metrics
     df = spark.createDataFrame([(date(2022, 1, 1), 1, 10), (date(2022, 2, 1), 1, 20), (date(2022, 5, 1), 1, 50)],
