@@ -7,6 +7,7 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import islice
 from struct import pack
 
 import numpy as np
@@ -19,6 +20,8 @@ from cohortlens.operators.relational import small_dimension
 
 END_OF_DOCUMENT = 0
 RUNS_KEPT = 600_000
+#: So many runs stay when the others are forgotten.
+FIRST_RUNS = 400_000
 BATCH_IDS = 4_000_000
 STRIPE_BYTES = 16 << 20
 ROWS_PER_INDEX_ENTRY = 1000
@@ -29,8 +32,9 @@ _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _SIGNS = ".,!?;:#$%&*|"
 _WORD = re.compile(f" ?[{_LETTERS}]+")
 #: A word, signs at its end, a line break before a word, or any run of white space with all characters after it.
+#: No part can end earlier than it does, so none is tried again at a shorter length (``++``).
 _RUN = re.compile(
-    rf" ?[{_LETTERS}]+(?=[{_SIGNS} \n]|\Z)|[{_SIGNS}]+(?=[ \n]|\Z)|\n(?=[{_LETTERS}])|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+    rf" ?[{_LETTERS}]++(?![^{_SIGNS} \n])|[{_SIGNS}]++(?![^ \n])|\n(?=[{_LETTERS}])|[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
 
 
 class RunIds(dict):
@@ -38,7 +42,8 @@ class RunIds(dict):
 
     Byte-level vocabularies never join characters across the start of white space,
     nor letters and signs. So a text has the ids of its runs (see ``_RUN``), and each
-    distinct run is encoded once. All runs are forgotten when ``RUNS_KEPT`` are held.
+    distinct run is encoded once. When ``RUNS_KEPT`` are held, the latest are forgotten:
+    common words are met early, so those met first are worth most.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -49,17 +54,23 @@ class RunIds(dict):
         self.model = self.tokenizer.model
         self.packed = [pack("<I", i) for i in range(self.tokenizer.get_vocab_size())]
         letters = [" ", *filter(re.compile(f"[{_LETTERS}]").match, map(chr, range(256)))]
-        self.signs_of_bytes = str.maketrans(
-            {c: self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters})
+        signs = {c: self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters}
+        self.sign_of_space, self.signs_of_bytes = signs[" "], str.maketrans(signs)
 
     def encode(self, text: str) -> bytes:
         return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def encode_word(self, signs: str) -> bytes:
+        return b"".join([self.packed[t.id] for t in self.model.tokenize(signs)])
+
     def __missing__(self, run: str) -> bytes:
         if len(self) >= RUNS_KEPT:
-            self.clear()
-        if _WORD.fullmatch(run):
-            ids = b"".join([self.packed[t.id] for t in self.model.tokenize(run.translate(self.signs_of_bytes))])
+            for latest in list(islice(self, FIRST_RUNS, None)):
+                del self[latest]
+        if run.isascii() and run.removeprefix(" ").isalpha():  # a word of A-Z, whose letters stand for themselves
+            ids = self.encode_word(run.replace(" ", self.sign_of_space))
+        elif _WORD.fullmatch(run):
+            ids = self.encode_word(run.translate(self.signs_of_bytes))
         else:
             ids = self.encode(run)
         self[run] = ids

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens.llm import token_files
 from cohortlens.llm.filter_audit import audit_orders, failure_cells
 from cohortlens.llm.resampling import bucket_gains, grams_of, intern, resample
 from cohortlens.llm.token_files import RunIds, read_token_files, with_checksum, write_token_files
@@ -125,6 +126,15 @@ def test_runs_have_the_ids_of_whole_texts(byte_vocabulary):
         assert tokens.of(text) == tokens.encode(text)
 
 
+def test_full_store_of_runs_keeps_the_words_met_first(byte_vocabulary, monkeypatch):
+    monkeypatch.setattr(token_files, "RUNS_KEPT", 5)
+    monkeypatch.setattr(token_files, "FIRST_RUNS", 3)
+    tokens = RunIds(byte_vocabulary)
+    for text in ("the sea is", " blue  and été", " the\n\nsea  was\tgrün."):
+        assert tokens.of(text) == tokens.encode(text)
+        assert {"the", " sea", " is"} <= tokens.keys() and len(tokens) <= 5
+
+
 def test_token_files_keep_ids_in_key_order(spark, documents, scratch_dir, byte_vocabulary):
     tokens, rows, at, want = RunIds(byte_vocabulary), [*ROWS, (None, "no key", "a"), (3, TEXTS[3], "b")], 0, []
     write_token_files(documents(rows[::-1]).repartition(3), f"{scratch_dir}/ids")
